@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rankfold.operators import evaluate
 from rankfold.operators.als import fit_als
 from rankfold.operators.model import FactorModel, init_factors
+from rankfold.operators.scoring import predict
 from rankfold.operators.split import split_frames
 from rankfold.session import new_work_dir, tune
 from rankfold.sources.tables import read_ratings
@@ -40,8 +41,6 @@ def als_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
     ratings = read_ratings(spark, data_dir)
     model = _saved(fit_als(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG), "als-model")
-    from rankfold.operators.scoring import predict
-
     return predict(ratings.select("user_id", "item_id"), model, "drop")
 
 
@@ -75,3 +74,151 @@ def mean_rating_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def damped_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
     return evaluate.bias_baseline(read_ratings(spark, data_dir))
+
+
+def _test_error(test: DataFrame, model: FactorModel) -> tuple[int, float | None]:
+    """Held-out ``(n_scored, mse)`` with rows of untrained ids dropped."""
+    row = evaluate.mse(test, model, "drop").first()
+    return row["n_scored"], row["mse"]
+
+
+def als_train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ALS job end to end: read raw lines, quarantine malformed ones, fit, report training error.
+
+    Writes the typed ratings, the quarantined lines and the factor tables under
+    ``out_dir`` (a fresh shared folder when None); returns one row:
+    ``n_lines, n_ratings, n_scored, mse``.
+    """
+    from rankfold.sources.lines import ingest_ratings
+    from rankfold.sources.tables import table_path
+
+    tune(spark)
+    out = out_dir or new_work_dir(spark, "als-job")
+    counts = ingest_ratings(spark, table_path(data_dir, "rating_lines"), f"{out}/ratings", f"{out}/quarantine", "quarantine")
+    ratings = spark.read.parquet(f"{out}/ratings")
+    model = fit_als(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG)
+    model.write(f"{out}/model")
+    model = FactorModel.read(spark, f"{out}/model", ALS_RANK)
+    err = evaluate.mse(ratings, model, "drop").first()
+    return spark.createDataFrame(
+        [(counts["lines_read"], counts["lines_kept"], err["n_scored"], err["mse"])],
+        "n_lines bigint, n_ratings bigint, n_scored bigint, mse double",
+    )
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ALS against SGD on one hashed split: ``model, n_scored, train_mse, test_mse``.
+
+    Test rows whose user or item is not in the train split are dropped for
+    both models, so both are scored on the same rows.
+    """
+    from rankfold.operators.sgd import fit_sgd
+    from rankfold.plans.gradient import SGD_EPOCHS, SGD_RANK, SGD_REG, SGD_STEP
+
+    tune(spark)
+    train, test = split_frames(read_ratings(spark, data_dir))
+    rows = []
+    als = _saved(fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG), "compare-als")
+    sgd = fit_sgd(train, rank=SGD_RANK, epochs=SGD_EPOCHS, step=SGD_STEP, reg=SGD_REG).model
+    for name, model in (("als", als), ("sgd", sgd)):
+        train_mse = evaluate.mse(train, model, "drop").first()["mse"]
+        n_scored, test_mse = _test_error(test, model)
+        rows.append((name, n_scored, train_mse, test_mse))
+    return spark.createDataFrame(rows, "model string, n_scored bigint, train_mse double, test_mse double")
+
+
+#: Penalties tried by :func:`als_reg_sweep`.
+REG_GRID = (0.005, 0.02, 0.05, 0.1, 0.2)
+
+
+def als_reg_sweep(spark: SparkSession, data_dir: str, grid: tuple[float, ...] = REG_GRID) -> DataFrame:
+    """Held-out error of ALS for each penalty; ``chosen`` marks the smallest (ties to the smaller penalty)."""
+    tune(spark)
+    train, test = split_frames(read_ratings(spark, data_dir))
+    train = train.select("user_id", "item_id", "rating").persist()
+    results = []
+    for reg in sorted(grid):
+        model = _saved(fit_als(train, ALS_RANK, ALS_ITERATIONS, reg), "als-reg")
+        n_scored, err = _test_error(test, model)
+        results.append((float(reg), n_scored, err))
+    train.unpersist()
+    best = min(results, key=lambda r: (float("inf") if r[2] is None else r[2], r[0]))
+    return spark.createDataFrame(
+        [(reg, n, err, (reg, n, err) == best) for reg, n, err in results],
+        "reg double, n_scored bigint, test_mse double, chosen boolean",
+    )
+
+
+def als_cross_validate(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42) -> DataFrame:
+    """K-fold error of ALS with folds by pair (``floor(K uniform('fold', user, item))``).
+
+    One row per fold (``n_test``, ``n_scored``, ``mse``) and a total row, fold
+    -1, with the summed counts and the mean of the fold errors.
+    """
+    from rankfold.functions.hashing import uniform
+
+    tune(spark)
+    ratings = read_ratings(spark, data_dir).select(
+        "user_id", "item_id", "rating",
+        F.floor(F.lit(folds) * uniform("fold", F.col("user_id"), F.col("item_id"), seed)).cast("int").alias("fold"),
+    )
+    ratings = ratings.persist()
+    rows = []
+    for f in range(folds):
+        train = ratings.where(F.col("fold") != f)
+        test = ratings.where(F.col("fold") == f)
+        model = _saved(fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG), "als-cv")
+        n_test = test.count()
+        n_scored, err = _test_error(test, model)
+        rows.append((f, n_test, n_scored, err))
+    ratings.unpersist()
+    errs = [r[3] for r in rows if r[3] is not None]
+    rows.append((-1, sum(r[1] for r in rows), sum(r[2] for r in rows), sum(errs) / len(errs) if errs else None))
+    return spark.createDataFrame(rows, "fold int, n_test bigint, n_scored bigint, mse double")
+
+
+def temporal_evaluation(spark: SparkSession, data_dir: str, cutoff: int = 1704067200) -> DataFrame:
+    """ALS trained before a cutoff time and scored after it, against the train-mean predictor.
+
+    One row: ``n_train, n_test, n_scored, test_mse, mean_mse``; rows of ids
+    unseen before the cutoff are dropped from both errors.
+    """
+    from rankfold.operators.split import temporal_split
+
+    tune(spark)
+    tagged = temporal_split(read_ratings(spark, data_dir)).persist()
+    train = tagged.where(F.col("split") == "train")
+    test = tagged.where(F.col("split") == "test")
+    counts = tagged.agg(
+        F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
+        F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
+        F.avg(F.when(F.col("split") == "train", F.col("rating"))).alias("mean"),
+    ).first()
+    model = _saved(fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG), "als-temporal")
+    scored = predict(test.select("user_id", "item_id", "rating"), model, "drop")
+    err = scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("rating") - F.col("prediction")) ** 2).alias("mse"),
+        F.avg((F.col("rating") - F.lit(counts["mean"])) ** 2).alias("mean_mse"),
+    ).first()
+    tagged.unpersist()
+    return spark.createDataFrame(
+        [(counts["n_train"], counts["n_test"], err["n"], err["mse"], err["mean_mse"])],
+        "n_train bigint, n_test bigint, n_scored bigint, test_mse double, mean_mse double",
+    )
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m rankfold.plans.training DATA_DIR [--out OUT]``: the ALS job on raw rating lines."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder holding rating_lines.parquet")
+    parser.add_argument("--out", help="output folder (default: under the shared checkpoint folder)")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("rankfold-als").getOrCreate()
+    als_train_evaluate(spark, args.data_dir, args.out).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
