@@ -33,7 +33,9 @@ def dedupe_changes(changes: DataFrame) -> DataFrame:
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Per pair, the change with the latest ``changed_at`` (ties to the larger ``change_id``).
 
-    Upserts without a rating are ignored. Arrival order plays no part, so a late
+    ``user_id, item_id, changed_at, change_id, op, rating``. The pick is a
+    maximum, so winners of separate batches of the log can be merged by
+    picking again. Upserts without a rating are ignored. Arrival order plays no part, so a late
     change still applies and a late older change never overrides a newer one.
     """
     usable = changes.where((F.col("op") == "delete") | ((F.col("op") == "upsert") & F.col("rating").isNotNull()))
@@ -44,9 +46,10 @@ def winning_changes(changes: DataFrame) -> DataFrame:
         .select(
             "user_id",
             "item_id",
+            F.col("w.changed_at").alias("changed_at"),
+            F.col("w.change_id").alias("change_id"),
             F.col("w.op").alias("op"),
             F.col("w.rating").alias("rating"),
-            F.unix_seconds(F.col("w.changed_at")).alias("ts"),
         )
     )
 
@@ -54,7 +57,10 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(base_latest: DataFrame, winners: DataFrame) -> DataFrame:
     """Changes win over base rows; 'delete' removes the pair, 'upsert' sets rating and ts."""
     b = base_latest.select("user_id", "item_id", F.col("rating").alias("b_rating"), F.col("ts").alias("b_ts"))
-    w = winners.select("user_id", "item_id", F.col("op").alias("w_op"), F.col("rating").alias("w_rating"), F.col("ts").alias("w_ts"))
+    w = winners.select(
+        "user_id", "item_id", F.col("op").alias("w_op"), F.col("rating").alias("w_rating"),
+        F.unix_seconds("changed_at").alias("w_ts"),
+    )
     merged = b.join(w, ["user_id", "item_id"], "full_outer")
     changed = F.col("w_op").isNotNull()
     return merged.where(~changed | (F.col("w_op") == "upsert")).select(
