@@ -131,3 +131,141 @@ def fold_in_items(spark: SparkSession, data_dir: str, reg: float = 0.02) -> Data
     written = write_table(fresh, f"{out}/new_items")
     model.item_factors.unionByName(written.select(F.col("item_id").alias("id"), "features")).write.parquet(f"{out}/item_factors")
     return written
+
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+
+SCORED_RATINGS_SQL = """
+SELECT r.user_id, r.item_id, r.rating, list_dot_product(u.features, i.features) AS prediction
+FROM ratings r JOIN user_factors u ON r.user_id = u.id JOIN item_factors i ON r.item_id = i.id
+"""
+
+SAVED_MODEL_ERROR_SQL = """
+SELECT count(*) AS n_scored, avg(power(r.rating - list_dot_product(u.features, i.features), 2)) AS mse
+FROM ratings r JOIN user_factors u ON r.user_id = u.id JOIN item_factors i ON r.item_id = i.id
+"""
+
+JOINED_PREDICTIONS_SQL = """
+WITH p AS (
+  SELECT r.user_id, r.item_id, list_dot_product(u.features, i.features) AS prediction
+  FROM ratings r JOIN user_factors u ON r.user_id = u.id JOIN item_factors i ON r.item_id = i.id
+)
+SELECT r.user_id, r.item_id, r.rating, p.prediction
+FROM ratings r JOIN p ON r.user_id = p.user_id AND r.item_id = p.item_id
+"""
+
+PREDICTION_PREVIEW_SQL = """
+SELECT r.user_id, r.item_id, r.rating, list_dot_product(u.features, i.features) AS prediction
+FROM ratings r JOIN user_factors u ON r.user_id = u.id JOIN item_factors i ON r.item_id = i.id
+ORDER BY r.user_id NULLS FIRST, r.item_id NULLS FIRST, r.rating NULLS FIRST, r.ts NULLS FIRST
+LIMIT 10
+"""
+
+PREDICTION_SAMPLE_SQL = """
+SELECT r.user_id, r.item_id, r.rating, list_dot_product(u.features, i.features) AS prediction
+FROM ratings r JOIN user_factors u ON r.user_id = u.id JOIN item_factors i ON r.item_id = i.id
+WHERE ('0x' || substr(md5(concat_ws(':', 42, 'split', r.user_id, r.item_id)), 1, 8))::BIGINT / 4294967296.0 >= 0.7
+ORDER BY ('0x' || substr(md5(concat_ws(':', 42, 'sample', r.user_id, r.item_id)), 1, 8))::BIGINT / 4294967296.0,
+         r.user_id NULLS FIRST, r.item_id NULLS FIRST, r.rating NULLS FIRST, r.ts NULLS FIRST
+LIMIT 5
+"""
+
+REGULARIZED_LOSS_SQL = """
+WITH s AS (
+  SELECT r.rating - list_dot_product(u.features, i.features) AS e,
+         list_dot_product(u.features, u.features) + list_dot_product(i.features, i.features) AS norms
+  FROM ratings r JOIN user_factors u ON r.user_id = u.id JOIN item_factors i ON r.item_id = i.id
+)
+SELECT count(*) AS n_scored, sum(e * e) AS sse, 0.05 * sum(norms) AS penalty, sum(e * e) + 0.05 * sum(norms) AS loss FROM s
+"""
+
+LOSS_GRADIENTS_SQL = """
+WITH s AS (
+  SELECT r.user_id, r.item_id, r.rating - list_dot_product(u.features, i.features) AS e, u.features AS p, i.features AS q
+  FROM ratings r JOIN user_factors u ON r.user_id = u.id JOIN item_factors i ON r.item_id = i.id
+), k AS (SELECT range AS k FROM range(10))
+SELECT 'user' AS side, user_id AS id, CAST(k AS INTEGER) AS k, sum(-2 * (e * q[k + 1] - 0.05 * p[k + 1])) AS gradient
+FROM s, k GROUP BY user_id, k
+UNION ALL
+SELECT 'item' AS side, item_id AS id, CAST(k AS INTEGER) AS k, sum(-2 * (e * p[k + 1] - 0.05 * q[k + 1])) AS gradient
+FROM s, k GROUP BY item_id, k
+"""
+
+MODEL_CHECK_SQL = """
+WITH f AS (
+  SELECT 'user' AS side, id, features FROM user_factors UNION ALL SELECT 'item', id, features FROM item_factors
+), rated AS (
+  SELECT 'user' AS side, user_id AS id FROM ratings UNION SELECT 'item', item_id FROM ratings
+), stats AS (
+  SELECT side, count(*) AS n_vectors, count(*) - count(DISTINCT id) AS n_repeated_ids,
+         count(*) FILTER (WHERE features IS NULL OR len(features) <> 10) AS n_bad_length,
+         count(*) FILTER (WHERE features IS NULL OR NOT list_bool_and([x IS NOT NULL AND isfinite(x) FOR x IN features])) AS n_non_finite
+  FROM f GROUP BY side
+), cover AS (
+  SELECT rated.side, count(*) AS n_rated_ids,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM f WHERE f.side = rated.side AND f.id = rated.id)) AS n_covered
+  FROM rated GROUP BY rated.side
+)
+SELECT stats.side, n_vectors, n_repeated_ids, n_bad_length, n_non_finite, n_rated_ids, n_covered
+FROM stats JOIN cover USING (side)
+"""
+
+REQUEST_SCORES_SQL = """
+SELECT q.request_id, q.user_id, q.item_id, list_dot_product(u.features, i.features) AS prediction
+FROM score_requests q LEFT JOIN user_factors u ON q.user_id = u.id LEFT JOIN item_factors i ON q.item_id = i.id
+"""
+
+UNSERVABLE_REQUESTS_SQL = """
+SELECT count(*) AS n_requests,
+       count(*) FILTER (WHERE q.user_id IS NULL) AS n_null_user,
+       count(*) FILTER (WHERE q.user_id IS NOT NULL AND u.id IS NULL) AS n_unknown_user,
+       count(*) FILTER (WHERE i.id IS NULL) AS n_unknown_item,
+       count(*) FILTER (WHERE q.user_id IS NOT NULL AND u.id IS NOT NULL AND i.id IS NOT NULL) AS n_scorable
+FROM score_requests q LEFT JOIN user_factors u ON q.user_id = u.id LEFT JOIN item_factors i ON q.item_id = i.id
+"""
+
+ERROR_BY_RATING_SQL = """
+WITH s AS (
+  SELECT r.rating, list_dot_product(u.features, i.features) AS prediction
+  FROM ratings r JOIN user_factors u ON r.user_id = u.id JOIN item_factors i ON r.item_id = i.id
+)
+SELECT rating, count(*) AS n_scored, avg(power(rating - prediction, 2)) AS mse, avg(prediction) AS mean_prediction
+FROM s GROUP BY rating
+"""
+
+ERROR_BY_ACTIVITY_SQL = """
+WITH act AS (SELECT user_id, count(*) AS activity FROM ratings GROUP BY user_id),
+s AS (
+  SELECT r.user_id, power(r.rating - list_dot_product(u.features, i.features), 2) AS se
+  FROM ratings r JOIN user_factors u ON r.user_id = u.id JOIN item_factors i ON r.item_id = i.id
+), b AS (
+  SELECT s.user_id, s.se, CASE WHEN activity = 1 THEN '1' WHEN activity <= 5 THEN '2-5' WHEN activity <= 20 THEN '6-20'
+                               WHEN activity <= 100 THEN '21-100' ELSE '101+' END AS bucket
+  FROM s JOIN act USING (user_id)
+)
+SELECT bucket, count(DISTINCT user_id) AS n_users, count(*) AS n_scored, avg(se) AS mse FROM b GROUP BY bucket
+"""
+
+TOP_K_RECOMMENDATIONS_SQL = """
+WITH cand AS (
+  SELECT u.id AS user_id, i.id AS item_id, list_dot_product(u.features, i.features) AS score
+  FROM user_factors u, item_factors i
+  WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = u.id AND r.item_id = i.id)
+)
+SELECT user_id, rank, item_id, score FROM (
+  SELECT user_id, item_id, score,
+         CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS INTEGER) AS rank
+  FROM cand
+) WHERE rank <= 10
+"""
+
+SIMILAR_ITEMS_SQL = """
+WITH v AS (SELECT id, features, sqrt(list_dot_product(features, features)) AS norm FROM item_factors),
+pairs AS (
+  SELECT a.id AS item_id, b.id AS neighbor_id, list_dot_product(a.features, b.features) / (a.norm * b.norm) AS similarity
+  FROM v a, v b WHERE a.id <> b.id AND a.norm > 0 AND b.norm > 0
+)
+SELECT item_id, rank, neighbor_id, similarity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, neighbor_id) AS INTEGER) AS rank FROM pairs
+) WHERE rank <= 10
+"""

@@ -65,3 +65,48 @@ def scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/checkpoint",
     ).awaitTermination()
     return jobs.read_scores(spark, f"{work}/out")
+
+
+# Reference SQL (DuckDB): after the whole input, each stream's table equals a batch query.
+
+CHANGE_COUNTS_BY_HOUR_SQL = """
+WITH log AS (
+  SELECT * FROM rating_changes QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY received_at) = 1
+)
+SELECT to_timestamp(floor(epoch(changed_at) / 3600) * 3600) AS window_start, op, count(*) AS n_changes
+FROM log GROUP BY 1, 2
+"""
+
+TRENDING_ITEMS_BY_DAY_SQL = """
+WITH log AS (
+  SELECT * FROM rating_changes WHERE op = 'upsert'
+  QUALIFY row_number() OVER (PARTITION BY change_id ORDER BY received_at) = 1
+), c AS (
+  SELECT epoch_ms((floor(epoch(changed_at) / 86400) * 86400000)::BIGINT)::DATE AS day, item_id, count(*) AS n_upserts
+  FROM log GROUP BY 1, 2
+)
+SELECT day, rank, item_id, n_upserts FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY n_upserts DESC, item_id) AS INTEGER) AS rank FROM c
+) WHERE rank <= 10
+"""
+
+STREAMED_PROFILE_SQL = r"""
+WITH parts AS (
+  SELECT string_split(value, '::') AS f FROM rating_lines
+), fields AS (
+  SELECT len(f) AS n,
+         trim(f[1], ' ' || chr(9) || chr(13) || chr(10)) AS u,
+         trim(f[2], ' ' || chr(9) || chr(13) || chr(10)) AS i,
+         trim(f[3], ' ' || chr(9) || chr(13) || chr(10)) AS r
+  FROM parts
+), good AS (
+  SELECT TRY_CAST(u AS BIGINT) AS user_id, TRY_CAST(i AS BIGINT) AS item_id FROM fields
+  WHERE n >= 3 AND regexp_full_match(u, '[0-9]+') AND regexp_full_match(i, '[0-9]+')
+    AND regexp_full_match(r, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+    AND TRY_CAST(u AS BIGINT) IS NOT NULL AND TRY_CAST(i AS BIGINT) IS NOT NULL
+)
+SELECT count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
+       max(user_id) AS max_user_id, max(item_id) AS max_item_id,
+       100.0 * count(*) / (max(user_id)::DOUBLE * max(item_id)::DOUBLE) AS density_pct
+FROM good
+"""

@@ -220,5 +220,57 @@ def main(argv: list[str] | None = None) -> None:
     als_train_evaluate(spark, args.data_dir, args.out).show(truncate=False)
 
 
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+
+HASHED_INITIAL_FACTORS_SQL = """
+SELECT 'user' AS side, user_id AS id,
+       [('0x' || substr(md5(concat_ws(':', 42, 'user', user_id, k)), 1, 8))::BIGINT / 4294967296.0 FOR k IN range(10)] AS features
+FROM (SELECT DISTINCT user_id FROM ratings)
+UNION ALL
+SELECT 'item' AS side, item_id AS id,
+       [('0x' || substr(md5(concat_ws(':', 42, 'item', item_id, k)), 1, 8))::BIGINT / 4294967296.0 FOR k IN range(10)] AS features
+FROM (SELECT DISTINCT item_id FROM ratings)
+"""
+
+RANDOM_FACTOR_BASELINE_SQL = """
+WITH test AS (
+  SELECT user_id, item_id, rating FROM ratings
+  WHERE ('0x' || substr(md5(concat_ws(':', 42, 'split', user_id, item_id)), 1, 8))::BIGINT / 4294967296.0 >= 0.7
+)
+SELECT count(*) AS n_test,
+       avg(power(rating - list_dot_product(
+         [('0x' || substr(md5(concat_ws(':', 42, 'user', user_id, k)), 1, 8))::BIGINT / 4294967296.0 FOR k IN range(20)],
+         [('0x' || substr(md5(concat_ws(':', 42, 'item', item_id, k)), 1, 8))::BIGINT / 4294967296.0 FOR k IN range(20)]), 2)) AS mse
+FROM test
+"""
+
+MEAN_RATING_BASELINE_SQL = """
+WITH s AS (
+  SELECT rating, ('0x' || substr(md5(concat_ws(':', 42, 'split', user_id, item_id)), 1, 8))::BIGINT / 4294967296.0 < 0.7 AS tr
+  FROM ratings
+), m AS (
+  SELECT count(*) FILTER (WHERE tr) AS n_train, count(*) FILTER (WHERE NOT tr) AS n_test,
+         avg(rating) FILTER (WHERE tr) AS train_mean
+  FROM s
+)
+SELECT n_train, n_test, train_mean,
+       (SELECT avg(power(s.rating - m.train_mean, 2)) FROM s WHERE NOT s.tr) AS mse
+FROM m
+"""
+
+DAMPED_BIASES_SQL = """
+WITH train AS (
+  SELECT user_id, item_id, rating FROM ratings
+  WHERE ('0x' || substr(md5(concat_ws(':', 42, 'split', user_id, item_id)), 1, 8))::BIGINT / 4294967296.0 < 0.7
+), mu AS (SELECT avg(rating) AS mu FROM train),
+bi AS (SELECT item_id, sum(rating - mu) / (25 + count(*)) AS b_i FROM train, mu GROUP BY item_id),
+bu AS (SELECT user_id, sum(rating - mu - b_i) / (10 + count(*)) AS b_u FROM train JOIN bi USING (item_id), mu GROUP BY user_id)
+SELECT 'global' AS side, 0::BIGINT AS id, mu AS bias FROM mu
+UNION ALL SELECT 'item', item_id, b_i FROM bi
+UNION ALL SELECT 'user', user_id, b_u FROM bu
+"""
+
+
 if __name__ == "__main__":
     main()
