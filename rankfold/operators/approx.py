@@ -83,17 +83,37 @@ def _clusters(vectors: DataFrame, n_clusters: int, seed: int) -> tuple[DataFrame
     return assigned, centres
 
 
-def _index(vectors: DataFrame, rank: int, n_clusters: int | None, seed: int):
+def _index(vectors: DataFrame, rank: int, n_clusters: int | None, seed: int, inner_product: bool = False):
+    """Cluster the item vectors; return ids (ascending), matrix, centres and cluster members.
+
+    For inner-product search every vector gets one more entry,
+    ``sqrt(M^2 - |x|^2)`` with ``M`` the largest norm, so all have norm ``M``
+    and a larger dot product with ``[q, 0]`` means a smaller angle: clustering
+    and probing then work as for cosine search. Scores still use the raw
+    vectors.
+    """
     n = vectors.count()
     if not row_count_at_most(vectors, max(1, BROADCAST_BUDGET_BYTES // (8 * rank + 24))):
         raise ValueError("item table exceeds the broadcast budget of the approximate index")
-    c = n_clusters or max(1, int(round(np.sqrt(n))))
-    c = min(c, n)
-    assigned, centres = _clusters(vectors, c, seed)
+    c = min(n_clusters or max(1, int(round(np.sqrt(n)))), n)
+    keyed = vectors.select("id", "features")
+    if inner_product:
+        sq = F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x)
+        top = keyed.agg(F.max(sq)).first()[0] or 0.0
+        big = float(np.sqrt(top)) or 1.0
+        keyed = keyed.select(
+            "id",
+            F.transform(
+                F.concat("features", F.array(F.sqrt(F.greatest(F.lit(top) - sq, F.lit(0.0))))), lambda x: x / F.lit(big)
+            ).alias("features"),
+        )
+    assigned, centres = _clusters(keyed, c, seed)
     pdf = vectors.join(assigned, "id").select("id", "cluster", "features").toPandas().sort_values("id", kind="stable")
     ids = pdf["id"].to_numpy(dtype=np.int64)
     mat = np.vstack([np.asarray(f, dtype=np.float64) for f in pdf["features"]]) if len(pdf) else np.zeros((0, rank))
     members = [np.flatnonzero(pdf["cluster"].to_numpy() == k) for k in range(len(centres))]
+    if inner_product:
+        centres = centres[:, :rank]
     return ids, mat, centres, members
 
 
@@ -175,7 +195,7 @@ def approx_recommend_top_k(
     n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
     users = model.user_factors.select(F.col("id").alias("user_id"), "features").join(n_seen, "user_id", "left")
     users = users.select("user_id", "features", F.coalesce("n_seen", F.lit(0)).alias("n_seen"))
-    ids, mat, centres, members = _index(model.item_factors, model.rank, n_clusters, seed)
+    ids, mat, centres, members = _index(model.item_factors, model.rank, n_clusters, seed, inner_product=True)
     probes = n_probe or max(1, -(-len(centres) // 2))
     bc = spark.sparkContext.broadcast((ids, mat, centres, members, probes))
 

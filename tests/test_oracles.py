@@ -70,7 +70,7 @@ def test_job_matches_reference_sql(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small).toPandas(), duckdb_result(sf_small, sql), rel=1e-9, abs_=1e-9)
 
 
-ODD_CASES = [c for c in CASES if c[0] not in (scoring_jobs.recommendations,)]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
