@@ -30,7 +30,11 @@ def uniform(tag, a, b, seed: int = DEFAULT_SEED) -> Column:
 
 
 def hashed_vector(side: str, id_col, rank: int, seed: int = DEFAULT_SEED) -> Column:
-    """Vector of ``rank`` draws ``uniform(side, id, k)`` for k = 0 .. rank - 1."""
+    """Vector of ``rank`` draws ``uniform(side, id, k)`` for k = 0 .. rank - 1.
+
+    Written as one expression per position (no lambda), so it compiles into
+    the surrounding generated code.
+    """
     if rank < 1:
         raise ValueError("rank must be at least 1")
-    return F.transform(F.sequence(F.lit(0), F.lit(rank - 1)), lambda k: uniform(side, id_col, k, seed))
+    return F.array(*[uniform(side, id_col, k, seed) for k in range(rank)])

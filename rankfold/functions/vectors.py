@@ -10,18 +10,27 @@ def _col(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def dot(p, q) -> Column:
+def dot(p, q, rank: int | None = None) -> Column:
     """Dot product ``sum_k p[k] * q[k]``, summed in position order.
 
-    Vectors of unequal length give null (``zip_with`` pads with nulls), so a
-    rank mismatch never passes silently as a number.
+    With ``rank`` known the sum is one expression per position, compiled into
+    the generated code; vectors of another length give null. Without it, a
+    higher-order function handles any length, and vectors of unequal length
+    give null (``zip_with`` pads with nulls). A rank mismatch never passes
+    silently as a number.
     """
-    return F.aggregate(F.zip_with(_col(p), _col(q), lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+    p, q = _col(p), _col(q)
+    if rank is None:
+        return F.aggregate(F.zip_with(p, q, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+    total = F.lit(0.0)
+    for k in range(rank):
+        total = total + F.get(p, k) * F.get(q, k)
+    return F.when((F.size(p) == rank) & (F.size(q) == rank), total)
 
 
-def squared_norm(p) -> Column:
+def squared_norm(p, rank: int | None = None) -> Column:
     """``sum_k p[k]^2``."""
-    return F.aggregate(_col(p), F.lit(0.0), lambda acc, x: acc + x * x)
+    return dot(p, p, rank)
 
 
 def all_finite(p) -> Column:

@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankfold.functions.vectors import dot
+from rankfold.functions.vectors import dot, squared_norm
 from rankfold.operators.model import FactorModel
 from rankfold.operators.profile import month_of_epoch
 from rankfold.operators.topk import _batch_rows, _top_candidates, exact_scores
@@ -136,11 +136,8 @@ def _probe_scores(Q: np.ndarray, mat: np.ndarray, centres: np.ndarray, members,
     return S
 
 
-def _cosine(p: str, q: str):
-    def norm(c: str):
-        return F.sqrt(F.aggregate(c, F.lit(0.0), lambda s, x: s + x * x))
-
-    return dot(p, q) / (norm(p) * norm(q))
+def _cosine(p: str, q: str, rank: int):
+    return dot(p, q, rank) / (F.sqrt(squared_norm(p, rank)) * F.sqrt(squared_norm(q, rank)))
 
 
 def approx_similar_items(
@@ -178,7 +175,7 @@ def approx_similar_items(
     return (
         ranked.join(a, "item_id")
         .join(b, "neighbor_id")
-        .select("item_id", "rank", "neighbor_id", _cosine("p", "q").alias("similarity"))
+        .select("item_id", "rank", "neighbor_id", _cosine("p", "q", rank).alias("similarity"))
     )
 
 

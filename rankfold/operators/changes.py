@@ -78,7 +78,8 @@ def merge_changes(ratings: DataFrame, changes: DataFrame, as_of: Column | None =
     that moment count, whenever they arrived. Applying the same log to the
     result again changes nothing.
     """
-    log = dedupe_changes(changes)
+    # Repeated deliveries are identical rows, so they cannot change a maximum: no dedupe is needed.
+    log = changes
     if as_of is not None:
         log = log.where(F.col("changed_at") <= as_of)
     return apply_changes(dedupe_latest(ratings), winning_changes(log))

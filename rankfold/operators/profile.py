@@ -75,7 +75,8 @@ def quality_report(ratings: DataFrame) -> DataFrame:
     aggregation by pair, so the table is shuffled once.
     """
     on_scale = F.col("rating").isin(*RATING_SCALE)
-    by_row = ratings.groupBy("user_id", "item_id", "rating", "ts").agg(
+    # Partitioning by the pair serves both aggregations below, so the rows are shuffled once.
+    by_row = ratings.repartition("user_id", "item_id").groupBy("user_id", "item_id", "rating", "ts").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("rating") == 0, 1).otherwise(0)).alias("n_zero"),
         F.sum(F.when((F.col("rating") != 0) & ~on_scale, 1).otherwise(0)).alias("n_off_scale"),

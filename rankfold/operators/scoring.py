@@ -1,10 +1,13 @@
 """Scoring user-item pairs with a factor model.
 
 A prediction is the bare dot product ``p_u . q_i``: no bias, clipping or
-rounding. Factor lookups are equi-joins on the ids. The item table is bounded
-by the catalogue, and either side is marked for a broadcast only after its row
-count is checked (see :func:`rankfold.session.maybe_broadcast`); otherwise the
-join shuffles on the id and adaptive execution splits a hot item's partition.
+rounding. Factor lookups are equi-joins on the ids. Spark broadcasts a side
+only when its size is under the broadcast threshold, from file statistics at
+planning time or from measured shuffle output under adaptive execution;
+otherwise the join shuffles on the id and adaptive execution splits a hot
+item's partition. ``check_broadcast=True`` instead counts both factor tables
+first and marks a side for broadcast when its rows fit the byte budget of
+:func:`rankfold.session.maybe_broadcast`.
 
 Cold-start rules, for a pair whose user or item has no vector:
 
@@ -23,7 +26,7 @@ from rankfold.functions.hashing import hashed_vector, uniform
 from rankfold.functions.vectors import dot
 from rankfold.operators.model import FactorModel
 from rankfold.operators.split import is_train
-from rankfold.session import maybe_broadcast
+from rankfold.session import maybe_broadcast, spread
 
 COLD_START = ("drop", "null", "init")
 
@@ -33,7 +36,7 @@ def _factor_row_bytes(rank: int) -> int:
 
 
 def attach_factors(
-    pairs: DataFrame, model: FactorModel, cold_start: str = "drop", check_broadcast: bool = True
+    pairs: DataFrame, model: FactorModel, cold_start: str = "drop", check_broadcast: bool = False
 ) -> DataFrame:
     """``pairs`` plus ``p`` and ``q``, the user's and item's vectors, under a cold-start rule."""
     if cold_start not in COLD_START:
@@ -55,11 +58,11 @@ def attach_factors(
     return out
 
 
-def predict(pairs: DataFrame, model: FactorModel, cold_start: str = "drop", check_broadcast: bool = True) -> DataFrame:
+def predict(pairs: DataFrame, model: FactorModel, cold_start: str = "drop", check_broadcast: bool = False) -> DataFrame:
     """``pairs`` with every input column kept plus ``prediction``."""
     cols = pairs.columns
     scored = attach_factors(pairs, model, cold_start, check_broadcast)
-    return scored.select(*cols, dot("p", "q").alias("prediction"))
+    return scored.select(*cols, dot("p", "q", model.rank).alias("prediction"))
 
 
 def factor_predict(ratings: DataFrame, model: FactorModel) -> DataFrame:
@@ -98,7 +101,7 @@ def prediction_sample(
     Ties in the draw go by ``user_id, item_id, rating, ts`` (nulls first). The
     choice is a global top-n, planned as a per-partition top-n and a merge.
     """
-    test = ratings.where(~is_train(train_weight, seed)).select("user_id", "item_id", "rating", "ts")
+    test = spread(ratings).where(~is_train(train_weight, seed)).select("user_id", "item_id", "rating", "ts")
     scored = predict(test, model, "drop")
     key = uniform("sample", F.col("user_id"), F.col("item_id"), seed)
     return (

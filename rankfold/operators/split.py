@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.functions.hashing import DEFAULT_SEED, uniform
+from rankfold.session import spread
 
 #: Share of rows the reference job trains on.
 TRAIN_WEIGHT = 0.7
@@ -29,7 +30,7 @@ def split_label(train_weight: float = TRAIN_WEIGHT, seed: int = DEFAULT_SEED) ->
 
 def train_test_split(ratings: DataFrame, train_weight: float = TRAIN_WEIGHT, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every row with all its columns plus ``split`` ('train' or 'test')."""
-    return ratings.withColumn("split", split_label(train_weight, seed))
+    return spread(ratings).withColumn("split", split_label(train_weight, seed))
 
 
 def split_frames(
@@ -37,13 +38,14 @@ def split_frames(
 ) -> tuple[DataFrame, DataFrame]:
     """``(train, test)`` as two filters of the same input."""
     flag = is_train(train_weight, seed)
+    ratings = spread(ratings)
     return ratings.where(flag), ratings.where(~flag)
 
 
 def split_sizes(ratings: DataFrame, train_weight: float = TRAIN_WEIGHT, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly two rows, 'train' and 'test', with ``n_rows`` (0 for an empty split)."""
     flag = is_train(train_weight, seed)
-    counts = ratings.agg(
+    counts = spread(ratings).agg(
         F.sum(F.when(flag, 1).otherwise(0)).alias("train"),
         F.sum(F.when(flag, 0).otherwise(1)).alias("test"),
     )

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankfold.functions.vectors import dot
+from rankfold.functions.vectors import dot, squared_norm
 from rankfold.operators.model import FactorModel
 from rankfold.session import BROADCAST_BUDGET_BYTES
 
@@ -130,7 +130,7 @@ def exact_scores(ranked: DataFrame, model: FactorModel) -> DataFrame:
     """Replace ``score`` by the dot product of the two vectors, summed in position order."""
     u = model.user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("p"))
     i = model.item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("q"))
-    return ranked.drop("score").join(u, "user_id").join(i, "item_id").withColumn("score", dot("p", "q"))
+    return ranked.drop("score").join(u, "user_id").join(i, "item_id").withColumn("score", dot("p", "q", model.rank))
 
 
 def similar_items(item_factors: DataFrame, rank: int, k: int = 10) -> DataFrame:
@@ -181,6 +181,6 @@ def similar_items(item_factors: DataFrame, rank: int, k: int = 10) -> DataFrame:
     b = item_factors.select(F.col("id").alias("neighbor_id"), F.col("features").alias("q"))
     exact = ranked.join(a, "item_id").join(b, "neighbor_id").withColumn(
         "similarity",
-        dot("p", "q") / (F.sqrt(F.aggregate("p", F.lit(0.0), lambda s, x: s + x * x)) * F.sqrt(F.aggregate("q", F.lit(0.0), lambda s, x: s + x * x))),
+        dot("p", "q", rank) / (F.sqrt(squared_norm("p", rank)) * F.sqrt(squared_norm("q", rank))),
     )
     return exact.select("item_id", "rank", "neighbor_id", "similarity")

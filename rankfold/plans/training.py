@@ -56,9 +56,7 @@ def random_factor_baseline(spark: SparkSession, data_dir: str, rank: int = 20) -
     """Test MSE of untrained hashed rank-20 vectors: ``n_test, mse``."""
     tune(spark)
     _, test = split_frames(read_ratings(spark, data_dir))
-    model = init_factors(test, rank)
-    out = evaluate.mse(test, model, "drop")
-    return out.select(F.col("n_scored").alias("n_test"), "mse")
+    return evaluate.hashed_start_mse(test, rank).select(F.col("n_scored").alias("n_test"), "mse")
 
 
 def initial_factors(spark: SparkSession, data_dir: str, rank: int = 10) -> DataFrame:
@@ -208,18 +206,6 @@ def temporal_evaluation(spark: SparkSession, data_dir: str, cutoff: int = 170406
     )
 
 
-def main(argv: list[str] | None = None) -> None:
-    """``python -m rankfold.plans.training DATA_DIR [--out OUT]``: the ALS job on raw rating lines."""
-    import argparse
-
-    parser = argparse.ArgumentParser(description=main.__doc__)
-    parser.add_argument("data_dir", help="folder holding rating_lines.parquet")
-    parser.add_argument("--out", help="output folder (default: under the shared checkpoint folder)")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("rankfold-als").getOrCreate()
-    als_train_evaluate(spark, args.data_dir, args.out).show(truncate=False)
-
-
 
 # Reference SQL (DuckDB) over tables registered as views under their names.
 
@@ -271,6 +257,3 @@ UNION ALL SELECT 'item', item_id, b_i FROM bi
 UNION ALL SELECT 'user', user_id, b_u FROM bu
 """
 
-
-if __name__ == "__main__":
-    main()

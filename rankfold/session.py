@@ -78,3 +78,17 @@ def maybe_broadcast(df: DataFrame, row_bytes: int, budget: int = BROADCAST_BUDGE
     if row_count_at_most(df, max(1, budget // max(1, row_bytes))):
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it has fewer partitions than the default parallelism.
+
+    Inputs stored as one file or row group scan in one task; CPU-heavy
+    per-row work (hashing, parsing) after such a scan would run on one core.
+    Large inputs already have more partitions than cores and pass unchanged,
+    so no shuffle is added where the scan is already parallel.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankfold.session import spread
 from rankfold.sources.tables import RATING_LINES
 
 #: ASCII white space trimmed from each field.
@@ -66,7 +67,7 @@ def parsed_columns(value: Column) -> dict[str, Column]:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """``value, user_id, item_id, rating, ts, reason``; reason null for valid lines."""
     cols = parsed_columns(F.col("value"))
-    return lines.select("value", *(c.alias(name) for name, c in cols.items()))
+    return spread(lines).select("value", *(c.alias(name) for name, c in cols.items()))
 
 
 def parse_ratings(lines: DataFrame, on_bad: str = "fail") -> tuple[DataFrame, DataFrame]:

@@ -254,7 +254,7 @@ def start_scoring(
     scored = (
         stream.join(users, "user_id", "left")
         .join(items, "item_id", "left")
-        .select("request_id", "user_id", "item_id", dot("p", "q").alias("prediction"))
+        .select("request_id", "user_id", "item_id", dot("p", "q", rank).alias("prediction"))
     )
     return _start(scored.writeStream.format("parquet").option("path", f"{out_dir}/scores"), checkpoint, available_now)
 
