@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rankfold.functions.hashing import DEFAULT_SEED, uniform
 from rankfold.session import spread
 
-#: Share of rows the reference job trains on.
+#: Default share of rows in the train split.
 TRAIN_WEIGHT = 0.7
 #: 2024-01-01 00:00:00 UTC, the default cutoff of the temporal split.
 TEMPORAL_CUTOFF = 1704067200

@@ -18,7 +18,7 @@ from rankfold.operators.split import split_frames
 from rankfold.session import new_work_dir, tune
 from rankfold.sources.tables import read_ratings
 
-#: The reference job's ALS settings.
+#: Default ALS settings: rank 10, 10 iterations, penalty 0.02 per rating row.
 ALS_RANK, ALS_ITERATIONS, ALS_REG = 10, 10, 0.02
 
 
