@@ -20,15 +20,13 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str, on_bad: str = "quara
     """Parse ``rating_lines`` into the typed ratings table.
 
     Writes the typed table and, under 'quarantine', the malformed lines
-    unchanged; returns the typed rows.
+    unchanged, in one pass; returns the typed rows.
     """
     tune(spark)
     out = new_work_dir(spark, "ingest")
-    counts = line_parser.ingest_ratings(
-        spark, table_path(data_dir, "rating_lines"), f"{out}/ratings", f"{out}/quarantine", on_bad
-    )
+    counts = line_parser.ingest_ratings(spark, table_path(data_dir, "rating_lines"), out, on_bad)
     spark.sparkContext.setJobDescription(f"ingest counts {counts}")
-    return spark.read.parquet(f"{out}/ratings")
+    return line_parser.read_ingested_ratings(spark, out)
 
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def als_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every rating row's pair with a fresh ALS model; unknown ids are dropped."""
     tune(spark)
     ratings = read_ratings(spark, data_dir)
-    model = _saved(fit_als(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG), "als-model")
+    model = fit_als(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG)
     return predict(ratings.select("user_id", "item_id"), model, "drop")
 
 
@@ -48,7 +48,7 @@ def als_training_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample MSE of ALS on all rating rows: ``n_scored, mse``."""
     tune(spark)
     ratings = read_ratings(spark, data_dir)
-    model = _saved(fit_als(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG), "als-model")
+    model = fit_als(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG)
     return evaluate.mse(ratings, model, "drop")
 
 
@@ -87,13 +87,13 @@ def als_train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``out_dir`` (a fresh shared folder when None); returns one row:
     ``n_lines, n_ratings, n_scored, mse``.
     """
-    from rankfold.sources.lines import ingest_ratings
+    from rankfold.sources.lines import ingest_ratings, read_ingested_ratings
     from rankfold.sources.tables import table_path
 
     tune(spark)
     out = out_dir or new_work_dir(spark, "als-job")
-    counts = ingest_ratings(spark, table_path(data_dir, "rating_lines"), f"{out}/ratings", f"{out}/quarantine", "quarantine")
-    ratings = spark.read.parquet(f"{out}/ratings")
+    counts = ingest_ratings(spark, table_path(data_dir, "rating_lines"), f"{out}/lines", "quarantine")
+    ratings = read_ingested_ratings(spark, f"{out}/lines")
     model = fit_als(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG)
     model.write(f"{out}/model")
     model = FactorModel.read(spark, f"{out}/model", ALS_RANK)
@@ -116,7 +116,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
     train, test = split_frames(read_ratings(spark, data_dir))
     rows = []
-    als = _saved(fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG), "compare-als")
+    als = fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG)
     sgd = fit_sgd(train, rank=SGD_RANK, epochs=SGD_EPOCHS, step=SGD_STEP, reg=SGD_REG).model
     for name, model in (("als", als), ("sgd", sgd)):
         train_mse = evaluate.mse(train, model, "drop").first()["mse"]
@@ -136,7 +136,7 @@ def als_reg_sweep(spark: SparkSession, data_dir: str, grid: tuple[float, ...] =
     train = train.select("user_id", "item_id", "rating").persist()
     results = []
     for reg in sorted(grid):
-        model = _saved(fit_als(train, ALS_RANK, ALS_ITERATIONS, reg), "als-reg")
+        model = fit_als(train, ALS_RANK, ALS_ITERATIONS, reg)
         n_scored, err = _test_error(test, model)
         results.append((float(reg), n_scored, err))
     train.unpersist()
@@ -165,7 +165,7 @@ def als_cross_validate(spark: SparkSession, data_dir: str, folds: int = 3, seed:
     for f in range(folds):
         train = ratings.where(F.col("fold") != f)
         test = ratings.where(F.col("fold") == f)
-        model = _saved(fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG), "als-cv")
+        model = fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG)
         n_test = test.count()
         n_scored, err = _test_error(test, model)
         rows.append((f, n_test, n_scored, err))
@@ -192,7 +192,7 @@ def temporal_evaluation(spark: SparkSession, data_dir: str, cutoff: int = 170406
         F.count(F.when(F.col("split") == "test", 1)).alias("n_test"),
         F.avg(F.when(F.col("split") == "train", F.col("rating"))).alias("mean"),
     ).first()
-    model = _saved(fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG), "als-temporal")
+    model = fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG)
     scored = predict(test.select("user_id", "item_id", "rating"), model, "drop")
     err = scored.agg(
         F.count(F.lit(1)).alias("n"),

@@ -115,28 +115,64 @@ def reject_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_ratings(
-    spark: SparkSession,
-    lines_path: str,
-    ratings_out: str,
-    quarantine_out: str | None = None,
-    on_bad: str = "fail",
-) -> dict[str, int]:
-    """Read, parse and write rating lines; return counts read, kept and quarantined.
-
-    The typed table goes to ``ratings_out`` and, under 'quarantine', malformed
-    lines go unchanged to ``quarantine_out``. Each line is parsed once: the
-    classified lines are written in one pass, split by validity.
+def ingest_ratings(spark: SparkSession, lines_path: str, out_dir: str, on_bad: str = "fail") -> dict[str, int]:
+    """Read, parse and write rating lines in one pass; return counts read, kept and quarantined.
+
+    One job writes ``<out_dir>/table=ratings`` (typed rows, one per valid
+    line) and, under 'quarantine', ``<out_dir>/table=quarantine`` (each
+    malformed line unchanged, with its reason). Each output folder holds only
+    its own columns' values; the others are null and cost almost nothing in
+    Parquet. The counts come from the written files' metadata. Under 'fail'
+    the write stops at the first malformed line and commits nothing.
     """
-    if on_bad == "quarantine" and not quarantine_out:
-        raise ValueError("on_bad='quarantine' needs quarantine_out")
-    lines = read_rating_lines(spark, lines_path)
-    ratings, rejected = parse_ratings(lines, on_bad)
-    ratings.write.mode("overwrite").parquet(ratings_out)
-    kept = spark.read.parquet(ratings_out).count()
-    quarantined = 0
-    if on_bad == "quarantine":
-        rejected.select("value").write.mode("overwrite").parquet(quarantine_out)
-        quarantined = spark.read.parquet(quarantine_out).count()
-    n_read = lines.count()
-    return {"lines_read": n_read, "lines_kept": kept, "lines_quarantined": quarantined}
+    if on_bad not in ON_BAD:
+        raise ValueError(f"on_bad must be one of {ON_BAD}")
+    classified = classify_lines(read_rating_lines(spark, lines_path))
+    bad = F.col("reason").isNotNull()
+    if on_bad == "fail":
+        classified = classified.where(
+            F.when(bad, F.raise_error(F.concat(F.lit("malformed rating line ("), F.col("reason"), F.lit("): "), F.col("value"))))
+            .isNull()
+        )
+    elif on_bad == "drop":
+        classified = classified.where(~bad)
+    classified.select(
+        F.when(bad, "quarantine").otherwise("ratings").alias("table"),
+        *[F.when(~bad, F.col(c)).alias(c) for c in ("user_id", "item_id", "rating", "ts")],
+        F.when(bad, F.col("value")).alias("value"),
+        "reason",
+    ).write.mode("overwrite").partitionBy("table").parquet(out_dir)
+    kept = _count_or_zero(spark, ratings_table_path(out_dir))
+    quarantined = _count_or_zero(spark, quarantine_table_path(out_dir))
+    return {"lines_read": kept + quarantined, "lines_kept": kept, "lines_quarantined": quarantined}
+
+
+def ratings_table_path(out_dir: str) -> str:
+    return f"{out_dir}/table=ratings"
+
+
+def quarantine_table_path(out_dir: str) -> str:
+    return f"{out_dir}/table=quarantine"
+
+
+def read_ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The typed table written by :func:`ingest_ratings`."""
+    path = ratings_table_path(out_dir)
+    try:
+        return spark.read.parquet(path).select(*[F.col(c).cast(t) for c, t in _TYPED])
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _TYPED))
+        raise
+
+
+_TYPED = (("user_id", "bigint"), ("item_id", "bigint"), ("rating", "double"), ("ts", "bigint"))
+
+
+def _count_or_zero(spark: SparkSession, path: str) -> int:
+    try:
+        return spark.read.parquet(path).count()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return 0
+        raise

@@ -74,3 +74,26 @@ def test_quarantine_keeps_lines_unchanged(lines):
     bad = {r["value"] for r in rejected.collect()}
     assert "﻿9::90::1::1" in bad and "" in bad
     assert rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_ingest_writes_both_tables_and_counts(spark, lines, scratch_dir):
+    from rankfold.sources.lines import ingest_ratings, quarantine_table_path, read_ingested_ratings
+
+    src = f"{scratch_dir}/lines"
+    lines.write.parquet(f"{src}.parquet")
+    counts = ingest_ratings(spark, f"{src}.parquet", f"{scratch_dir}/out", "quarantine")
+    n_good = sum(isinstance(v, tuple) for _, v in LINES)
+    assert counts == {"lines_read": len(LINES), "lines_kept": n_good, "lines_quarantined": len(LINES) - n_good}
+    got = sorted(tuple(r) for r in read_ingested_ratings(spark, f"{scratch_dir}/out").collect())
+    assert got == sorted(v for _, v in LINES if isinstance(v, tuple))
+    bad = {r["value"] for r in spark.read.parquet(quarantine_table_path(f"{scratch_dir}/out")).collect()}
+    assert bad == {v for v, want in LINES if isinstance(want, str)}
+
+
+def test_ingest_fail_mode_commits_nothing(spark, lines, scratch_dir):
+    from rankfold.sources.lines import ingest_ratings, read_ingested_ratings
+
+    lines.write.parquet(f"{scratch_dir}/lines.parquet")
+    with pytest.raises(Exception, match="malformed rating line"):
+        ingest_ratings(spark, f"{scratch_dir}/lines.parquet", f"{scratch_dir}/out", "fail")
+    assert read_ingested_ratings(spark, f"{scratch_dir}/out").count() == 0
