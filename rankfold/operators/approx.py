@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from rankfold.functions.vectors import dot, squared_norm
 from rankfold.operators.model import FactorModel
 from rankfold.operators.profile import month_of_epoch
-from rankfold.operators.topk import _batch_rows, _top_candidates, exact_scores
+from rankfold.operators.topk import _batch_rows, _top_candidates, exact_scores, recommend_top_k, similar_items
 from rankfold.session import BROADCAST_BUDGET_BYTES, row_count_at_most
 
 #: Relative standard error of the distinct-count sketches (the bound promised is 5x this).
@@ -93,8 +93,6 @@ def _index(vectors: DataFrame, rank: int, n_clusters: int | None, seed: int, inn
     vectors.
     """
     n = vectors.count()
-    if not row_count_at_most(vectors, max(1, BROADCAST_BUDGET_BYTES // (8 * rank + 24))):
-        raise ValueError("item table exceeds the broadcast budget of the approximate index")
     c = min(n_clusters or max(1, int(round(np.sqrt(n)))), n)
     keyed = vectors.select("id", "features")
     if inner_product:
@@ -140,10 +138,21 @@ def _cosine(p: str, q: str, rank: int):
     return dot(p, q, rank) / (F.sqrt(squared_norm(p, rank)) * F.sqrt(squared_norm(q, rank)))
 
 
+def _fits_index(items: DataFrame, rank: int) -> bool:
+    """True when the item table fits the broadcast budget of the index."""
+    return row_count_at_most(items, max(1, BROADCAST_BUDGET_BYTES // (8 * rank + 24)))
+
+
 def approx_similar_items(
     item_factors: DataFrame, rank: int, k: int = 10, n_clusters: int | None = None, n_probe: int | None = None, seed: int = 42
 ) -> DataFrame:
-    """Approximate ``k`` most cosine-similar items per item, probing a few k-means clusters."""
+    """Approximate ``k`` most cosine-similar items per item, probing a few k-means clusters.
+
+    A catalogue beyond the broadcast budget takes the exact chunked search
+    instead, which meets any recall bound.
+    """
+    if not _fits_index(item_factors, rank):
+        return similar_items(item_factors, rank, k)
     spark = item_factors.sparkSession
     norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x))
     unit = item_factors.where(norm > 0).select("id", F.transform("features", lambda x: x / norm).alias("features"))
@@ -185,8 +194,11 @@ def approx_recommend_top_k(
     """Approximate top ``k`` unseen items per user: exact dot products over the probed clusters only.
 
     Each user probes its best clusters until they hold at least ``k`` plus
-    its rated-item count candidates, then the rated items are removed.
+    its rated-item count candidates, then the rated items are removed. A
+    catalogue beyond the broadcast budget takes the exact chunked search.
     """
+    if not _fits_index(model.item_factors, model.rank):
+        return recommend_top_k(ratings, model, k)
     spark = ratings.sparkSession
     seen = ratings.select("user_id", "item_id").distinct()
     n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
