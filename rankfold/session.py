@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a bare local session), the warehouse folder
-    is used instead and registered as the checkpoint folder, so that
+    Failing that, the context's checkpoint folder (``setCheckpointDir``) is
+    used. When neither is set (a bare local session), the warehouse folder is
+    used and registered as the checkpoint folder, so that
     ``DataFrame.checkpoint`` works too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_rankfold_checkpoints"
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
