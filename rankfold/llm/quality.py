@@ -234,3 +234,8 @@ def judge_texts(docs: DataFrame, max_distance: float = MAX_DISTANCE, min_group:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of every document."""
     return judge_texts(read_corpus(spark, data_dir))
+
+
+def drop_rejected(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts that ``judge_texts`` rejects; all columns stay."""
+    return docs.join(judge_texts(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
