@@ -10,10 +10,11 @@ Large groups never turn into all their pairs:
 1. Texts with equal sets are one text from the start.
 2. A text enters the lists of its rarest values only. Passages that many texts
    share thus bring texts together only where little else is in them.
-3. Within a list, every text is first compared with one hub. That joins most
-   near-copies of a large group.
-4. Only texts of one list that are still in different components are compared
-   with each other, in blocks inside a task, and only promising pairs leave it.
+3. All lists with the same first text, their hub, make one circle. Every text of
+   a circle is first compared with the hub alone, which joins most near-copies.
+4. Only circles whose texts are still in different components are compared in
+   full, block by block inside tasks, and each task returns just the links that
+   join components.
 """
 
 from __future__ import annotations
@@ -35,8 +36,10 @@ SKETCH = 64
 LISTED_FROM, LISTS = 32, 20
 #: Estimated similarity below which a pair is dropped unseen: five standard errors below 0.8.
 MIN_ESTIMATE = 0.55
-#: Texts of a list that are compared at once.
-BLOCK = 256
+#: Texts of a circle that are compared at once with as many others, and their shingles, about.
+BLOCK, BLOCK_SHINGLES = 256, 500_000
+#: Shingles that are counted at once in a comparison.
+COLUMNS = 4096
 #: Texts whose shingles are sorted together; their number takes the lowest 8 bits off the hashes.
 CHUNK = 256
 
@@ -107,29 +110,35 @@ def _promising(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) >= MIN_ESTIMATE * F.size(union)
 
 
-def confirm_links(pairs: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` that are similar: by sketch first, then by their whole sets."""
-    sketches = texts.select("doc_id", "sketch", "n_shingles")
-    side = {x: sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"n_{x}")) for x in "ab"}
-    alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * MIN_PERCENT
-    hopeful = pairs.join(side["b"], "b").join(side["a"], "a").where(alike & _promising(F.col("sketch_a"), F.col("sketch_b")))
-    hopeful = write_table(hopeful.select("a", "b"), new_work_dir(docs.sparkSession, "pairs"))
-    needed = hopeful.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bodies = write_table(with_text(docs).join(needed, "doc_id"), new_work_dir(docs.sparkSession, "texts"))
-    read = hopeful.join(bodies.toDF("b", "text_b"), "b").join(bodies.toDF("a", "text_a"), "a")
+def shingle_table(docs: DataFrame) -> DataFrame:
+    """``doc_id, shingles``: the whole set of each text, as sorted 64-bit integers in one binary value."""
+
+    def convert(batch: pa.RecordBatch):
+        hashes, bounds = shingle_sets(batch.column("text"))
+        sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc_id", "shingles"])
+
+    return map_batches(with_text(docs), convert, "doc_id long, shingles binary")
+
+
+def confirm_links(pairs: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that are similar: by their sketches first, then by their whole sets."""
+    sketches = texts.select("doc_id", "sketch")
+    hopeful = (
+        pairs.join(sketches.toDF("b", "sketch_b"), "b").join(sketches.toDF("a", "sketch_a"), "a")
+        .where(_promising(F.col("sketch_a"), F.col("sketch_b"))).select("a", "b")
+    )
 
     def compare(batch: pa.RecordBatch):
-        sets, sizes = [], []
-        for name in ("text_a", "text_b"):
-            hashes, bounds = shingle_sets(batch.column(name))
-            sizes.append(np.diff(bounds))
-            rows = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), sizes[-1])
-            sets.append((rows, mix(hashes + mix(rows + np.uint64(1)))))
-        shared = np.bincount(sets[0][0][np.isin(sets[0][1], sets[1][1])].astype(np.int64), minlength=batch.num_rows)
-        linked = 100 * shared >= MIN_PERCENT * (sizes[0] + sizes[1] - shared)
-        yield batch.select(["a", "b"]).filter(pa.array(linked))
+        linked = []
+        for x, y in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
+            x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            linked.append(100 * shared >= MIN_PERCENT * (len(x) + len(y) - shared))
+        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return map_batches(read.select("a", "b", "text_a", "text_b"), compare, "a long, b long")
+    read = hopeful.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    return map_batches(read.select("a", "b", "set_a", "set_b"), compare, "a long, b long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -155,42 +164,70 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _blocked_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of one list and different components whose sketches share enough; ``lists`` has ``value, doc_id, component``."""
-    spread = lists.groupBy("value").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    open_lists = lists.join(spread.where("low != high").select("value", "size"), "value")
-    members = open_lists.join(texts.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK)).alias("block")
-    blocks = members.groupBy("value", block).agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "sketch")).alias("members"))
-    blocks = write_table(blocks, new_work_dir(texts.sparkSession, "blocks"))
-    other = blocks.select("value", F.col("block").alias("other_block"), F.col("members").alias("others"))
-    meetings = blocks.join(other, "value").where("block <= other_block").select("members", "others")
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Number of values that each set of ``left`` has in common with each of ``right``."""
+    values, place, times = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    often = times > 1
+    column = np.where(often, np.cumsum(often) - 1, -1)[place]
+    owner = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in [*left, *right]])
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, int(often.sum()), COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        marks = np.zeros((len(left) + len(right), COLUMNS), dtype=np.float32)
+        marks[owner[a:b], column[a:b] - first] = 1
+        total += marks[: len(left)] @ marks[len(left) :].T
+    return total.astype(np.int64)
+
+
+def _join_components(left: list[dict], right: list[dict]) -> list[tuple[int, int]]:
+    """Links between texts of two blocks, as few as connect the same components."""
+    sets = [[np.frombuffer(x["shingles"], dtype=np.uint64) for x in side] for side in (left, right)]
+    sizes = [np.array([len(x) for x in side]) for side in sets]
+    parts = [np.array([x["component"] for x in side]) for side in (left, right)]
+    union = np.minimum(SKETCH, np.maximum.outer(*sizes))
+    hopeful = shared_counts(*([x[:SKETCH] for x in side] for side in sets)) >= MIN_ESTIMATE * union
+    hopeful &= parts[0][:, None] != parts[1]
+    rows, columns = np.flatnonzero(hopeful.any(axis=1)), np.flatnonzero(hopeful.any(axis=0))
+    if not len(rows):
+        return []
+    shared = shared_counts([sets[0][i] for i in rows], [sets[1][j] for j in columns])
+    similar = 100 * shared >= MIN_PERCENT * (np.add.outer(sizes[0][rows], sizes[1][columns]) - shared)
+    root: dict[int, int] = {}
+
+    def find(x: int) -> int:
+        while (up := root.get(x, x)) != x:
+            root[x] = x = root.get(up, up)
+        return x
+
+    links = []
+    for i, j in np.argwhere(similar & hopeful[np.ix_(rows, columns)]).tolist():
+        a, b = left[rows[i]], right[columns[j]]
+        x, y = find(a["component"]), find(b["component"])
+        if x != y:
+            root[x] = y
+            links.append((a["doc_id"], b["doc_id"]))
+    return links
+
+
+def compare_circles(circles: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links ``a, b`` that join different components within a circle; ``circles`` has ``hub, doc_id, component, n_shingles``."""
+    extent = circles.groupBy("hub").agg(
+        F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    )
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil("blocks")).alias("block")
+    members = circles.join(extent.where("low != high"), "hub").select("hub", block, "doc_id", "component").join(sets, "doc_id")
+    blocks = members.groupBy("hub", "block").agg(F.collect_list(F.struct("doc_id", "component", "shingles")).alias("members"))
+    blocks = write_table(blocks, new_work_dir(sets.sparkSession, "blocks"))
+    meetings = blocks.join(blocks.toDF("hub", "other", "others"), "hub").where("block <= other").select("members", "others")
 
     def compare(batch: pa.RecordBatch):
-        found = [np.zeros((0, 2), dtype=np.int64)]
-        for row in range(batch.num_rows):
-            sides = []
-            for name in ("members", "others"):
-                part = batch.column(name)[row].values
-                ids, component, size = (part.field(i).to_numpy() for i in range(3))
-                sketch = part.field(3)
-                sides.append((ids, component, size, sketch.flatten().to_numpy(), np.diff(sketch.offsets.to_numpy())))
-            (ids, component, size, values, lengths), (ids_2, component_2, size_2, values_2, lengths_2) = sides
-            order = np.argsort(values_2)
-            owners = np.repeat(np.arange(len(ids_2)), lengths_2)[order]
-            left, right = (np.searchsorted(values_2[order], values, side) for side in ("left", "right"))
-            hits = right - left
-            firsts = np.repeat(left - (np.cumsum(hits) - hits), hits)
-            pair = np.repeat(np.repeat(np.arange(len(ids)), lengths), hits) * len(ids_2) + owners[firsts + np.arange(len(firsts))]
-            shared = np.bincount(pair, minlength=len(ids) * len(ids_2)).reshape(len(ids), -1)
-            enough = 2 * shared >= np.minimum.outer(lengths, lengths_2)
-            near = 100 * np.minimum.outer(size, size_2) >= MIN_PERCENT * np.maximum.outer(size, size_2)
-            i, j = np.nonzero(enough & near & (component[:, None] != component_2))
-            found.append(np.stack((np.minimum(ids[i], ids_2[j]), np.maximum(ids[i], ids_2[j])), axis=1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-    return map_batches(meetings, compare, "a long, b long").distinct()
+        links = [x for i in range(batch.num_rows) for x in _join_components(*(batch.column(c)[i].as_py() for c in ("members", "others")))]
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    return map_batches(meetings, compare, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -210,12 +247,14 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
         new_work_dir(spark, "distinct"),
     )
     lists = write_table(rare_lists(texts), new_work_dir(spark, "lists"))
-    hubs = lists.groupBy("value").agg(F.min("doc_id").alias("a"))
-    stars = lists.join(hubs, "value").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = write_table(confirm_links(stars, texts, docs), new_work_dir(spark, "links"))
-    groups = connected_components(links)
-    placed = lists.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    more = write_table(confirm_links(_blocked_pairs(placed, texts), texts, docs), new_work_dir(spark, "links"))
+    hubs = lists.groupBy("value").agg(F.min("doc_id").alias("hub"))
+    circles = write_table(lists.join(hubs, "value").select("hub", "doc_id").distinct(), new_work_dir(spark, "circles"))
+    needed = circles.select("doc_id").distinct()
+    sets = write_table(shingle_table(with_text(docs).join(needed, "doc_id").dropDuplicates(["doc_id"])), new_work_dir(spark, "sets"))
+    stars = circles.where("hub != doc_id").toDF("a", "b")
+    links = write_table(confirm_links(stars, texts, sets), new_work_dir(spark, "links"))
+    placed = circles.join(connected_components(links), "doc_id", "left").join(texts.select("doc_id", "n_shingles"), "doc_id")
+    more = compare_circles(placed.withColumn("component", F.coalesce("component", "doc_id")), sets)
     groups = connected_components(links.union(more)).toDF("first", "component")
     named = copies.join(groups, "first", "left").select(*marks, F.coalesce("component", "first").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
