@@ -102,12 +102,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     if len(sizes) < 2:
         return None
     words = write_table(_count_words(texts), new_work_dir(spark, "words"))
-    common = [r["word"] for r in words.orderBy(F.desc("n_ordinary"), "word").limit(COMMON_WORDS).collect()]
     ratio = F.log((F.col("n_toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("n_ordinary") + 0.5) / (sizes[0] + 1))
     telling = words.where((F.col("n_toxic") >= MIN_TEXTS) & (F.length("word") > 2)).select("word", (ratio * F.col("n_toxic")).alias("weight"))
     ranked = telling.where("weight > 0").orderBy(F.desc("weight"), "word").limit(TOXIC_WORDS).collect()
     toxic = [r["word"] for r in ranked if r["weight"] >= MIN_WEIGHT * ranked[0]["weight"]]
-    ordinary = " ".join(common).encode() + b" "
+    common = words.where((F.col("n_ordinary") > 0) & ~F.col("word").isin(toxic)).orderBy(F.desc("n_ordinary"), "word").limit(COMMON_WORDS)
+    ordinary = " ".join(r["word"] for r in common.collect()).encode() + b" "
     model = ToxicityModel(ordinary, ordinary + " ".join(reversed(toxic)).encode() + b" ")
 
     figures = measure_texts(texts, model).join(texts.select("doc_id", "toxic"), "doc_id")
