@@ -218,7 +218,8 @@ def compare_circles(circles: DataFrame, sets: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high"),
     )
     block = F.pmod(F.xxhash64("doc_id"), F.ceil("blocks")).alias("block")
-    members = circles.join(extent.where("low != high"), "hub").select("hub", block, "doc_id", "component").join(sets, "doc_id")
+    unsettled = write_table(extent.where("low != high"), new_work_dir(sets.sparkSession, "unsettled"))
+    members = circles.join(unsettled, "hub").select("hub", block, "doc_id", "component").join(sets, "doc_id")
     blocks = members.groupBy("hub", "block").agg(F.collect_list(F.struct("doc_id", "component", "shingles")).alias("members"))
     blocks = write_table(blocks, new_work_dir(sets.sparkSession, "blocks"))
     meetings = blocks.join(blocks.toDF("hub", "other", "others"), "hub").where("block <= other").select("members", "others")

@@ -165,7 +165,7 @@ def assign_groups(stats: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
         F.when(F.col("n") >= min_group, levels[0]).when(F.col("n_lang") >= min_group, levels[1])
         .when(F.col("n_all") >= min_group, levels[2]).alias("grp"),
     )
-    return stats.join(named, ["lang", "source"])
+    return stats.join(write_table(named, new_work_dir(stats.sparkSession, "groups")), ["lang", "source"])
 
 
 def _fit(sums: pd.DataFrame) -> pd.DataFrame:

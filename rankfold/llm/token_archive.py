@@ -206,13 +206,18 @@ def unpack_block(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class WordTokenizer:
-    """Tokenizer of the ``tokenizers`` library that encodes each word once.
+    """Tokenizer of the ``tokenizers`` library that encodes each lower-case word once.
 
-    It suits vocabularies that drop white space and never join what white space
-    separates. The cache is begun anew after ``cache_size`` words.
+    It suits vocabularies that ignore case, drop white space, and join neither
+    what white space separates nor a letter or digit with the punctuation after
+    it. The cache is begun anew after ``cache_size`` words.
     """
 
-    def __init__(self, definition: str, cache_size: int = 500_000) -> None:
+    #: Stands between words that are encoded together; a token of its own.
+    BREAK = "\x01"
+    PUNCTUATION = b".,!?"
+
+    def __init__(self, definition: str, cache_size: int = 900_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -222,17 +227,38 @@ class WordTokenizer:
         self.cache_size = cache_size
         self.cache: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of ``text``, without special tokens."""
-        words = text.encode().split()
-        new = list(set(words).difference(self.cache))
-        if new:
-            if len(self.cache) + len(new) > self.cache_size:
-                self.cache.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.cache.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in found)))
-        return np.frombuffer(b"".join(map(self.cache.__getitem__, words)), dtype="<u4")
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def learn(self, words: set[bytes]) -> None:
+        """Put the ids of ``words`` into the cache."""
+        parts = {}
+        for word in words:
+            core = word.rstrip(self.PUNCTUATION)
+            parts[word] = (core, word[len(core) :]) if core != word and core[-1:].isalnum() else (word,)
+        new = list({part for pair in parts.values() for part in pair}.difference(self.cache))
+        mark = self._ids(self.BREAK)
+        plain = [w for w in new if self.BREAK.encode() not in w] if len(mark) == 1 else []
+        for i in range(0, len(plain), 10_000):
+            some = plain[i : i + 10_000]
+            ids = self._ids("".join(f"{w.decode()} {self.BREAK} " for w in some))
+            ends = np.flatnonzero(ids == mark[0]).tolist()
+            self.cache.update(zip(some, (ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends))))
+        for word in new:
+            if word not in self.cache:
+                self.cache[word] = self._ids(word.decode()).tobytes()
+        self.cache.update((word, b"".join(map(self.cache.__getitem__, pair))) for word, pair in parts.items() if len(pair) > 1)
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text, without special tokens."""
+        split = [(text or "").encode().lower().split() for text in texts]
+        words = set().union(*split)
+        new = words.difference(self.cache)
+        if len(self.cache) + len(new) > self.cache_size:
+            self.cache.clear()
+            new = words
+        self.learn(new)
+        return [np.frombuffer(b"".join(map(self.cache.__getitem__, text)), dtype="<u4") for text in split]
 
 
 @functools.lru_cache(maxsize=1)
@@ -270,9 +296,9 @@ def write_tokens(docs: DataFrame, tokenizer: Broadcast, end_id: int, folder: str
 
         with file:
             for batch in batches:
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
                     ids.append(doc_id)
-                    texts.append(np.concatenate((encoder.encode(text or ""), end)))
+                    texts.append(np.concatenate((tokens, end)))
                     held += len(texts[-1])
                     if held >= BLOCK:
                         flush()

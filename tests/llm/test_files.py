@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from rankfold.llm import byte_bpe, token_archive, warc
 
-ODD_TEXTS = [None, "", " \t\n", "It's  we'll 's ''s\n\n x's y", "É́ 中文 1234 <|endoftext|> a\x1cb", "ab!" * 4000, "z" * 30000, "the"]
+ODD_TEXTS = [None, "", " \t\n", "It's  we'll 's ''s\n\n x's y", "É́ 中文 1234 …. x.y A,.b!? -.,  <|endoftext|> a\x1cb", "ab!" * 4000, "z" * 30000, "the"]
 
 
 def test_pages_come_back_with_equal_payloads_stored_once(spark, scratch_dir, monkeypatch):
