@@ -52,28 +52,35 @@ def _item_chunks(item_factors: DataFrame, rank: int, budget: int = BROADCAST_BUD
             break
 
 
+#: Relative rounding error that matrix products may have against scores summed in position order.
+_ROUNDING = 1e-9
+
+
 def _top_candidates(scores: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """Per row, the column indices of its ``counts[row]`` best scores (ties to the lower index).
+    """Per row, the column indices of its ``counts[row]`` best scores and of all that tie with them but for rounding.
 
-    A linear-time partition finds each row's threshold; only the entries at or
-    above it are sorted.
+    Entries of minus infinity are never taken.
     """
     n = scores.shape[1]
     out = []
-    for r in range(scores.shape[0]):
-        m = int(counts[r])
-        row = scores[r]
+    for row, m in zip(scores, counts.tolist()):
         if m <= 0:
             out.append(np.zeros(0, dtype=np.int64))
-        elif m >= n:
-            out.append(np.argsort(-row, kind="stable"))
-        else:
-            threshold = np.partition(row, n - m)[n - m]
-            cand = np.flatnonzero(row >= threshold)
-            out.append(cand[np.argsort(-row[cand], kind="stable")][:m])
+            continue
+        lowest = np.partition(row, n - m)[n - m] if m < n else -np.inf
+        if np.isfinite(lowest):
+            lowest -= _ROUNDING * (1 + abs(lowest))
+        out.append(np.flatnonzero((row >= lowest) & np.isfinite(row)))
     return out
 
 
+def _near_top(cands: DataFrame, key: str, score: str, k: int) -> DataFrame:
+    """Rows of each key that are among its ``k`` best, or may be once scores are exact."""
+    whole = Window.partitionBy(key).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cut = cands.withColumn("cut", F.nth_value(score, k).over(whole))
+    return cut.where(F.col("cut").isNull() | (F.col(score) >= F.col("cut") - _ROUNDING * (1 + F.abs("cut")))).drop("cut")
+
+
 def _batch_rows(n_items: int) -> int:
     """Query rows per matrix product, keeping the score block near 8 million entries."""
     return max(1, min(_BATCH, 8_000_000 // max(1, n_items)))
@@ -106,7 +113,7 @@ def recommend_top_k(ratings: DataFrame, model: FactorModel, k: int = 10) -> Data
                     S = P @ mat_.T
                     take = np.minimum(part["n_seen"].to_numpy() + k, len(ids_))
                     picks = _top_candidates(S, take)
-                    rows = np.repeat(np.arange(len(part)), take)
+                    rows = np.repeat(np.arange(len(part)), [len(p) for p in picks])
                     cols = np.concatenate(picks) if picks else np.zeros(0, dtype=np.int64)
                     yield pd.DataFrame(
                         {
@@ -117,13 +124,50 @@ def recommend_top_k(ratings: DataFrame, model: FactorModel, k: int = 10) -> Data
                     )
 
         parts.append(users.mapInPandas(score_batches, "user_id bigint, item_id bigint, score double"))
+    if not parts:
+        return spark.createDataFrame([], "user_id bigint, rank int, item_id bigint, score double")
     cands = parts[0]
     for p in parts[1:]:
         cands = cands.unionByName(p)
     unseen = cands.join(seen, ["user_id", "item_id"], "left_anti")
+    exact = exact_scores(_near_top(unseen, "user_id", "score", k), model)
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
-    ranked = unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return exact_scores(ranked, model).select("user_id", "rank", "item_id", "score")
+    ranked = exact.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "item_id", "score")
+
+
+def popular_unseen(users: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """For each of ``users`` (``user_id``), the ``k`` items with most distinct raters that it has no rating row for.
+
+    ``user_id, rank, item_id``; ties go to the smaller item id. A user who rated
+    ``n`` items finds its list among the first ``k + n``, so only these are looked at.
+    """
+    seen = ratings.select("user_id", "item_id").distinct()
+    order = Window.orderBy(F.desc("n_users"), F.asc("item_id"))
+    places = seen.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_users")).select("item_id", F.row_number().over(order).alias("place"))
+    n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
+    reach = users.select("user_id").distinct().join(n_seen, "user_id", "left").select(
+        "user_id", F.explode(F.sequence(F.lit(1), (k + F.coalesce("n_seen", F.lit(0))).cast("int"))).alias("place")
+    )
+    unseen = reach.join(places, "place").join(seen, ["user_id", "item_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy("place")
+    return unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select("user_id", "rank", "item_id")
+
+
+def list_quality(lists: DataFrame, relevant: DataFrame, k: int = 10) -> DataFrame:
+    """Means over the users of ``relevant`` (``user_id, item_id``) of precision, recall and NDCG of ``lists`` (``user_id, rank, item_id``).
+
+    One row: ``n_users, precision, recall, ndcg``. A user without a list counts with zeros.
+    """
+    gain = 1 / F.log2(F.col("rank") + 1.0)
+    hits = lists.join(relevant, ["user_id", "item_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("hits"), F.sum(gain).alias("gain"))
+    wanted = relevant.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    best = F.aggregate(F.sequence(F.lit(1), F.least(F.lit(k), F.col("n")).cast("int")), F.lit(0.0), lambda total, i: total + 1 / F.log2(i + 1.0))
+    scored = wanted.join(hits, "user_id", "left").na.fill(0)
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_users"), F.avg(F.col("hits") / k).alias("precision"),
+        F.avg(F.col("hits") / F.col("n")).alias("recall"), F.avg(F.col("gain") / best).alias("ndcg"),
+    )
 
 
 def exact_scores(ranked: DataFrame, model: FactorModel) -> DataFrame:
@@ -160,10 +204,9 @@ def similar_items(item_factors: DataFrame, rank: int, k: int = 10) -> DataFrame:
                     S = Q @ unit_.T
                     own = part["id"].to_numpy()
                     S[ids_[None, :] == own[:, None]] = -np.inf
-                    take = np.full(len(part), min(k, max(0, len(ids_) - 1)))
-                    take = np.minimum(take, np.isfinite(S).sum(axis=1))
+                    take = np.full(len(part), min(k, len(ids_)))
                     picks = _top_candidates(S, take)
-                    rows = np.repeat(np.arange(len(part)), take)
+                    rows = np.repeat(np.arange(len(part)), [len(p) for p in picks])
                     cols = np.concatenate(picks) if picks else np.zeros(0, dtype=np.int64)
                     yield pd.DataFrame(
                         {"item_id": own[rows], "neighbor_id": ids_[cols], "similarity": S[rows, cols]}
@@ -175,12 +218,13 @@ def similar_items(item_factors: DataFrame, rank: int, k: int = 10) -> DataFrame:
     cands = parts[0]
     for p in parts[1:]:
         cands = cands.unionByName(p)
-    w = Window.partitionBy("item_id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
-    ranked = cands.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    near = _near_top(cands, "item_id", "similarity", k)
     a = item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("p"))
     b = item_factors.select(F.col("id").alias("neighbor_id"), F.col("features").alias("q"))
-    exact = ranked.join(a, "item_id").join(b, "neighbor_id").withColumn(
+    exact = near.join(a, "item_id").join(b, "neighbor_id").withColumn(
         "similarity",
         dot("p", "q", rank) / (F.sqrt(squared_norm("p", rank)) * F.sqrt(squared_norm("q", rank))),
     )
-    return exact.select("item_id", "rank", "neighbor_id", "similarity")
+    w = Window.partitionBy("item_id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
+    ranked = exact.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("item_id", "rank", "neighbor_id", "similarity")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from rankfold.operators import evaluate, scoring
 from rankfold.operators.foldin import fold_in
 from rankfold.operators.model import FactorModel, assert_model_ok, model_check
-from rankfold.operators.topk import recommend_top_k, similar_items
+from rankfold.operators.split import split_frames
+from rankfold.operators.topk import list_quality, popular_unseen, recommend_top_k, similar_items
 from rankfold.session import new_work_dir, tune, write_table
-from rankfold.sources.tables import read_factors, read_ratings, read_score_requests
+from rankfold.sources.tables import RATINGS, read_factors, read_ratings, read_score_requests
 
 #: Rank of the saved model.
 SAVED_RANK = 10
@@ -77,7 +78,7 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     tune(spark)
     model = saved_model(spark, data_dir)
-    report = model_check(read_ratings(spark, data_dir).limit(0), model.user_factors, model.item_factors, SAVED_RANK)
+    report = model_check(spark.createDataFrame([], RATINGS), model.user_factors, model.item_factors, SAVED_RANK)
     assert_model_ok(report)
     out = out_dir or new_work_dir(spark, "scores")
     return write_table(scoring.batch_score(read_score_requests(spark, data_dir), model), out)
@@ -106,6 +107,39 @@ def recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return write_table(recs, new_work_dir(spark, "recommendations"))
 
 
+def recommendations_for_requests(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` unseen items per requested user, from the model or, for users it lacks, from the most popular items."""
+    tune(spark)
+    ratings, model = read_ratings(spark, data_dir), saved_model(spark, data_dir)
+    users = read_score_requests(spark, data_dir).where("user_id IS NOT NULL").select("user_id").distinct()
+    known = model.user_factors.join(users, F.col("id") == F.col("user_id"), "left_semi")
+    by_model = recommend_top_k(ratings, FactorModel(known, model.item_factors, model.rank), k).withColumn("source", F.lit("model"))
+    unknown = users.join(model.user_factors, F.col("id") == F.col("user_id"), "left_anti")
+    popular = popular_unseen(unknown, ratings, k).withColumns({"source": F.lit("popular"), "score": F.lit(None).cast("double")})
+    recs = by_model.unionByName(popular).select("user_id", "rank", "item_id", "source", "score")
+    return write_table(recs, new_work_dir(spark, "recommendations"))
+
+
+#: Rating from which a held-out item counts as one that the user wanted.
+RELEVANT_RATING = 4.0
+
+
+def evaluate_rankings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Precision, recall and NDCG of top-``k`` lists on held-out ratings, for the saved model and for plain popularity."""
+    tune(spark)
+    train, test = split_frames(read_ratings(spark, data_dir))
+    model = saved_model(spark, data_dir)
+    relevant = test.where(F.col("rating") >= RELEVANT_RATING).select("user_id", "item_id").distinct()
+    relevant = relevant.join(model.user_factors, F.col("user_id") == F.col("id"), "left_semi")
+    users = model.user_factors.join(relevant, F.col("user_id") == F.col("id"), "left_semi")
+    lists = {
+        "model": recommend_top_k(train, FactorModel(users, model.item_factors, model.rank), k),
+        "popular": popular_unseen(users.select(F.col("id").alias("user_id")), train, k),
+    }
+    rows = [list_quality(recs, relevant, k).select(F.lit(name).alias("model"), "*") for name, recs in lists.items()]
+    return rows[0].unionByName(rows[1])
+
+
 def item_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     tune(spark)
     return similar_items(read_factors(spark, data_dir, "item"), SAVED_RANK, k)
@@ -269,3 +303,46 @@ SELECT item_id, rank, neighbor_id, similarity FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, neighbor_id) AS INTEGER) AS rank FROM pairs
 ) WHERE rank <= 10
 """
+
+REQUESTED_RECOMMENDATIONS_SQL = """
+WITH asked AS (SELECT DISTINCT user_id FROM score_requests WHERE user_id IS NOT NULL),
+popular AS (SELECT item_id, count(DISTINCT user_id) AS n_users FROM ratings GROUP BY item_id),
+cand AS (
+  SELECT a.user_id, i.id AS item_id, 'model' AS source, list_dot_product(u.features, i.features) AS score, NULL AS n_users
+  FROM asked a JOIN user_factors u ON u.id = a.user_id, item_factors i
+  UNION ALL
+  SELECT a.user_id, p.item_id, 'popular', NULL, p.n_users
+  FROM asked a, popular p WHERE a.user_id NOT IN (SELECT id FROM user_factors)
+)
+SELECT user_id, rank, item_id, source, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, n_users DESC, item_id) AS INTEGER) AS rank
+  FROM cand c WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.user_id = c.user_id AND r.item_id = c.item_id)
+) WHERE rank <= 10
+"""
+
+RANKING_QUALITY_SQL = """
+WITH s AS (
+  SELECT *, ('0x' || substr(md5(concat_ws(':', 42, 'split', user_id, item_id)), 1, 8))::BIGINT / 4294967296.0 < 0.7 AS train
+  FROM ratings
+),
+relevant AS (SELECT DISTINCT user_id, item_id FROM s WHERE NOT train AND rating >= 4 AND user_id IN (SELECT id FROM user_factors)),
+wanted AS (SELECT user_id, count(*) AS n FROM relevant GROUP BY user_id),
+popular AS (SELECT item_id, count(DISTINCT user_id) AS n_users FROM s WHERE train GROUP BY item_id),
+cand AS (
+  SELECT 'model' AS model, w.user_id, i.id AS item_id, list_dot_product(u.features, i.features) AS score
+  FROM wanted w JOIN user_factors u ON u.id = w.user_id, item_factors i
+  UNION ALL SELECT 'popular', w.user_id, p.item_id, p.n_users FROM wanted w, popular p
+),
+lists AS (
+  SELECT *, row_number() OVER (PARTITION BY model, user_id ORDER BY score DESC, item_id) AS rank
+  FROM cand c WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.train AND s.user_id = c.user_id AND s.item_id = c.item_id)
+),
+hits AS (
+  SELECT model, user_id, count(*) AS hits, sum(1 / log2(rank + 1)) AS gain
+  FROM lists JOIN relevant USING (user_id, item_id) WHERE rank <= 10 GROUP BY model, user_id
+)
+SELECT m.model, count(*) AS n_users, avg(coalesce(hits, 0) / 10) AS precision, avg(coalesce(hits, 0) / n) AS recall,
+       avg(coalesce(gain, 0) / list_sum(list_transform(range(1, least(10, n) + 1), lambda i: 1 / log2(i + 1)))) AS ndcg
+FROM wanted w CROSS JOIN (VALUES ('model'), ('popular')) m(model) LEFT JOIN hits h ON h.model = m.model AND h.user_id = w.user_id
+GROUP BY m.model
+"""

@@ -156,3 +156,33 @@ def test_approximate_top_k_recall(spark, sf_mid):
         assert _recall(approx, exact, "user_id", "item_id") >= 0.9
         approx_n = approx_similar_items(model.item_factors, 10, 10, n_clusters=14, n_probe=probes).collect()
         assert _recall(approx_n, exact_n, "item_id", "neighbor_id") >= 0.9
+
+
+def test_als_blocks_grow_with_the_ratings():
+    from rankfold.operators.als import block_count
+
+    assert [block_count(n) for n in (1, 10_000_000, 10_000_001, 5_000_000_000)] == [10, 10, 11, 5000]
+
+
+def test_equal_vectors_are_ranked_by_id(spark):
+    """Matrix products may round equal scores differently; the ranking must not show it."""
+    import numpy as np
+
+    from rankfold.operators.model import FactorModel
+    from rankfold.operators.topk import recommend_top_k, similar_items
+
+    rng = np.random.default_rng(0)
+    base = rng.normal(size=(60, 10))
+    vectors = [(i, base[i % 60].tolist()) for i in range(1200)]
+    items = spark.createDataFrame(vectors, "id long, features array<double>")
+    users = spark.createDataFrame([(i, rng.normal(size=10).tolist()) for i in range(200)], "id long, features array<double>")
+    ratings = spark.createDataFrame([], "user_id long, item_id long, rating double")
+    lists = {}
+    for r in recommend_top_k(ratings, FactorModel(users, items, 10)).orderBy("user_id", "rank").collect():
+        lists.setdefault(r["user_id"], []).append(r["item_id"])
+    assert len(lists) == 200 and all(x == [x[0] + 60 * j for j in range(10)] and x[0] < 60 for x in lists.values())
+    near = {}
+    for r in similar_items(items, 10).orderBy("item_id", "rank").collect():
+        near.setdefault(r["item_id"], []).append(r["neighbor_id"])
+    assert all(x == [j for j in range(i % 60, 1200, 60) if j != i][:10] for i, x in near.items()) and len(near) == 1200
+    assert recommend_top_k(ratings, FactorModel(users, items.limit(0), 10)).count() == 0

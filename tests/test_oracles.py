@@ -50,6 +50,8 @@ CASES = [
     (scoring_jobs.error_by_rating_value, scoring_jobs.ERROR_BY_RATING_SQL),
     (scoring_jobs.error_by_activity, scoring_jobs.ERROR_BY_ACTIVITY_SQL),
     (scoring_jobs.recommendations, scoring_jobs.TOP_K_RECOMMENDATIONS_SQL),
+    (scoring_jobs.recommendations_for_requests, scoring_jobs.REQUESTED_RECOMMENDATIONS_SQL),
+    (scoring_jobs.evaluate_rankings, scoring_jobs.RANKING_QUALITY_SQL),
     (scoring_jobs.item_neighbours, scoring_jobs.SIMILAR_ITEMS_SQL),
     (change_jobs.deduplicated_changes, change_jobs.DEDUPLICATED_CHANGES_SQL),
     (change_jobs.merged_ratings, change_jobs.MERGED_RATINGS_SQL),
