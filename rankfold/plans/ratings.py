@@ -16,16 +16,17 @@ from rankfold.sources import lines as line_parser
 from rankfold.sources.tables import read_ratings, table_path
 
 
-def ingest_rating_lines(spark: SparkSession, data_dir: str, on_bad: str = "quarantine") -> DataFrame:
+def ingest_rating_lines(
+    spark: SparkSession, data_dir: str, on_bad: str = "quarantine", out_dir: str | None = None
+) -> DataFrame:
     """Parse ``rating_lines`` into the typed ratings table.
 
-    Writes the typed table and, under 'quarantine', the malformed lines
-    unchanged, in one pass; returns the typed rows.
+    Writes the typed table, the counts of lines read, kept and quarantined and,
+    under 'quarantine', the malformed lines unchanged; returns the typed rows.
     """
     tune(spark)
-    out = new_work_dir(spark, "ingest")
-    counts = line_parser.ingest_ratings(spark, table_path(data_dir, "rating_lines"), out, on_bad)
-    spark.sparkContext.setJobDescription(f"ingest counts {counts}")
+    out = out_dir or new_work_dir(spark, "ingest")
+    line_parser.ingest_ratings(spark, table_path(data_dir, "rating_lines"), out, on_bad)
     return line_parser.read_ingested_ratings(spark, out)
 
 

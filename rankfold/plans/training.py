@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from rankfold.operators import evaluate
 from rankfold.operators.als import fit_als
+from rankfold.operators.als_history import als_history
 from rankfold.operators.model import FactorModel, init_factors
 from rankfold.operators.scoring import predict
 from rankfold.operators.split import split_frames
 from rankfold.session import new_work_dir, tune
-from rankfold.sources.tables import read_ratings
+from rankfold.sources.lines import ingest_ratings, read_ingested_ratings
+from rankfold.sources.tables import read_ratings, table_path
 
 #: Default ALS settings: rank 10, 10 iterations, penalty 0.02 per rating row.
 ALS_RANK, ALS_ITERATIONS, ALS_REG = 10, 10, 0.02
@@ -80,30 +82,44 @@ def _test_error(test: DataFrame, model: FactorModel) -> tuple[int, float | None]
     return row["n_scored"], row["mse"]
 
 
-def als_train_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_als_on_lines(
+    spark: SparkSession,
+    lines_path: str,
+    out_dir: str | None = None,
+    rank: int = ALS_RANK,
+    iterations: int = ALS_ITERATIONS,
+    reg: float = ALS_REG,
+) -> DataFrame:
     """The ALS job end to end: read raw lines, quarantine malformed ones, fit, report training error.
 
     Writes the typed ratings, the quarantined lines and the factor tables under
     ``out_dir`` (a fresh shared folder when None); returns one row:
     ``n_lines, n_ratings, n_scored, mse``.
     """
-    from rankfold.sources.lines import ingest_ratings, read_ingested_ratings
-    from rankfold.sources.tables import table_path
-
     tune(spark)
     out = out_dir or new_work_dir(spark, "als-job")
-    counts = ingest_ratings(spark, table_path(data_dir, "rating_lines"), f"{out}/lines", "quarantine")
+    counts = ingest_ratings(spark, lines_path, f"{out}/lines", "quarantine")
     ratings = read_ingested_ratings(spark, f"{out}/lines")
-    model = fit_als(ratings, ALS_RANK, ALS_ITERATIONS, ALS_REG)
-    model.write(f"{out}/model")
-    model = FactorModel.read(spark, f"{out}/model", ALS_RANK)
-    err = evaluate.mse(ratings, model, "drop").first()
+    fit_als(ratings, rank, iterations, reg).write(f"{out}/model")
+    err = evaluate.mse(ratings, FactorModel.read(spark, f"{out}/model", rank), "drop").first()
     return spark.createDataFrame(
         [(counts["lines_read"], counts["lines_kept"], err["n_scored"], err["mse"])],
         "n_lines bigint, n_ratings bigint, n_scored bigint, mse double",
     )
 
 
+def als_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`evaluate_als_on_lines` on the ``rating_lines`` table."""
+    return evaluate_als_on_lines(spark, table_path(data_dir, "rating_lines"))
+
+
+def als_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and held-out error of ALS after each iteration, on the hashed split."""
+    tune(spark)
+    train, test = split_frames(read_ratings(spark, data_dir))
+    return als_history(train, test, ALS_RANK, ALS_ITERATIONS, ALS_REG)
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """ALS against SGD on one hashed split: ``model, n_scored, train_mse, test_mse``.
 

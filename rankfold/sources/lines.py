@@ -19,11 +19,11 @@ A line breaking a rule gets the first reason that applies, in the order
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rankfold.session import spread
-from rankfold.sources.tables import RATING_LINES
+from rankfold.sources.tables import RATING_LINES, RATINGS
 
 #: ASCII white space trimmed from each field.
 WHITESPACE = " \t\r\n"
@@ -99,10 +99,10 @@ def parse_ratings(lines: DataFrame, on_bad: str = "fail") -> tuple[DataFrame, Da
 
 
 def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw lines from Parquet (a ``value`` column) or from text files."""
+    """Read raw lines from Parquet (a ``value`` column) or, for any other path, from text files."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(RATING_LINES).parquet(path)
-    return spark.read.schema(RATING_LINES).text(path)
+    return spark.read.schema(RATING_LINES).text(path, lineSep="\n")
 
 
 def reject_report(lines: DataFrame) -> DataFrame:
@@ -116,63 +116,46 @@ def reject_report(lines: DataFrame) -> DataFrame:
 
 
 def ingest_ratings(spark: SparkSession, lines_path: str, out_dir: str, on_bad: str = "fail") -> dict[str, int]:
-    """Read, parse and write rating lines in one pass; return counts read, kept and quarantined.
+    """Read, parse and write rating lines; return counts read, kept and quarantined.
 
-    One job writes ``<out_dir>/table=ratings`` (typed rows, one per valid
-    line) and, under 'quarantine', ``<out_dir>/table=quarantine`` (each
-    malformed line unchanged, with its reason). Each output folder holds only
-    its own columns' values; the others are null and cost almost nothing in
-    Parquet. The counts come from the written files' metadata. Under 'fail'
+    Writes ``<out_dir>/ratings`` (typed rows, one per valid line), under
+    'quarantine' also ``<out_dir>/quarantine`` (each malformed line unchanged,
+    with its reason), and last ``<out_dir>/counts``, one row of the returned
+    counts. The lines are counted while the ratings are written. Under 'fail'
     the write stops at the first malformed line and commits nothing.
     """
     if on_bad not in ON_BAD:
         raise ValueError(f"on_bad must be one of {ON_BAD}")
     classified = classify_lines(read_rating_lines(spark, lines_path))
+    seen = Observation()
     bad = F.col("reason").isNotNull()
+    counted = classified.observe(seen, F.count(F.lit(1)).alias("read"), F.count("reason").alias("bad"))
     if on_bad == "fail":
-        classified = classified.where(
-            F.when(bad, F.raise_error(F.concat(F.lit("malformed rating line ("), F.col("reason"), F.lit("): "), F.col("value"))))
-            .isNull()
-        )
-    elif on_bad == "drop":
-        classified = classified.where(~bad)
-    classified.select(
-        F.when(bad, "quarantine").otherwise("ratings").alias("table"),
-        *[F.when(~bad, F.col(c)).alias(c) for c in ("user_id", "item_id", "rating", "ts")],
-        F.when(bad, F.col("value")).alias("value"),
-        "reason",
-    ).write.mode("overwrite").partitionBy("table").parquet(out_dir)
-    kept = _count_or_zero(spark, ratings_table_path(out_dir))
-    quarantined = _count_or_zero(spark, quarantine_table_path(out_dir))
-    return {"lines_read": kept + quarantined, "lines_kept": kept, "lines_quarantined": quarantined}
+        message = F.concat(F.lit("malformed rating line ("), F.col("reason"), F.lit("): "), F.col("value"))
+        counted = counted.where(F.when(bad, F.raise_error(message)).isNull())
+    counted.where(~bad).select(*RATINGS.names).write.mode("overwrite").parquet(ratings_table_path(out_dir))
+    n_bad = seen.get["bad"]
+    if on_bad == "quarantine":
+        classified.where(bad).select("value", "reason").write.mode("overwrite").parquet(quarantine_table_path(out_dir))
+    counts = {
+        "lines_read": seen.get["read"],
+        "lines_kept": seen.get["read"] - n_bad,
+        "lines_quarantined": n_bad if on_bad == "quarantine" else 0,
+    }
+    spark.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()]).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/counts")
+    return counts
 
 
 def ratings_table_path(out_dir: str) -> str:
-    return f"{out_dir}/table=ratings"
+    return f"{out_dir}/ratings"
 
 
 def quarantine_table_path(out_dir: str) -> str:
-    return f"{out_dir}/table=quarantine"
+    return f"{out_dir}/quarantine"
 
 
 def read_ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The typed table written by :func:`ingest_ratings`."""
-    path = ratings_table_path(out_dir)
-    try:
-        return spark.read.parquet(path).select(*[F.col(c).cast(t) for c, t in _TYPED])
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in _TYPED))
-        raise
-
-
-_TYPED = (("user_id", "bigint"), ("item_id", "bigint"), ("rating", "double"), ("ts", "bigint"))
-
-
-def _count_or_zero(spark: SparkSession, path: str) -> int:
-    try:
-        return spark.read.parquet(path).count()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
-        raise
+    return spark.read.schema(RATINGS).parquet(ratings_table_path(out_dir))
