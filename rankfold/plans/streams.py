@@ -43,7 +43,7 @@ def change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
     work = new_work_dir(spark, "change-counts")
     jobs.start_change_counts(spark, _landing(data_dir, "rating_changes"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
-    return jobs.read_change_counts(spark, f"{work}/out")
+    return jobs.read_change_counts(spark, f"{work}/out", f"{work}/checkpoint")
 
 
 def trending_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,18 +189,31 @@ def start_change_counts(
 ) -> StreamingQuery:
     """Hourly event-time counts of distinct changes by operation.
 
-    Repeated deliveries are dropped within the allowed lateness; each batch
-    writes the windows whose counts changed, and the latest write per window
-    is its count.
+    Repeated deliveries are dropped within the allowed lateness. A window's
+    counts are appended to ``<out_dir>/closed`` once, when the stream has gone
+    past its end by the allowed lateness; until then they are in the query's state.
     """
     stream = _reader(spark, RATING_CHANGES, "parquet", max_files).load(source)
-    return _start_latest_counts(_windowed_counts(stream, "1 hour", ["op"]), out_dir, checkpoint, available_now)
+    counts = _windowed_counts(stream, "1 hour", ["op"])
+    writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/closed")
+    return _start(writer, checkpoint, available_now)
 
 
-def read_change_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_latest_counts(spark, out_dir, "op string", ["op"]).select(
-        "window_start", "op", F.col("n").alias("n_changes")
+def read_closed_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Final counts, ``window_start, op, n_changes``, of the windows that can no longer change."""
+    closed = spark.read.schema("window_start timestamp, op string, n bigint").parquet(f"{out_dir}/closed")
+    return closed.withColumnRenamed("n", "n_changes")
+
+
+def read_change_counts(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """Counts of all windows: the closed ones, and the open ones as the stopped query's state holds them."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where(F.col("operatorName") == "stateStoreSave").first()
+    state = spark.read.format("statestore").option("operatorId", counting["operatorId"]).load(checkpoint)
+    still_open = state.select(
+        F.col("key.window.start").alias("window_start"), F.col("key.op").alias("op"), F.col("value.count").alias("n_changes")
     )
+    return read_closed_counts(spark, out_dir).unionByName(still_open)
 
 
 def start_trending(

@@ -111,14 +111,18 @@ def test_merge_stream_equals_batch_merge(spark, odd_dir, scratch_dir):
 
 def test_change_counts_stream_equals_batch_counts(spark, odd_dir, scratch_dir):
     changes = read_table(spark, odd_dir, "rating_changes")
-    landing = f"{scratch_dir}/landing"
-    _land(spark, changes, landing, 4, "received_at")
-
-    def start(**kw):
-        return jobs.start_change_counts(spark, f"{landing}/part=*", f"{scratch_dir}/out", f"{scratch_dir}/ckpt", **kw)
-
-    _run_in_two_goes(start)
-    got = jobs.read_change_counts(spark, f"{scratch_dir}/out")
+    middle = changes.select(F.percentile_approx(F.unix_timestamp("received_at"), 0.5)).first()[0]
+    early = F.coalesce(F.unix_timestamp("received_at") <= middle, F.lit(True))
+    closed = []
+    for name, part in (("a", changes.where(early)), ("b", changes.where(~early))):
+        _land(spark, part, f"{scratch_dir}/landing/{name}", 3, "received_at")
+        jobs.start_change_counts(
+            spark, f"{scratch_dir}/landing/*/part=*", f"{scratch_dir}/out", f"{scratch_dir}/ckpt", max_files=2
+        ).awaitTermination()
+        closed.append([tuple(r) for r in jobs.read_closed_counts(spark, f"{scratch_dir}/out").collect()])
+    assert closed[0] and set(closed[0]) < set(closed[1])
+    assert len({(start, op) for start, op, _ in closed[1]}) == len(closed[1])
+    got = jobs.read_change_counts(spark, f"{scratch_dir}/out", f"{scratch_dir}/ckpt")
     want = (
         changes.dropDuplicates(["change_id"])
         .groupBy(F.window("changed_at", "1 hour").start.alias("window_start"), "op")
