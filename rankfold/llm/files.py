@@ -11,7 +11,7 @@ import posixpath
 import uuid
 
 from pyarrow import NativeFile, fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -33,3 +33,12 @@ def open_input(name: str) -> NativeFile:
     """File for reading at any position."""
     system, path = fs.FileSystem.from_uri(name)
     return system.open_input_file(path)
+
+
+def deal_out(places: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that only name parts of files over ``spark.sql.shuffle.partitions`` tasks.
+
+    Such rows are tiny, so without a fixed number adaptive execution would put
+    them all, and the reading of all files, into one task.
+    """
+    return places.repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

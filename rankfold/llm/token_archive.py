@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankfold.llm.files import create, open_input, qualified
+from rankfold.llm.files import create, deal_out, open_input, qualified
 from rankfold.llm.texts import map_batches, read_corpus, with_text
 from rankfold.session import new_work_dir, write_table
 
@@ -332,7 +332,7 @@ def read_tokens(blocks: DataFrame) -> DataFrame:
             texts = pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(start + starts), texts], names=["doc_id", "start", "ids"])
 
-    return map_batches(blocks.repartition("name", "position"), convert, "doc_id long, start long, ids binary")
+    return map_batches(deal_out(blocks, "name", "position"), convert, "doc_id long, start long, ids binary")
 
 
 def archived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyarrow import NativeFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm.files import create, open_input, qualified
+from rankfold.llm.files import create, deal_out, open_input, qualified
 from rankfold.llm.texts import map_batches, read_corpus
 from rankfold.session import new_work_dir, write_table
 
@@ -158,7 +158,7 @@ def read_range(file: NativeFile, start: int, stop: int) -> Iterator[bytes]:
 def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Records of archive ``files`` (``name, size``), with the columns of ``RECORDS``. A damaged record is an error."""
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))).alias("start")
-    ranges = files.where("size > 0").select("name", starts).repartition("name", "start")
+    ranges = deal_out(files.where("size > 0").select("name", starts), "name", "start")
     schema = pa.schema([
         ("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),
