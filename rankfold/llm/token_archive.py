@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -35,7 +36,9 @@ LANE, BLOCK = 512, 2_000_000
 ID_BITS, CHOICE_BITS = 18, 12
 #: Bits of the table that remembers followers of two tokens.
 PAIR_BITS = 18
-CONFIDENCE = 8
+#: Bits for how often in a row a remembered follower was right, up to the most they can hold.
+TRUST_BITS = 3
+MOST_TRUST = (1 << TRUST_BITS) - 1
 HEADER = "<4sIIIIII"
 MARK = b"TOK1"
 LOW_16, LOW_32 = np.uint64(16), np.uint64((1 << 32) - 1)
@@ -61,23 +64,24 @@ class Coder:
         self.at[lanes] += 1
         return words
 
-    def target(self, lanes: np.ndarray, bits: int) -> np.ndarray:
+    def target(self, lanes: slice | np.ndarray, bits: int) -> np.ndarray:
         """Where, in 0 to 2**bits, the coded value lies."""
         place = (self.code[lanes] - self.low[lanes]) // (self.range[lanes] >> np.uint64(bits))
         return np.minimum(place, np.uint64((1 << bits) - 1)).astype(np.int64)
 
-    def narrow(self, lanes: np.ndarray, first: np.ndarray, share: np.ndarray, bits: int) -> None:
-        """Code the interval of ``share`` from ``first`` on, of 2**bits."""
+    def narrow(self, lanes: slice | np.ndarray, first: np.ndarray, share: np.ndarray, bits: int) -> None:
+        """Code the interval of ``share`` from ``first`` on, of 2**bits. A slice of ``lanes`` starts at the first lane."""
         unit = self.range[lanes] >> np.uint64(bits)
-        low = self.low[lanes] + first.astype(np.uint64) * unit
-        width = share.astype(np.uint64) * unit
+        low = self.low[lanes] + first * unit
+        width = share * unit
         self.low[lanes], self.range[lanes] = low, width
         while True:
             settled = (low ^ (low + width)) >> np.uint64(48) == 0
             due = np.flatnonzero(settled | (width <= LOW_32))
             if not len(due):
                 return
-            lanes, low, width = lanes[due], low[due], np.where(settled[due], width[due], (~low[due] + np.uint64(1)) & LOW_32)
+            lanes = due if isinstance(lanes, slice) else lanes[due]
+            low, width = low[due], np.where(settled[due], width[due], (~low[due] + np.uint64(1)) & LOW_32)
             if self.reading:
                 self.code[lanes] = self.code[lanes] << LOW_16 | self._next(lanes)
             else:
@@ -102,11 +106,10 @@ class Model:
     def __init__(self, size: int) -> None:
         self.size = size
         self.counts = np.zeros(size, dtype=np.int64)
+        # Followers, with their trust in the lowest bits.
         self.after_one = np.zeros(size, dtype=np.int64)
         self.after_two = np.zeros(1 << PAIR_BITS, dtype=np.int64)
-        self.trust_one = np.zeros(size, dtype=np.int64)
-        self.trust_two = np.zeros(1 << PAIR_BITS, dtype=np.int64)
-        self.right = np.ones((CONFIDENCE * CONFIDENCE, 3))
+        self.right = np.ones((1 << 2 * TRUST_BITS, 3))
         self.refresh(np.zeros(0, dtype=np.int64))
 
     def refresh(self, ids: np.ndarray) -> None:
@@ -115,24 +118,28 @@ class Model:
         total = 1 << ID_BITS
         self.share = 1 + self.counts * (total - self.size) // max(1, int(self.counts.sum()))
         self.share[self.share.argmax()] += total - self.share.sum()
-        self.first = np.cumsum(self.share) - self.share
+        self.width = self.share.astype(np.uint64)
+        self.first = np.cumsum(self.width) - self.width
         self.symbols = np.repeat(np.arange(self.size), self.share)
         total = 1 << CHOICE_BITS
-        self.mix = 1 + (self.right / self.right.sum(axis=1, keepdims=True) * (total - 3)).astype(np.int64)
-        self.mix[:, 0] += total - self.mix.sum(axis=1)
-        self.mix_first = np.cumsum(self.mix, axis=1) - self.mix
-
-    def predict(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+        mix = 1 + (self.right / self.right.sum(axis=1, keepdims=True) * (total - 3)).astype(np.int64)
+        mix[:, 0] += total - mix.sum(axis=1)
+        self.bounds = mix[:, 0].copy(), mix[:, 0] + mix[:, 1]
+        self.mix = mix.astype(np.uint64).ravel()
+        self.mix_first = (np.cumsum(mix, axis=1) - mix).astype(np.uint64).ravel()
+
+    def predict(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of each pair in its table, and what is remembered after two tokens and after one."""
         pair = ((before * 0x9E3779B1 + last * 0x85EBCA6B) >> 7) & ((1 << PAIR_BITS) - 1)
-        return pair, self.after_two[pair], self.after_one[last], self.trust_two[pair] * CONFIDENCE + self.trust_one[last]
+        return pair, self.after_two.take(pair), self.after_one.take(last)
 
-    def learn(self, last: np.ndarray, pair: np.ndarray, two: np.ndarray, one: np.ndarray, trust: np.ndarray, choice: np.ndarray, ids: np.ndarray) -> None:
-        self.right += np.bincount(trust * 3 + choice, minlength=self.right.size).reshape(self.right.shape)
-        top = CONFIDENCE - 1
-        self.trust_two[pair] = np.where(two == ids, np.minimum(trust // CONFIDENCE + 1, top), 0)
-        self.trust_one[last] = np.where(one == ids, np.minimum(trust % CONFIDENCE + 1, top), 0)
-        self.after_two[pair] = ids
-        self.after_one[last] = ids
+    def learn(self, last: np.ndarray, pair: np.ndarray, two: np.ndarray, one: np.ndarray, outcome: np.ndarray, ids: np.ndarray) -> None:
+        self.right += np.bincount(outcome, minlength=self.right.size).reshape(self.right.shape)
+        fresh = ids << TRUST_BITS
+        for table, place, held in ((self.after_two, pair, two), (self.after_one, last, one)):
+            trust = held - fresh
+            right = (trust >= 0) & (trust <= MOST_TRUST)
+            table[place] = fresh + np.minimum(trust + 1, MOST_TRUST) * right
 
 
 def _code(n: int, size: int, coder: Coder, lane: int, ids: np.ndarray) -> None:
@@ -150,22 +157,27 @@ def _code(n: int, size: int, coder: Coder, lane: int, ids: np.ndarray) -> None:
             model.refresh(grid[shown:step, :active].ravel())
             shown = step
         before, last = before[:active], last[:active]
-        pair, two, one, trust = model.predict(before, last)
-        every = np.arange(active)
+        pair, after_two, after_one = model.predict(before, last)
+        two, one = after_two >> TRUST_BITS, after_one >> TRUST_BITS
+        trust = (after_two & MOST_TRUST) << TRUST_BITS | after_one & MOST_TRUST
+        every = slice(0, active)
         if coder.reading:
             target = coder.target(every, CHOICE_BITS)
-            choice = (target >= model.mix_first[trust, 1]).astype(np.int64) + (target >= model.mix_first[trust, 2])
+            choice = (target >= model.bounds[0].take(trust)).astype(np.int64) + (target >= model.bounds[1].take(trust))
             now = np.where(choice == 2, two, one)
         else:
             now = grid[step, :active]
-            choice = np.where(now == two, 2, np.where(now == one, 1, 0))
-        coder.narrow(every, model.mix_first[trust, choice], model.mix[trust, choice], CHOICE_BITS)
+            foreseen = now == two
+            choice = foreseen * 2 + (~foreseen & (now == one))
+        outcome = trust * 3 + choice
+        coder.narrow(every, model.mix_first.take(outcome), model.mix.take(outcome), CHOICE_BITS)
         rest = np.flatnonzero(choice == 0)
         if coder.reading:
             now[rest] = model.symbols[coder.target(rest, ID_BITS)]
             grid[step, :active] = now
-        coder.narrow(rest, model.first[now[rest]], model.share[now[rest]], ID_BITS)
-        model.learn(last, pair, two, one, trust, choice, now)
+        unforeseen = now[rest]
+        coder.narrow(rest, model.first.take(unforeseen), model.width.take(unforeseen), ID_BITS)
+        model.learn(last, pair, after_two, after_one, outcome, now)
         before, last = last, now
 
 
@@ -205,60 +217,51 @@ def unpack_block(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return doc_ids, lengths, ids[:n]
 
 
-class WordTokenizer:
-    """Tokenizer of the ``tokenizers`` library that encodes each lower-case word once.
+class WordTokenizer(dict):
+    """Tokenizer of the ``tokenizers`` library that encodes each word once: maps words to the bytes of their ids.
 
     It suits vocabularies that ignore case, drop white space, and join neither
-    what white space separates nor a letter or digit with the punctuation after
-    it. The cache is begun anew after ``cache_size`` words.
+    what white space separates nor a letter with the punctuation after it. The
+    cache is begun anew after ``cache_size`` words.
     """
 
-    #: Stands between words that are encoded together; a token of its own.
-    BREAK = "\x01"
-    PUNCTUATION = b".,!?"
+    #: Letters in a row, which the library's normaliser and word splitter leave as they are, and punctuation after them.
+    PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,;:!?#*$%&|<>]*)")
 
     def __init__(self, definition: str, cache_size: int = 900_000) -> None:
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         self.cache_size = cache_size
-        self.cache: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-
-    def learn(self, words: set[bytes]) -> None:
-        """Put the ids of ``words`` into the cache."""
-        parts = {}
-        for word in words:
-            core = word.rstrip(self.PUNCTUATION)
-            parts[word] = (core, word[len(core) :]) if core != word and core[-1:].isalnum() else (word,)
-        new = list({part for pair in parts.values() for part in pair}.difference(self.cache))
-        mark = self._ids(self.BREAK)
-        plain = [w for w in new if self.BREAK.encode() not in w] if len(mark) == 1 else []
-        for i in range(0, len(plain), 10_000):
-            some = plain[i : i + 10_000]
-            ids = self._ids("".join(f"{w.decode()} {self.BREAK} " for w in some))
-            ends = np.flatnonzero(ids == mark[0]).tolist()
-            self.cache.update(zip(some, (ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends))))
-        for word in new:
-            if word not in self.cache:
-                self.cache[word] = self._ids(word.decode()).tobytes()
-        self.cache.update((word, b"".join(map(self.cache.__getitem__, pair))) for word, pair in parts.items() if len(pair) > 1)
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """Ids of each text, without special tokens."""
-        split = [(text or "").encode().lower().split() for text in texts]
-        words = set().union(*split)
-        new = words.difference(self.cache)
-        if len(self.cache) + len(new) > self.cache_size:
-            self.cache.clear()
-            new = words
-        self.learn(new)
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, text)), dtype="<u4") for text in split]
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        #: How the model spells letters outside ASCII.
+        self.spelling = {code: split(chr(code))[0][0] for code in range(0xDF, 0x100)}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = self.PLAIN.fullmatch(text)
+        if plain and plain[2]:
+            found = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            if plain:
+                tokens = self.model.tokenize(text if text.isascii() else text.translate(self.spelling))
+                ids = [token.id for token in tokens]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = found
+        return found
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of ``text``, without special tokens."""
+        if len(self) > self.cache_size:
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, (text or "").encode().lower().split())), dtype="<u4")
 
 
 @functools.lru_cache(maxsize=1)
@@ -296,9 +299,9 @@ def write_tokens(docs: DataFrame, tokenizer: Broadcast, end_id: int, folder: str
 
         with file:
             for batch in batches:
-                for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                     ids.append(doc_id)
-                    texts.append(np.concatenate((tokens, end)))
+                    texts.append(np.concatenate((encoder.encode(text), end)))
                     held += len(texts[-1])
                     if held >= BLOCK:
                         flush()
