@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rankfold.operators.als import IdRangeError, fit_als
+from rankfold.operators.als import fit_als, number_ids
 from rankfold.operators.approx import approx_recommend_top_k, approx_similar_items
 from rankfold.operators.evaluate import loss_gradients, mse, regularized_loss
 from rankfold.operators.foldin import fold_in
@@ -45,14 +45,31 @@ def test_als_user_side_solves_its_normal_equations(spark, sf_small):
     assert err["n_scored"] == len(rows) and err["mse"] < var
 
 
-def test_als_drops_unknown_ids_and_rejects_wide_ids(spark):
+def test_als_drops_unknown_ids(spark):
     train = spark.createDataFrame([(1, 1, 4.0), (1, 2, 3.0), (2, 1, 5.0)], "user_id bigint, item_id bigint, rating double")
     model = fit_als(train, rank=2, iterations=3, reg=0.1, blocks=2)
     pairs = spark.createDataFrame([(1, 1), (3, 1), (1, 9)], "user_id bigint, item_id bigint")
     assert [(r["user_id"], r["item_id"]) for r in predict(pairs, model, "drop").collect()] == [(1, 1)]
-    wide = spark.createDataFrame([(3_000_000_000, 1, 4.0)], "user_id bigint, item_id bigint, rating double")
-    with pytest.raises(IdRangeError):
-        fit_als(wide)
+
+
+def test_als_takes_any_64_bit_ids(spark):
+    rng = np.random.default_rng(3)
+    user_ids = [-(2**63), -5, 0, 7, 2**31, 3_000_000_000, 2**63 - 1]
+    item_ids = [-1, 2**31 - 1, 2**40, 2**40 + 1]
+    rows = [(u, i, float(rng.integers(1, 6))) for u in user_ids for i in item_ids if rng.random() < 0.8 or i == -1]
+    model = fit_als(spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double"), rank=2, iterations=4, reg=0.1)
+    users, items = _dicts(model)
+    assert set(users) == set(user_ids) and set(items) == {i for _, i, _ in rows}
+    for u in user_ids:
+        q = np.vstack([items[i] for v, i, _ in rows if v == u])
+        r = np.array([x for v, _, x in rows if v == u])
+        np.testing.assert_allclose((q.T @ q + 0.1 * len(r) * np.eye(2)) @ users[u], q.T @ r, rtol=1e-3, atol=1e-3)
+
+
+def test_ids_are_numbered_without_gaps(spark):
+    ids = spark.range(0, 50_000, 7).union(spark.range(0, 50_000, 7))
+    numbers = [r["number"] for r in number_ids(ids).collect()]
+    assert sorted(numbers) == list(range(len(range(0, 50_000, 7))))
 
 
 def test_fold_in_solves_ridge_system(spark, sf_small):
@@ -158,6 +175,20 @@ def test_approximate_top_k_recall(spark, sf_mid):
         assert _recall(approx_n, exact_n, "item_id", "neighbor_id") >= 0.9
 
 
+def test_approximate_search_leaves_out_rated_items_and_takes_odd_catalogues(spark):
+    vectors = [(i, [float(np.cos(i)), float(np.sin(i))]) for i in range(40)] + [(99, [0.0, 0.0])]
+    items = spark.createDataFrame(vectors, FACTOR_SCHEMA)
+    users = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], FACTOR_SCHEMA)
+    ratings = spark.createDataFrame([(1, i, 3.0) for i in range(38)] * 2, "user_id bigint, item_id bigint, rating double")
+    got = approx_recommend_top_k(ratings, FactorModel(users, items, 2), 10, n_clusters=5, n_probe=1).collect()
+    assert sorted(r["item_id"] for r in got if r["user_id"] == 1) == [38, 39, 99]
+    assert sorted(r["rank"] for r in got if r["user_id"] == 2) == list(range(1, 11))
+    near = approx_similar_items(items, 2, 3).collect()
+    assert len(near) == 120 and all(99 not in (r["item_id"], r["neighbor_id"]) and r["item_id"] != r["neighbor_id"] for r in near)
+    none = items.limit(0)
+    assert approx_similar_items(none, 2).count() == 0 and approx_recommend_top_k(ratings, FactorModel(users, none, 2)).count() == 0
+
+
 def test_als_blocks_grow_with_the_ratings():
     from rankfold.operators.als import block_count
 
