@@ -35,8 +35,9 @@ def profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
     work = new_work_dir(spark, "merge-stream")
-    jobs.start_merge(spark, _landing(data_dir, "rating_changes"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
-    return jobs.compact_merged(spark, read_ratings(spark, data_dir), f"{work}/out", f"{work}/ratings")
+    base = read_ratings(spark, data_dir)
+    jobs.start_merge(spark, _landing(data_dir, "rating_changes"), base, f"{work}/ratings", f"{work}/checkpoint").awaitTermination()
+    return jobs.read_merged(spark, f"{work}/ratings")
 
 
 def change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rankfold.functions.vectors import dot
-from rankfold.operators.changes import apply_changes, dedupe_latest, utc_day, winning_changes
+from rankfold.operators.changes import dedupe_latest, utc_day, winning_changes
 from rankfold.operators.profile import density_pct
 from rankfold.session import maybe_broadcast
 from rankfold.sources.lines import classify_lines
@@ -114,44 +114,68 @@ def read_profile(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- rating changes ---------------------------------------------------------------
 
 
+def _versions(spark: SparkSession, out_dir: str) -> list[int]:
+    """Complete versions of a merged table, in ascending order."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+
+
 def start_merge(
     spark: SparkSession,
     source: str,
+    base: DataFrame,
     out_dir: str,
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge the change stream into the ratings, one delta per micro-batch.
-
-    Each batch writes its per-pair winning changes (latest ``changed_at``, ties
-    to the larger ``change_id``) to ``<out_dir>/deltas``. Winners merge by
-    taking the maximum again, so the current table, base rows with all deltas
-    applied, does not depend on batch boundaries, arrival order or repeated
-    deliveries, and a late older change never overrides a newer one.
+    """Merge the change stream into the ratings table in ``out_dir``, which starts as ``base``.
+
+    Micro-batch ``n`` turns version ``n`` of the table into version ``n + 1``, so a
+    batch that runs again after a failure starts from the same rows. A version
+    keeps the winning change of each pair (latest ``changed_at``, ties to the
+    larger ``change_id``), deletions included: a late older change never
+    overrides a newer one, and repeated deliveries change nothing. The last two
+    versions are kept; older ones are deleted if this call wrote them.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        winning_changes(batch.dropDuplicates(["change_id"])).write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/deltas", batch_id)
+    written = set()
+
+    def path(version: int) -> str:
+        return f"{out_dir}/version={version}"
+
+    def write(table: DataFrame, version: int) -> None:
+        table.write.mode("overwrite").parquet(path(version))
+        written.add(version)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changes = winning_changes(batch).withColumn("ts", F.unix_seconds("changed_at"))
+        # Base rows have no change time, and null is the smallest value.
+        last = F.max(F.struct("changed_at", "change_id", "op", "rating", "ts")).alias("last")
+        rows = session.read.parquet(path(batch_id)).unionByName(changes)
+        write(rows.groupBy("user_id", "item_id").agg(last).select("user_id", "item_id", "last.*"), batch_id + 1)
+        if batch_id - 1 in written:
+            old = session._jvm.org.apache.hadoop.fs.Path(path(batch_id - 1))
+            old.getFileSystem(session._jsc.hadoopConfiguration()).delete(old, True)
+            written.remove(batch_id - 1)
+
+    if not _versions(spark, out_dir):
+        write(
+            dedupe_latest(base).select(
+                "user_id", "item_id", F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"),
+                F.lit("upsert").alias("op"), "rating", "ts",
+            ),
+            0,
         )
-
     stream = _reader(spark, RATING_CHANGES, "parquet", max_files).load(source)
-    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
-
-
-def read_merged(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
-    """Current ratings: the latest base row per pair with every delta applied."""
-    deltas = spark.read.schema(
-        "user_id bigint, item_id bigint, changed_at timestamp, change_id bigint, op string, rating double, batch_id bigint"
-    ).parquet(f"{out_dir}/deltas")
-    return apply_changes(dedupe_latest(base), winning_changes(deltas.drop("batch_id")))
+    return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
-def compact_merged(spark: SparkSession, base: DataFrame, out_dir: str, table_path: str) -> DataFrame:
-    """Write the current ratings as a new table version at ``table_path`` and return it."""
-    read_merged(spark, base, out_dir).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current ratings, ``user_id, item_id, rating, ts``: the last complete version without deleted pairs."""
+    table = spark.read.parquet(f"{out_dir}/version={_versions(spark, out_dir)[-1]}")
+    return table.where(F.col("op") == "upsert").select("user_id", "item_id", "rating", "ts")
 
 
 def _windowed_counts(stream: DataFrame, duration: str, keys: list[str]) -> DataFrame:

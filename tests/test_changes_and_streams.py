@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -102,13 +103,34 @@ def test_merge_stream_equals_batch_merge(spark, odd_dir, scratch_dir):
     base = read_ratings(spark, odd_dir)
 
     def start(**kw):
-        return jobs.start_merge(spark, f"{landing}/part=*", f"{scratch_dir}/out", f"{scratch_dir}/ckpt", **kw)
+        return jobs.start_merge(spark, f"{landing}/part=*", base, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", **kw)
 
     _run_in_two_goes(start)
-    got = jobs.read_merged(spark, base, f"{scratch_dir}/out")
+    got = jobs.read_merged(spark, f"{scratch_dir}/out")
     assert_same_rows(got.toPandas(), merge_changes(base, changes).toPandas())
 
 
+def test_merge_stream_updates_the_table_with_each_batch(spark, odd_dir, scratch_dir):
+    changes = read_table(spark, odd_dir, "rating_changes")
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(spark, changes, landing, 4, "received_at")
+    base = read_ratings(spark, odd_dir)
+    for n in range(1, 5):
+        # Each go sees one more file, and the table then holds the changes landed so far.
+        files = f"{landing}/part=00[1-{n}]"
+        jobs.start_merge(spark, files, base, out, f"{scratch_dir}/ckpt").awaitTermination()
+        landed = spark.read.schema(RATING_CHANGES).parquet(files)
+        assert_same_rows(jobs.read_merged(spark, out).toPandas(), merge_changes(base, landed).toPandas())
+
+
+def test_merge_stream_deletes_old_versions(spark, odd_dir, scratch_dir):
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(spark, read_table(spark, odd_dir, "rating_changes"), landing, 4, "received_at")
+    base = read_ratings(spark, odd_dir)
+    jobs.start_merge(spark, f"{landing}/part=*", base, out, f"{scratch_dir}/ckpt", max_files=1).awaitTermination()
+    assert sorted(p.name for p in Path(out).iterdir()) == ["version=3", "version=4"]
+
+
 def test_change_counts_stream_equals_batch_counts(spark, odd_dir, scratch_dir):
     changes = read_table(spark, odd_dir, "rating_changes")
     middle = changes.select(F.percentile_approx(F.unix_timestamp("received_at"), 0.5)).first()[0]
