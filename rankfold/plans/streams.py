@@ -2,7 +2,8 @@
 
 The landing folder of each stream is the table's Parquet file in the data
 folder (matched by a glob, so further files named alike would be picked up).
-Progress and outputs live in a fresh shared folder per run.
+Progress and outputs live in the folder ``work``: a later run with the same folder
+goes on with what has landed since. By default each run takes a fresh shared folder.
 """
 
 from __future__ import annotations
@@ -18,45 +19,45 @@ def _landing(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}*.parquet"
 
 
-def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     tune(spark)
-    work = new_work_dir(spark, "ingest-stream")
+    work = work or new_work_dir(spark, "ingest-stream")
     jobs.start_ingest(spark, _landing(data_dir, "rating_lines"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return jobs.read_ingested(spark, f"{work}/out")
 
 
-def profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     tune(spark)
-    work = new_work_dir(spark, "profile-stream")
+    work = work or new_work_dir(spark, "profile-stream")
     jobs.start_ingest(spark, _landing(data_dir, "rating_lines"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return jobs.read_profile(spark, f"{work}/out")
 
 
-def merge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     tune(spark)
-    work = new_work_dir(spark, "merge-stream")
+    work = work or new_work_dir(spark, "merge-stream")
     base = read_ratings(spark, data_dir)
     jobs.start_merge(spark, _landing(data_dir, "rating_changes"), base, f"{work}/ratings", f"{work}/checkpoint").awaitTermination()
     return jobs.read_merged(spark, f"{work}/ratings")
 
 
-def change_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_counts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     tune(spark)
-    work = new_work_dir(spark, "change-counts")
+    work = work or new_work_dir(spark, "change-counts")
     jobs.start_change_counts(spark, _landing(data_dir, "rating_changes"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return jobs.read_change_counts(spark, f"{work}/out", f"{work}/checkpoint")
 
 
-def trending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     tune(spark)
-    work = new_work_dir(spark, "trending")
+    work = work or new_work_dir(spark, "trending")
     jobs.start_trending(spark, _landing(data_dir, "rating_changes"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
     return jobs.read_trending(spark, f"{work}/out")
 
 
-def scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     tune(spark)
-    work = new_work_dir(spark, "scoring-stream")
+    work = work or new_work_dir(spark, "scoring-stream")
     jobs.start_scoring(
         spark,
         _landing(data_dir, "score_requests"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from rankfold.operators.changes import dedupe_latest, merge_changes
+from rankfold.plans import streams
 from rankfold.sources.lines import parse_ratings
 from rankfold.sources.tables import RATING_CHANGES, read_ratings, read_table
 from rankfold.streaming import jobs
@@ -179,3 +180,10 @@ def test_trending_stream_ranks_by_distinct_upserts(spark, odd_dir, scratch_dir,
     total = changes.where(F.col("op") == op_filter).select("change_id").distinct().count()
     counted = jobs._read_latest_counts(spark, f"{scratch_dir}/out", "item_id bigint", ["item_id"]).agg(F.sum("n")).first()[0]
     assert counted == total
+
+
+def test_stream_jobs_go_on_in_a_named_folder(spark, odd_dir, scratch_dir):
+    first = streams.merge_stream(spark, odd_dir, f"{scratch_dir}/merge").toPandas()
+    assert_same_rows(streams.merge_stream(spark, odd_dir, f"{scratch_dir}/merge").toPandas(), first)
+    lines = streams.ingest_stream(spark, odd_dir, f"{scratch_dir}/ingest").count()
+    assert lines == streams.ingest_stream(spark, odd_dir, f"{scratch_dir}/ingest").count() > 0

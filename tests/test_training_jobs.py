@@ -111,6 +111,24 @@ def test_user_estimates_keep_their_error_bound(spark, sf_mid):
     assert approx.distinct_users_estimate(spark, sf_mid).first()[0] == pytest.approx(exact, rel=0.05)
 
 
+def test_monthly_user_estimates_keep_their_error_bound(spark, sf_mid):
+    rows = read_table(spark, sf_mid, "ratings").where("ts is not null").select("user_id", "ts").toPandas()
+    months = np.array(rows["ts"].to_numpy(dtype="int64"), dtype="datetime64[s]").astype("datetime64[M]").astype(str)
+    exact = rows.groupby(months)["user_id"].nunique()
+    got = {r["month"]: r["n_users_est"] for r in approx.monthly_users_estimate(spark, sf_mid).collect()}
+    assert set(got) == set(exact.index) and all(got[m] == pytest.approx(n, rel=0.05) for m, n in exact.items())
+
+
+def test_activity_quantiles_keep_their_rank_bound(spark, sf_mid):
+    activity = np.sort(read_table(spark, sf_mid, "ratings").groupBy("user_id").count().toPandas()["count"].to_numpy())
+    n = len(activity)
+    rows = approx.activity_quantiles(spark, sf_mid).collect()
+    assert [r["q"] for r in rows] == [0.5, 0.9, 0.99, 0.999]
+    for r in rows:
+        first, last = np.searchsorted(activity, r["activity"], "left") + 1, np.searchsorted(activity, r["activity"], "right")
+        assert first <= last and first <= (r["q"] + 0.01) * n and last >= (r["q"] - 0.01) * n
+
+
 def test_command_line_studies_a_text_file(spark, sf_small, scratch_dir, capsys):
     lines = read_table(spark, sf_small, "rating_lines")
     lines.write.text(f"{scratch_dir}/ratings.dat")
