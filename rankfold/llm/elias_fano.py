@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,11 +78,9 @@ class Shard:
         after = self.low[word + 1] << np.uint64(1) << (np.uint64(63) - shift)
         return (self.low[word] >> shift | after) & np.uint64((1 << self.low_bits) - 1)
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Index of each key, or -1."""
-        found = np.full(len(keys), -1, dtype=np.int64)
-        within = np.flatnonzero((keys >= self.first) & (keys <= self.first + self.top))
-        offsets = (keys[within] - self.first).astype(np.uint64)
+    def _successors(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of smaller keys for each of ``keys``, which lie within the shard's range, and whether the key itself is there."""
+        offsets = (keys - self.first).astype(np.uint64)
         bucket = (offsets >> np.uint64(self.low_bits)).astype(np.int64)
         wanted = offsets & np.uint64((1 << self.low_bits) - 1)
         end = self._before(bucket)
@@ -93,11 +91,25 @@ class Shard:
             smaller = self._low(middle) < wanted[todo]
             start[todo] = np.where(smaller, middle + 1, start[todo])
             end[todo] = np.where(smaller, end[todo], middle)
-        hit = np.flatnonzero(start < last)
-        hit = hit[self._low(start[hit]) == wanted[hit]]
+        hit = start < last
+        hit[hit] = self._low(start[hit]) == wanted[hit]
+        return start, hit
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Index of each key, or -1."""
+        found = np.full(len(keys), -1, dtype=np.int64)
+        within = np.flatnonzero((keys >= self.first) & (keys <= self.first + self.top))
+        start, hit = self._successors(keys[within])
         found[within[hit]] = start[hit]
         return found
 
+    def smaller(self, keys: np.ndarray) -> np.ndarray:
+        """Number of the shard's keys that are smaller than each of ``keys``."""
+        count = np.where(keys > self.first, self.n, 0)
+        within = np.flatnonzero((keys >= self.first) & (keys <= self.first + self.top))
+        count[within] = self._successors(keys[within])[0]
+        return count
+
 
 @functools.lru_cache(maxsize=4096)
 def open_shard(name: str, value_type: str) -> Shard:
@@ -118,31 +130,35 @@ class Level:
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank in the whole level of each key, or -1, and its value, or 0."""
         ranks, values = np.full(len(keys), -1, dtype=np.int64), np.zeros(len(keys), dtype=self.value_type)
+        for i, mine in self._owners(keys):
+            shard = open_shard(self.names[i], self.value_type)
+            index = shard.find(keys[mine])
+            known = index >= 0
+            ranks[mine[known]] = self.starts[i] + index[known]
+            values[mine[known]] = shard.values[index[known]]
+        return ranks, values
+
+    def smaller(self, keys: np.ndarray) -> np.ndarray:
+        """Number of keys in the whole level that are smaller than each of ``keys``."""
+        count = np.zeros(len(keys), dtype=np.int64)
+        for i, mine in self._owners(keys):
+            count[mine] = self.starts[i] + open_shard(self.names[i], self.value_type).smaller(keys[mine])
+        return count
+
+    def _owners(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard whose range has some of ``keys``, and the places of these."""
         owner = np.searchsorted(self.firsts, keys, "right") - 1
         order = np.argsort(owner, kind="stable")
         cuts = np.searchsorted(owner[order], np.arange(len(self.names) + 1))
-        for i, name in enumerate(self.names):
-            mine = order[cuts[i] : cuts[i + 1]]
-            if len(mine):
-                shard = open_shard(name, self.value_type)
-                index = shard.find(keys[mine])
-                known = index >= 0
-                ranks[mine[known]] = self.starts[i] + index[known]
-                values[mine[known]] = shard.values[index[known]]
-        return ranks, values
+        for i in np.flatnonzero(np.diff(cuts)):
+            yield i, order[cuts[i] : cuts[i + 1]]
 
-    def at(self, ranks: np.ndarray) -> np.ndarray:
-        """Values by rank in the level."""
-        values = np.zeros(len(ranks), dtype=self.value_type)
-        owner = np.searchsorted(self.starts, ranks, "right") - 1
-        for i in np.unique(owner):
-            mine = owner == i
-            values[mine] = open_shard(self.names[i], self.value_type).values[ranks[mine] - self.starts[i]]
-        return values
 
+def write_level(table: DataFrame, folder: str, value_type: str, pack: Callable[[np.ndarray], np.ndarray] | None = None) -> Level:
+    """Write ``table`` (``key, value``; distinct keys of 0 to 2**63-1) as a level. Only the list of its files is held by the driver.
 
-def write_level(table: DataFrame, folder: str, value_type: str) -> Level:
-    """Write ``table`` (``key, value``; distinct keys of 0 to 2**63-1) as a level. Only the list of its files is held by the driver."""
+    ``pack`` turns values into what the level stores.
+    """
     target = qualified(table.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +168,7 @@ def write_level(table: DataFrame, folder: str, value_type: str) -> Level:
             keys, values = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
             name, file = create(target, ".level")
             with file:
-                file.write(pack_shard(keys, values.astype(value_type)))
+                file.write(pack_shard(keys, (pack(values) if pack else values).astype(value_type)))
             return pa.RecordBatch.from_pydict({"name": [name], "first": [int(keys[0])], "n": [len(keys)]})
 
         for batch in batches:

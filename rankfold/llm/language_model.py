@@ -1,13 +1,16 @@
-"""Scores texts with a language model of word pairs, counted over a whole corpus.
-
-The model is a trie of two levels in compact memory-mapped files (see
-``elias_fano``): words with their counts, and the words that follow them with
-quantised smoothed probabilities. Followers are stored relative to their context,
-as ``context rank * number of words + follower rank``, which keeps the second level
-sorted. Tasks map the files they need; the model never passes through the driver.
-
-A pair seen at least twice has probability ``(n - D) / n(context)`` plus its share of
-what the context has left; that rest goes to all words by their own frequency.
+"""Scores texts with a language model of up to three words, counted over a whole corpus.
+
+The model is a trie of three levels in compact memory-mapped files (see
+``elias_fano``): words, the words that follow them, and the words that follow
+these pairs, all with their counts. Followers are stored relative to their context,
+as ``context rank * number of words + follower rank``, which keeps each level
+sorted and the followers of a context side by side. Tasks map the files they need;
+the model never passes through the driver.
+
+A word seen ``n`` times after a context has probability ``(n - D) / n(context)`` plus
+its share of what the context has left, which is ``D / n(context)`` for each distinct
+follower. That rest goes to all words by their probability after the context's last
+word alone, and there by their own frequency.
 """
 
 from __future__ import annotations
@@ -28,27 +31,66 @@ from rankfold.session import new_work_dir, write_table
 END = 1
 #: Added to every word's count, one unseen word included.
 PRIOR = 0.1
-DISCOUNT, MIN_PAIRS = 0.75, 2
-#: Steps of a quantised probability per power of ten.
-STEPS = 4096
+DISCOUNT = 0.75
+#: Counts up to ``EXACT`` are stored as they are, larger ones in so many steps per doubling, all in 16 bits.
+EXACT, STEPS = 1 << 15, 1024
 #: Distinct keys that a task collects before it passes their counts on.
 HELD = 4_000_000
 
 
+def pack_counts(counts: np.ndarray) -> np.ndarray:
+    """Counts of pairs and triples in 16 bits, at most 0.04% off."""
+    steps = np.rint(STEPS * np.log2(np.maximum(counts, EXACT) / EXACT)).astype(np.int64)
+    return np.minimum(np.minimum(counts, EXACT) + steps, 0xFFFF)
+
+
+def unpack_counts(packed: np.ndarray) -> np.ndarray:
+    packed = packed.astype(np.float64)
+    return np.minimum(packed, EXACT) * np.exp2(np.maximum(packed - EXACT, 0) / STEPS)
+
+
 @dataclass
 class LanguageModel:
-    """``words``: hash -> count; ``contexts``: rank -> share left for single words; ``followers``: pair -> quantised probability."""
+    """``words``: hash -> count; ``pairs`` and ``triples``: context and follower -> packed count."""
 
     words: Level
     n_tokens: int
     n_words: int
-    contexts: Level | None = None
-    followers: Level | None = None
+    pairs: Level | None = None
+    triples: Level | None = None
 
     def single(self, counts: np.ndarray) -> np.ndarray:
         """Probability of words by their own counts."""
         return (counts + PRIOR) / (self.n_tokens + PRIOR * (self.n_words + 1))
 
+    def find_words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each token, or -1, and its count."""
+        distinct, place = np.unique(tokens, return_inverse=True)
+        ranks, counts = self.words.find(distinct)
+        return ranks[place], counts[place]
+
+    def find_followers(self, level: Level, contexts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank in ``level`` of each word after its context, or -1, and its count there. Unknown contexts and words are -1."""
+        found, counts = np.full(len(ranks), -1, dtype=np.int64), np.zeros(len(ranks))
+        known = np.flatnonzero((contexts >= 0) & (ranks >= 0))
+        keys, place = np.unique(contexts[known] * self.n_words + ranks[known], return_inverse=True)
+        at, packed = level.find(keys)
+        found[known], counts[known] = at[place], unpack_counts(packed)[place]
+        return found, counts
+
+    def smooth(self, level: Level, contexts: np.ndarray, totals: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Probability of words seen ``counts`` times after contexts seen ``totals`` times; ``shorter`` is that after a shorter context."""
+        chance = shorter.copy()
+        known = np.flatnonzero(contexts >= 0)
+        distinct, first, place = np.unique(contexts[known], return_index=True, return_inverse=True)
+        followers = np.ones(len(distinct), dtype=np.int64)
+        several = np.flatnonzero(totals[known[first]] > 1)
+        low = distinct[several] * self.n_words
+        followers[several] = level.smaller(low + self.n_words) - level.smaller(low)
+        rest = DISCOUNT * followers[place] * shorter[known]
+        chance[known] = (np.maximum(counts[known] - DISCOUNT, 0) + rest) / totals[known]
+        return chance
+
 
 def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Keys of all tokens of a text column, each text closed by ``END``, and the position of these ends."""
@@ -100,13 +142,31 @@ def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> Da
     return with_text(docs).mapInArrow(run, "key long, value long").groupBy("key").agg(F.sum("value").alias("value"))
 
 
-def _pairs(model: LanguageModel, column: pa.Array) -> np.ndarray:
+def _shift(values: np.ndarray, before: int) -> np.ndarray:
+    """Value of the token before each one; that of the first is ``before``."""
+    return np.concatenate(([before], values[:-1]))
+
+
+def _pair_contexts(pairs: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The pair before each token, or -1 for the first token of a text, which has only one end before it."""
+    contexts = _shift(pairs, -1)
+    contexts[last[:-1] + 1] = -1
+    return contexts
+
+
+def _pair_keys(model: LanguageModel, column: pa.Array) -> np.ndarray:
     """Keys of all pairs of neighbours, all words being known."""
-    tokens, _ = tokens_of(column)
-    distinct, place = np.unique(tokens, return_inverse=True)
-    ranks = model.words.find(distinct)[0][place]
-    end = model.words.find(np.array([END]))[0]
-    return np.concatenate((end, ranks[:-1])) * model.n_words + ranks
+    ranks, _ = model.find_words(tokens_of(column)[0])
+    return _shift(ranks, ranks[-1]) * model.n_words + ranks
+
+
+def _triple_keys(model: LanguageModel, column: pa.Array) -> np.ndarray:
+    """Keys of all triples of neighbours, all pairs being known."""
+    tokens, last = tokens_of(column)
+    ranks, _ = model.find_words(tokens)
+    contexts = _pair_contexts(model.find_followers(model.pairs, _shift(ranks, ranks[-1]), ranks)[0], last)
+    inside = contexts >= 0
+    return contexts[inside] * model.n_words + ranks[inside]
 
 
 def learn_language(docs: DataFrame) -> LanguageModel:
@@ -118,26 +178,10 @@ def learn_language(docs: DataFrame) -> LanguageModel:
     model = LanguageModel(write_level(counted, f"{folder}/level1", "<i8"), total["n"], total["v"])
     if not total["n"]:
         return model
-
-    n_words = model.n_words
-    pairs = count_keys(docs, lambda column: _pairs(model, column)).where(F.col("value") >= MIN_PAIRS)
-    context = F.expr(f"key div {n_words}")
-
-    def add_counts(batch: pa.RecordBatch):
-        keys = batch.column("key").to_numpy()
-        counts = [model.words.at(ranks) for ranks in (keys // n_words, keys % n_words)]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("value"), *map(pa.array, counts)], names=["key", "value", "n_context", "n_word"])
-
-    kept = write_table(map_batches(pairs, add_counts, "key long, value long, n_context long, n_word long"), f"{folder}/pairs")
-    left = kept.groupBy(context.alias("key")).agg((1 - F.sum(F.col("value") - DISCOUNT) / F.max("n_context")).alias("value"))
-    model.contexts = write_level(left, f"{folder}/contexts", "<f8")
-
-    def smooth(batch: pa.RecordBatch):
-        keys, counts, n_context, n_word = (c.to_numpy() for c in batch.columns)
-        chance = (counts - DISCOUNT) / n_context + model.contexts.find(keys // n_words)[1] * model.single(n_word)
-        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.rint(-np.log10(chance) * STEPS).astype(np.int64))], names=["key", "value"])
-
-    model.followers = write_level(map_batches(kept, smooth, "key long, value long"), f"{folder}/level2", "<u2")
+    model.pairs = write_level(count_keys(docs, lambda column: _pair_keys(model, column)), f"{folder}/level2", "<u2", pack_counts)
+    if int(model.pairs.starts[-1]) * model.n_words >= 1 << 63:
+        raise ValueError("the corpus has too many distinct pairs of words for 63-bit keys of triples")
+    model.triples = write_level(count_keys(docs, lambda column: _triple_keys(model, column)), f"{folder}/level3", "<u2", pack_counts)
     return model
 
 
@@ -151,21 +195,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def convert(batch: pa.RecordBatch):
         tokens, last = tokens_of(batch.column("text"))
-        distinct, place = np.unique(tokens, return_inverse=True)
-        ranks, counts = (x[place] for x in model.words.find(distinct))
-        before = np.concatenate((model.words.find(np.array([END]))[0], ranks[:-1]))
-        single = model.single(counts)
-        score = np.log10(single)
-        base = score.copy()
-        if model.followers is not None:
-            contexts, place = np.unique(before, return_inverse=True)
-            found, left = model.contexts.find(contexts)
-            score += np.log10(np.where(found >= 0, left, 1.0))[place]
-            pairs = np.flatnonzero((before >= 0) & (ranks >= 0))
-            keys, place = np.unique(before[pairs] * model.n_words + ranks[pairs], return_inverse=True)
-            found, steps = model.followers.find(keys)
-            seen = (found >= 0)[place]
-            score[pairs[seen]] = steps[place][seen] / -STEPS
+        ranks, counts = model.find_words(tokens)
+        chance = model.single(counts)
+        base = np.log10(chance)
+        if model.pairs is not None:
+            before = _shift(ranks, ranks[-1])
+            pairs, n_pairs = model.find_followers(model.pairs, before, ranks)
+            chance = model.smooth(model.pairs, before, _shift(counts, counts[-1]), n_pairs, chance)
+            contexts = _pair_contexts(pairs, last)
+            _, n_triples = model.find_followers(model.triples, contexts, ranks)
+            chance = model.smooth(model.triples, contexts, _shift(n_pairs, 0), n_triples, chance)
+        score = np.log10(chance)
         first = np.concatenate(([0], last[:-1] + 1))
         sums = [np.add.reduceat(x, first) for x in ((counts > 0).astype(np.int64), base, score)]
         columns = [batch.column("doc_id"), pa.array(last - first + 1), *map(pa.array, sums)]

@@ -20,6 +20,13 @@ def test_keys_are_found_where_they_are(n, top):
     assert np.array_equal(shard.find(keys), np.arange(len(keys))) and np.array_equal(shard.values, keys * 3)
     others = np.setdiff1d(np.concatenate((keys + 1, keys - 1, rng.integers(0, 2**62, 500))), keys)
     assert (shard.find(others) == -1).all()
+    assert np.array_equal(shard.smaller(others), np.searchsorted(keys, others)) and np.array_equal(shard.smaller(keys), np.arange(len(keys)))
+
+
+def test_packed_counts_are_exact_or_close():
+    small, large = np.arange(1, 2**15 + 1), np.unique(np.logspace(4.6, 13, 999).astype(np.int64))
+    assert np.array_equal(language_model.unpack_counts(language_model.pack_counts(small).astype("<u2")), small)
+    assert language_model.unpack_counts(language_model.pack_counts(large).astype("<u2")) == pytest.approx(large, rel=4e-4)
 
 
 def words(text):
@@ -32,23 +39,30 @@ def test_scores_equal_a_plain_model(spark):
     rows = [(i, t, 1.0) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, score double")
     got = {r["doc_id"]: r for r in language_model.score_texts(docs, language_model.learn_language(docs.where("doc_id % 2 = 0"))).collect()}
-    single, pairs = Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
     for i, t, _ in rows[::2]:
-        single.update(words(t))
-        pairs.update(zip([None, *words(t)], words(t)))
-    pairs = {k: n for k, n in pairs.items() if n > 1}
+        seen = [None, *words(t)]
+        single.update(seen[1:])
+        pairs.update(zip(seen, seen[1:]))
+        triples.update(zip(zip(seen, seen[1:]), seen[2:]))
     total, size = sum(single.values()), len(single)
     chance = lambda w: (single[w] + 0.1) / (total + 0.1 * (size + 1))
-    left = lambda u: 1 - sum(n - 0.75 for (a, _), n in pairs.items() if a == u) / single[u] if single[u] else 1
+
+    def after(counts, context, word, shorter):
+        followers = [n for (a, _), n in counts.items() if a == context]
+        return (max(counts[context, word] - 0.75, 0) + 0.75 * len(followers) * shorter) / sum(followers) if followers else shorter
+
+    assert 1 in pairs.values() and 1 in triples.values()
     for i, t, _ in rows:
         seen = words(t)
-        want = sum(
-            math.log10(((pairs[u, w] - 0.75) / single[u] if (u, w) in pairs else 0) + left(u) * chance(w)) for u, w in zip([None, *seen], seen)
+        by_pair = [after(pairs, u, w, chance(w)) for u, w in zip([None, *seen], seen)]
+        want = math.log10(by_pair[0]) + sum(
+            math.log10(after(triples, c, w, p)) for c, w, p in zip(zip([None, *seen], seen), seen[1:], by_pair[1:])
         )
         r = got[i]
         assert (r["n_tokens"], r["n_known"]) == (len(seen), sum(single[w] > 0 for w in seen))
         assert r["base_score"] == pytest.approx(sum(math.log10(chance(w)) for w in seen), abs=1e-9)
-        assert r["score"] == pytest.approx(want, abs=len(seen) / language_model.STEPS)
+        assert r["score"] == pytest.approx(want, abs=1e-9)
 
 
 def test_without_texts_every_word_is_unseen(spark):
