@@ -1,4 +1,4 @@
-"""Groups near-copies: texts whose sets of four-word shingles have a Jaccard similarity of 0.8 or more.
+"""Groups near-copies: texts whose sets of shingles, five words each by default, have a Jaccard similarity of 0.8 or more.
 
 A text's sketch is the ``SKETCH`` smallest hashes of its shingles, under one hash
 function. Candidates come from inverted lists of sketch values, and each pair is
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from rankfold.llm.texts import LOWER, WORD_BYTES, flat_text, hash_pieces, hash_windows, map_batches, mix, pieces, read_corpus, rows_of, with_text
 from rankfold.session import new_work_dir, write_table
 
-SHINGLE = 4
+#: Words of a shingle, where the caller names no other number.
+SHINGLE = 5
 MIN_PERCENT = 80
 SKETCH = 64
 #: Smallest sketch values considered for lists, and how many of these, rarest first, a text is listed under.
@@ -44,20 +45,20 @@ COLUMNS = 4096
 CHUNK = 256
 
 
-def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(column: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, one after the other, and the bounds of the texts in them.
 
-    A text of fewer than four words is one shingle, one without words has none.
+    A text of fewer than ``shingle`` words is one shingle, one without words has none.
     """
     data, bounds = flat_text(column)
     data = LOWER[data]
     starts, ends = pieces(data, bounds, WORD_BYTES)
     rows = rows_of(starts, bounds)
     words = hash_pieces(data, starts, ends)
-    hashes, first = hash_windows(words, rows, SHINGLE)
+    hashes, first = hash_windows(words, rows, shingle)
     hashes, owners = [hashes], [rows[first]]
     counts = np.bincount(rows, minlength=len(column))
-    for size in range(1, SHINGLE):
+    for size in range(1, shingle):
         whole, first = hash_windows(words, rows, size)
         short = counts[rows[first]] == size
         hashes.append(whole[short] + np.uint64(size))
@@ -75,11 +76,11 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(([0], np.cumsum(sizes)))
 
 
-def sketch_texts(docs: DataFrame) -> DataFrame:
+def sketch_texts(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id, n_shingles, mark_a, mark_b, sketch`` per text; equal sets have equal marks."""
 
     def convert(batch: pa.RecordBatch):
-        hashes, bounds = shingle_sets(batch.column("text"))
+        hashes, bounds = shingle_sets(batch.column("text"), shingle)
         sizes = np.diff(bounds)
         sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(k)), dtype=np.uint64))) for k in (1, 2)]
         marks = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
@@ -110,11 +111,11 @@ def _promising(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) >= MIN_ESTIMATE * F.size(union)
 
 
-def shingle_table(docs: DataFrame) -> DataFrame:
+def shingle_table(docs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id, shingles``: the whole set of each text, as sorted 64-bit integers in one binary value."""
 
     def convert(batch: pa.RecordBatch):
-        hashes, bounds = shingle_sets(batch.column("text"))
+        hashes, bounds = shingle_sets(batch.column("text"), shingle)
         sets = pa.array([hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc_id", "shingles"])
 
@@ -231,8 +232,8 @@ def compare_circles(circles: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(meetings, compare, "a long, b long")
 
 
-def group_near_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` per text of ``docs`` (``doc_id, text``).
+def group_near_copies(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` per text of ``docs`` (``doc_id, text``), by shingles of ``shingle`` words.
 
     ``component_id`` is the smallest id that similar texts connect a text with,
     and ``kept`` marks the text that has it. Null texts and texts without words
@@ -240,7 +241,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     in the result and share its component.
     """
     spark = docs.sparkSession
-    sketched = write_table(sketch_texts(docs), new_work_dir(spark, "sketches"))
+    sketched = write_table(sketch_texts(docs, shingle), new_work_dir(spark, "sketches"))
     marks = ["n_shingles", "mark_a", "mark_b"]
     copies = write_table(sketched.where("n_shingles > 0").groupBy(*marks).agg(F.min("doc_id").alias("first")), new_work_dir(spark, "copies"))
     texts = write_table(
@@ -251,7 +252,7 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     hubs = lists.groupBy("value").agg(F.min("doc_id").alias("hub"))
     circles = write_table(lists.join(hubs, "value").select("hub", "doc_id").distinct(), new_work_dir(spark, "circles"))
     needed = circles.select("doc_id").distinct()
-    sets = write_table(shingle_table(with_text(docs).join(needed, "doc_id").dropDuplicates(["doc_id"])), new_work_dir(spark, "sets"))
+    sets = write_table(shingle_table(with_text(docs).join(needed, "doc_id").dropDuplicates(["doc_id"]), shingle), new_work_dir(spark, "sets"))
     stars = circles.where("hub != doc_id").toDF("a", "b")
     links = write_table(confirm_links(stars, texts, sets), new_work_dir(spark, "links"))
     placed = circles.join(connected_components(links), "doc_id", "left").join(texts.select("doc_id", "n_shingles"), "doc_id")
@@ -264,12 +265,12 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with one text of each group of near-copies, the one with the smallest id; all columns stay."""
-    kept = group_near_copies(docs).where("kept").select("doc_id").distinct()
+    kept = group_near_copies(docs, shingle).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-copy group of every document."""
-    return group_near_copies(read_corpus(spark, data_dir))
+    """Near-copy group of every document, by shingles of four words."""
+    return group_near_copies(read_corpus(spark, data_dir), shingle=4)

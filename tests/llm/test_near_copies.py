@@ -5,17 +5,18 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 
 from rankfold.llm import near_copies
 
 
-def shingles(text):
+def shingles(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i : i + 4]) for i in range(len(words) - 3)} if len(words) > 3 else {tuple(words)} if words else set()
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if len(words) >= size else {tuple(words)} if words else set()
 
 
-def plain_groups(rows):
-    sets = {i: shingles(t) for i, t in rows}
+def plain_groups(rows, size):
+    sets = {i: shingles(t, size) for i, t in rows}
     ids, component = sorted(sets), {i: i for i in sets}
     for _ in ids:
         for a in ids:
@@ -27,7 +28,8 @@ def plain_groups(rows):
     return sorted((i, len(sets[i]), component[i], component[i] == i) for i in ids)
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("size", [4, 5])
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, size):
     monkeypatch.setattr(near_copies, "BLOCK", 8)
     rng = np.random.default_rng(5)
     words = [f"w{i}" for i in range(300)]
@@ -43,14 +45,22 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     rows += [(1000 + i, passage + " " + " ".join(rng.choice(words, int(rng.integers(1, 30))))) for i in range(40)]
     rows += [(2000, None), (2001, ""), (2002, " \n"), (2003, "a b"), (2004, "A\tB"), (2005, "x" * 20000), (2006, "a b c")]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, component_id int")
-    got = near_copies.group_near_copies(docs)
-    assert sorted(map(tuple, got.collect())) == plain_groups(rows)
+    got = near_copies.group_near_copies(docs, size)
+    assert sorted(map(tuple, got.collect())) == plain_groups(rows, size)
     assert near_copies.drop_near_copies(docs).columns == docs.columns
 
 
+def test_texts_alike_in_four_words_only_are_both_kept(spark):
+    words = [f"w{i}" for i in range(43)]
+    changed = [*words[:20], "other", *words[21:]]  # 36 of 44 shingles of four words are shared, 34 of 44 of five
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert near_copies.drop_near_copies(docs).count() == 2
+    assert near_copies.drop_near_copies(docs, shingle=4).count() == 1
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e")], "doc_id long, text string")
-    assert {tuple(r) for r in near_copies.group_near_copies(docs).collect()} == {(1, 2, 1, True), (2, 2, 1, False)}
+    assert {tuple(r) for r in near_copies.group_near_copies(docs, 4).collect()} == {(1, 2, 1, True), (2, 2, 1, False)}
     assert near_copies.group_near_copies(docs.limit(0)).count() == 0
 
 
