@@ -1,7 +1,7 @@
 """Finds secrets in texts: known key formats, and strings that nothing around them explains.
 
 Three patterns catch assignments to password-like names, access key ids and long
-hexadecimal strings. Beyond them, a string that follows a sensitive word is
+hexadecimal strings. Beyond them, every long string close behind a sensitive word is
 measured by compression: zstandard is primed with common identifiers and the
 text around the string, and the string is reported when it still costs nearly as
 many bytes as random characters would. Identifiers, paths and repeated words
@@ -80,15 +80,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     known = [(start, end) for _, start, end in spans]
     done = 0
     for word in SENSITIVE.finditer(lower):
-        near = SUSPECT.search(raw, max(word.end(), done), word.end() + REACH + MIN_SUSPECT)
-        if not near:
-            continue
-        whole = SUSPECT.match(raw, near.start())
-        done = whole.end()
-        start, end = position(whole.start()), position(done)
-        around = raw[done : done + AROUND] + raw[max(0, whole.start() - AROUND) : whole.start()]
-        if not any(a < end and start < b for a, b in known) and novelty(whole[0], around) >= MIN_NOVELTY:
-            spans.append(("novel", start, end))
+        while near := SUSPECT.search(raw, max(word.end(), done), word.end() + REACH + MIN_SUSPECT):
+            whole = SUSPECT.match(raw, near.start())
+            done = whole.end()
+            start, end = position(whole.start()), position(done)
+            around = raw[done : done + AROUND] + raw[max(0, whole.start() - AROUND) : whole.start()]
+            if not any(a < end and start < b for a, b in known) and novelty(whole[0], around) >= MIN_NOVELTY:
+                spans.append(("novel", start, end))
     return _ordered(spans)
 
 
