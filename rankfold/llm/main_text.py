@@ -29,12 +29,17 @@ ASIDE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
 #: Elements whose text is never shown as part of a text.
 SILENT_TAGS = frozenset("button canvas head iframe noscript object select svg template textarea title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role that mark a container as surroundings.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter"
-    r"|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Names in class, id or role that mark a container as surroundings: such words, alone or with words for a place or a part.
+#: Names with other words, such as ``has-sidebar`` or ``menu-closed``, describe the layout.
+_ASIDE = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter"
+    r"|notice|popup|promo[a-z]*|related|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|widget)"
 )
+_PLACE = (
+    r"(?:area|articles?|bar|block|bottom|box|buttons?|consent|container|content|form|global|header|icons?|inner|items?|links?|list|main|media"
+    r"|page|posts?|primary|secondary|section|signup|site|slot|stories|top|unit|wrap|wrapper|\d+)"
+)
+ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PLACE}))*(?!\S)", re.IGNORECASE)
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "the of and to a in is it that for was on with as be by at this are from or an have not you which but "
@@ -56,7 +61,9 @@ class BlockParser(HTMLParser):
         self.blocks: list[tuple[str, int, bool]] = []
         self.parts: list[str] = []
         self.linked = self.breaks = self.links = 0
-        self.open: list[tuple[str, bool]] = []  # containers, and whether they are surroundings
+        self.open: list[tuple[str, bool]] = []  # containers, and whether they are surroundings by their tag
+        self.named: list[tuple[int, int]] = []  # those that are by their names: place in open, blocks before
+        self.has_article = False  # later articles may be comments or teasers, which their container's name tells
         self.silent: list[str] = []
 
     def end_block(self) -> None:
@@ -65,6 +72,17 @@ class BlockParser(HTMLParser):
             self.blocks.append((text, self.linked, any(tag in ("article", "main") for tag, _ in self.open)))
         self.parts, self.linked, self.breaks = [], 0, 0
 
+    def close_containers(self, depth: int) -> None:
+        """Close all containers from place ``depth`` on, and drop the blocks of those that their names mark."""
+        del self.open[depth:]
+        while self.named and self.named[-1][0] >= depth:
+            del self.blocks[self.named.pop()[1] :]
+
+    def finish(self) -> None:
+        self.close()
+        self.end_block()
+        self.close_containers(0)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.breaks += 1
@@ -81,8 +99,13 @@ class BlockParser(HTMLParser):
                 self.silent.clear()
             if tag in CONTAINERS:
                 inside = any(name in ("article", "main") for name, _ in self.open)
-                named = any(ASIDE_WORDS.search(value or "") for key, value in attrs if key in ("class", "id", "role"))
-                self.open.append((tag, named or tag in ASIDE_TAGS or tag == "header" and not inside))
+                if tag in ("article", "main"):
+                    if tag == "main" or not self.has_article:
+                        self.named.clear()  # what holds the article is no surroundings, whatever its name
+                    self.has_article |= tag == "article" and not any(aside for _, aside in self.open)
+                elif any(ASIDE_NAMES.search(value or "") for key, value in attrs if key in ("class", "id", "role")):
+                    self.named.append((len(self.open), len(self.blocks)))
+                self.open.append((tag, tag in ASIDE_TAGS or tag == "header" and not inside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -99,7 +122,7 @@ class BlockParser(HTMLParser):
             self.end_block()
             names = [name for name, _ in self.open]
             if tag in names:
-                del self.open[len(names) - 1 - names[::-1].index(tag) :]
+                self.close_containers(len(names) - 1 - names[::-1].index(tag))
 
     def handle_data(self, data: str) -> None:
         if self.silent or self.cdata_elem:
@@ -125,8 +148,7 @@ def extract_text(html: str | None) -> str:
     """Main text of a page, one line per block; empty where there is none."""
     parser = BlockParser()
     parser.feed(html or "")
-    parser.close()
-    parser.end_block()
+    parser.finish()
     verdicts = [judge_block(text, linked) for text, linked, _ in parser.blocks]
     decided = [i for i, v in enumerate(verdicts) if v != OPEN]
     kept, after = [], 0

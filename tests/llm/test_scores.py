@@ -107,6 +107,20 @@ def test_main_text_of_pages():
     assert [main_text.extract_text(x) for x in (None, "", "<", "<p></p>", "</div></div><br><br>")][:2] == ["", ""]
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post has-sidebar'><p>{}</p></article>", "<div class='no-sidebar'><p>{}</p></div>", "<div class='menu-closed'><p>{}</p></div>",
+    "<div class='sidebar'><div id='menu'><main><p>{}</p></main></div></div>", "<article class='related'><p>{}</p></article>",
+])
+def test_layout_names_do_not_hide_the_article(page):
+    assert main_text.extract_text(page.format(LONG)) == LONG
+
+
+@pytest.mark.parametrize("name", ["sidebar", "x share-buttons", "site-footer", "related_posts", "cookie-notice"])
+def test_named_surroundings_are_dropped(name):
+    assert main_text.extract_text(f"<div class='{name}'><div>{LONG}</div></div><p>{LONG}</p><div id='{name}'>{LONG}") == LONG
+    assert main_text.extract_text(f"<article><p>{LONG}</p></article><div id='{name}'><article>{LONG}</article></div>") == LONG
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (1, "u", f"<p>{LONG}</p>", 1), (2, None, "", 1)], "page_id long, url string, html string, text int")
     assert sorted((r["page_id"], r["text"]) for r in main_text.extract_pages(pages).collect()) == [(1, ""), (1, LONG), (2, "")]
