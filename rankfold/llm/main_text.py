@@ -3,7 +3,9 @@
 A page is cut into blocks of text. What the markup itself sets apart, such as
 navigation or a footer, goes first. The other blocks are judged in two passes: by
 length, share of text in links and share of stop words; then blocks that these
-leave open take the verdict of the nearest decided blocks around them.
+leave open take the verdict of the nearest decided blocks around them. Where most
+of the long text has few known stop words, its language has no list here, and length
+and links alone decide.
 """
 
 from __future__ import annotations
@@ -40,17 +42,40 @@ _PLACE = (
     r"|page|posts?|primary|secondary|section|signup|site|slot|stories|top|unit|wrap|wrapper|\d+)"
 )
 ASIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_ASIDE}(?:[_-]+(?:{_ASIDE}|{_PLACE}))*(?!\S)", re.IGNORECASE)
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words, by line: English, German, French, Spanish, Italian, Portuguese, Dutch, Swedish, Danish and Norwegian,
+#: Polish, Czech, Romanian, Hungarian, Finnish, Turkish, Indonesian, Vietnamese, Russian, Ukrainian, Bulgarian, Greek, Arabic, Persian,
+#: Hebrew, Hindi.
 STOP_WORDS = frozenset(
     "the of and to a in is it that for was on with as be by at this are from or an have not you which but "
     "der die das und ist nicht mit von den im zu ein eine auf für sich des dem als auch wie bei oder "
     "le la les et est un une du des que qui dans pour pas sur au avec ce il elle par plus sont "
-    "el los las y es en que por con no una para del se lo su al como más o pero sus".split()
+    "el los las y es en que por con no una para del se lo su al como más o pero sus "
+    "di che è e il della per non sono le nel alla dei si anche ha gli delle "
+    "os as um uma não do da dos das na são mais ao pela foi ou "
+    "het een van niet zijn dat voor met op te aan ook werd naar maar "
+    "och att det som är på av för inte till har ett den med jag "
+    "og på til ikke af som er det å for har jeg av "
+    "i w z na się nie do jest to że jak ale po od przez który są "
+    "a se na je že v s do to ve jako pro jsou ale by byl "
+    "și în cu nu pe din care este să mai sunt la ca "
+    "az és hogy nem egy is ez meg volt csak de "
+    "ja on ei että se oli ovat mutta kun myös "
+    "ve bir bu için ile da de çok olarak daha gibi olan "
+    "yang dan di dengan untuk dari ini itu pada tidak dalam adalah "
+    "và của là có không được trong cho các một những với người "
+    "и в не на что с по как это из к а но от для за он я у же его был так "
+    "і в не на що з та до як це від для за у є але він його "
+    "и на да се за от не с в че са е по като но "
+    "και το η να του της ο την με για από που τα είναι δεν στο "
+    "في من على أن إلى عن التي الذي هذا هذه ما لا مع كان و "
+    "و در به از که این را با است برای آن یک "
+    "של את על לא הוא זה עם גם היא או כי אני יש "
+    "के का में है की और से को पर यह हैं ने भी एक".split()
 )
 #: Characters from which a block can be judged by its stop words.
 LONG = 70
 MAX_LINKS, MIN_STOP_WORDS = 0.4, 0.1
-GOOD, BAD, OPEN = "good", "bad", "open"
+GOOD, BAD, OPEN, UNKNOWN = "good", "bad", "open", "unknown"
 
 
 class BlockParser(HTMLParser):
@@ -141,7 +166,17 @@ def judge_block(text: str, linked: int) -> str:
     if len(text) < LONG:
         return OPEN
     words = text.lower().split()
-    return GOOD if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MIN_STOP_WORDS * len(words) else OPEN
+    return GOOD if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MIN_STOP_WORDS * len(words) else UNKNOWN
+
+
+def judge_blocks(blocks: list[tuple[str, int, bool]]) -> list[str]:
+    """First pass over a page: long blocks with few stop words are good where they outweigh those with many."""
+    verdicts = [judge_block(text, linked) for text, linked, _ in blocks]
+    size = {GOOD: 0, UNKNOWN: 0, OPEN: 0, BAD: 0}
+    for verdict, (text, _, _) in zip(verdicts, blocks):
+        size[verdict] += len(text)
+    unlisted = GOOD if size[UNKNOWN] > size[GOOD] else OPEN
+    return [unlisted if v == UNKNOWN else v for v in verdicts]
 
 
 def extract_text(html: str | None) -> str:
@@ -149,7 +184,7 @@ def extract_text(html: str | None) -> str:
     parser = BlockParser()
     parser.feed(html or "")
     parser.finish()
-    verdicts = [judge_block(text, linked) for text, linked, _ in parser.blocks]
+    verdicts = judge_blocks(parser.blocks)
     decided = [i for i, v in enumerate(verdicts) if v != OPEN]
     kept, after = [], 0
     for i, (text, _, in_article) in enumerate(parser.blocks):

@@ -121,6 +121,17 @@ def test_named_surroundings_are_dropped(name):
     assert main_text.extract_text(f"<article><p>{LONG}</p></article><div id='{name}'><article>{LONG}</article></div>") == LONG
 
 
+@pytest.mark.parametrize("text", [
+    "Старая мельница у реки — одно из тех мест, о которых знает весь город и которые никто не посещает без причины.",
+    "Vana veski jõe ääres kuulub paikade hulka, mida kogu linn tunneb, kuid kuhu keegi ilma põhjuseta kunagi ei lähe.",
+])
+def test_articles_in_other_languages_are_found(text):
+    link = "<p><a href=x>" + text + "</a></p>"
+    assert main_text.extract_text(f"<div>{link}</div><div>{text}</div>") == text
+    assert main_text.extract_text(f"<article><p>{text}</p>{link}<p>{text}</p></article>") == f"{text}\n{text}"
+    assert main_text.extract_text(f"<p>{LONG} {LONG}</p>{link}<p>{'keyword ' * 12}</p>{link}") == f"{LONG} {LONG}"
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (1, "u", f"<p>{LONG}</p>", 1), (2, None, "", 1)], "page_id long, url string, html string, text int")
     assert sorted((r["page_id"], r["text"]) for r in main_text.extract_pages(pages).collect()) == [(1, ""), (1, LONG), (2, "")]
