@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rankfold.functions.vectors import dot, squared_norm
 from rankfold.operators.model import FactorModel
-from rankfold.session import BROADCAST_BUDGET_BYTES
+from rankfold.session import BROADCAST_BUDGET_BYTES, new_work_dir, write_table
 
 _BATCH = 2048
 
@@ -136,6 +136,20 @@ def recommend_top_k(ratings: DataFrame, model: FactorModel, k: int = 10) -> Data
     return ranked.select("user_id", "rank", "item_id", "score")
 
 
+def popularity_places(items: DataFrame) -> DataFrame:
+    """``item_id, place``: ``items`` (``item_id, n_users``) numbered from 1 by falling ``n_users``, ties by item id.
+
+    Items are numbered in parts by range; only the sizes of the parts are summed in one task. The parts are
+    written first, so that every later step sees the same ones.
+    """
+    ranges = items.repartitionByRange(F.desc("n_users"), F.asc("item_id")).withColumn("part", F.spark_partition_id())
+    parts = write_table(ranges, new_work_dir(items.sparkSession, "popularity"))
+    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(F.desc("n_users"), F.asc("item_id")))
+    return parts.withColumn("place", place).join(before, "part").select("item_id", (F.col("before") + F.col("place")).alias("place"))
+
+
 def popular_unseen(users: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """For each of ``users`` (``user_id``), the ``k`` items with most distinct raters that it has no rating row for.
 
@@ -143,8 +157,7 @@ def popular_unseen(users: DataFrame, ratings: DataFrame, k: int = 10) -> DataFra
     ``n`` items finds its list among the first ``k + n``, so only these are looked at.
     """
     seen = ratings.select("user_id", "item_id").distinct()
-    order = Window.orderBy(F.desc("n_users"), F.asc("item_id"))
-    places = seen.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_users")).select("item_id", F.row_number().over(order).alias("place"))
+    places = popularity_places(seen.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_users")))
     n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
     reach = users.select("user_id").distinct().join(n_seen, "user_id", "left").select(
         "user_id", F.explode(F.sequence(F.lit(1), (k + F.coalesce("n_seen", F.lit(0))).cast("int"))).alias("place")

@@ -12,7 +12,7 @@ from rankfold.operators.evaluate import loss_gradients, mse, regularized_loss
 from rankfold.operators.foldin import fold_in
 from rankfold.operators.model import FactorModel
 from rankfold.operators.scoring import predict
-from rankfold.operators.topk import recommend_top_k, similar_items
+from rankfold.operators.topk import popularity_places, recommend_top_k, similar_items
 from rankfold.sources.tables import read_factors, read_ratings
 
 FACTOR_SCHEMA = "id bigint, features array<double>"
@@ -217,3 +217,16 @@ def test_equal_vectors_are_ranked_by_id(spark):
         near.setdefault(r["item_id"], []).append(r["neighbor_id"])
     assert all(x == [j for j in range(i % 60, 1200, 60) if j != i][:10] for i, x in near.items()) and len(near) == 1200
     assert recommend_top_k(ratings, FactorModel(users, items.limit(0), 10)).count() == 0
+
+
+def test_items_are_placed_by_popularity_in_several_tasks(spark):
+    items = [(i, i * 7 % 50) for i in range(2000)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        places = popularity_places(spark.createDataFrame(items, "item_id long, n_users long"))
+        got = {r["item_id"]: r["place"] for r in places.collect()}
+        tasks = places.groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {i: n for n, (i, _) in enumerate(sorted(items, key=lambda x: (-x[1], x[0])), 1)}
+    assert tasks > 1
