@@ -64,3 +64,8 @@ def temporal_split(ratings: DataFrame, cutoff: int = TEMPORAL_CUTOFF) -> DataFra
     return ratings.withColumn(
         "split", F.when(F.col("ts") >= F.lit(cutoff), "test").otherwise("train")
     )
+
+
+def mark_held_out(ratings: DataFrame, train_weight: float = TRAIN_WEIGHT, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``user_id, item_id, rating`` of every row, and ``held_out``, true for the rows of the test split."""
+    return spread(ratings.select("user_id", "item_id", "rating")).withColumn("held_out", ~is_train(train_weight, seed))

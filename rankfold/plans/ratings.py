@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankfold.operators import matrix, profile, split
+from rankfold.operators import matrix, overlap, profile, split
 from rankfold.operators.changes import dedupe_latest
 from rankfold.session import new_work_dir, tune, write_table
 from rankfold.sources import lines as line_parser
@@ -107,6 +107,12 @@ def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.popular_items(read_ratings(spark, data_dir), 10)
 
 
+def items_rated_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Related titles without a model: for each item, the 10 others whose raters overlap most with its own."""
+    tune(spark)
+    return overlap.items_rated_together(read_ratings(spark, data_dir))
+
+
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     tune(spark)
     return profile.ratings_by_month(read_ratings(spark, data_dir))
@@ -254,3 +260,19 @@ LATEST_RATING_PER_PAIR_SQL = """
 SELECT user_id, item_id, rating, ts FROM ratings
 QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1
 """
+
+ITEMS_RATED_TOGETHER_SQL = """
+WITH pairs AS (SELECT DISTINCT user_id, item_id FROM ratings),
+sizes AS (SELECT item_id, count(*) AS n FROM pairs GROUP BY item_id),
+common AS (
+  SELECT a.item_id, b.item_id AS neighbor_id, count(*) AS n_common
+  FROM pairs a JOIN pairs b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+),
+scored AS (
+  SELECT c.*, n_common / (a.n + b.n - n_common) AS similarity
+  FROM common c JOIN sizes a ON a.item_id = c.item_id JOIN sizes b ON b.item_id = c.neighbor_id
+)
+SELECT item_id, rank, neighbor_id, n_common, similarity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, neighbor_id) AS INTEGER) AS rank FROM scored
+) WHERE rank <= 10
+"""

@@ -189,10 +189,13 @@ def test_approximate_search_leaves_out_rated_items_and_takes_odd_catalogues(spar
     assert approx_similar_items(none, 2).count() == 0 and approx_recommend_top_k(ratings, FactorModel(users, none, 2)).count() == 0
 
 
-def test_als_blocks_grow_with_the_ratings():
+def test_als_buffers_stay_bounded():
+    """Every task keeps a buffer for each pair of a user block and an item block."""
     from rankfold.operators.als import block_count
 
-    assert [block_count(n) for n in (1, 10_000_000, 10_000_001, 5_000_000_000)] == [10, 10, 11, 5000]
+    assert block_count(1) == block_count(1_000_000) == 10
+    assert block_count(10_000_000_000) ** 2 == 1_000_000
+    assert block_count(5_000_000_000) ** 2 < 1_000_000
 
 
 def test_equal_vectors_are_ranked_by_id(spark):

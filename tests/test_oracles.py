@@ -31,6 +31,7 @@ CASES = [
     (ratings_jobs.user_activity, ratings_jobs.USER_ACTIVITY_SQL),
     (ratings_jobs.item_popularity, ratings_jobs.ITEM_POPULARITY_SQL),
     (ratings_jobs.popular_items, ratings_jobs.POPULAR_ITEMS_SQL),
+    (ratings_jobs.items_rated_together, ratings_jobs.ITEMS_RATED_TOGETHER_SQL),
     (ratings_jobs.monthly_volume, ratings_jobs.MONTHLY_VOLUME_SQL),
     (ratings_jobs.latest_rating_per_pair, ratings_jobs.LATEST_RATING_PER_PAIR_SQL),
     (training_jobs.initial_factors, training_jobs.HASHED_INITIAL_FACTORS_SQL),
