@@ -27,7 +27,9 @@ BLOCK_TAGS = frozenset(
 #: Those of them that hold other blocks and have to be closed.
 CONTAINERS = frozenset("article aside details dialog div fieldset figure footer form header main menu nav section table ul ol dl".split())
 #: Containers that never hold the article.
-ASIDE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
+ASIDE_TAGS = frozenset("aside dialog fieldset footer menu nav".split())
+#: Those that never hold an article either; one that begins inside shows that they were not closed.
+UNCLOSED_TAGS = frozenset("dialog fieldset header menu nav".split())
 #: Elements whose text is never shown as part of a text.
 SILENT_TAGS = frozenset("button canvas head iframe noscript object select svg template textarea title".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -74,6 +76,8 @@ STOP_WORDS = frozenset(
 )
 #: Characters from which a block can be judged by its stop words.
 LONG = 70
+#: A form is part of the text if it has this many characters in long blocks, for each of its fields and in all.
+FORM_FIELD_TEXT, FORM_TEXT = 150, 400
 MAX_LINKS, MIN_STOP_WORDS = 0.4, 0.1
 GOOD, BAD, OPEN, UNKNOWN = "good", "bad", "open", "unknown"
 
@@ -88,6 +92,7 @@ class BlockParser(HTMLParser):
         self.linked = self.breaks = self.links = 0
         self.open: list[tuple[str, bool]] = []  # containers, and whether they are surroundings by their tag
         self.named: list[tuple[int, int]] = []  # those that are by their names: place in open, blocks before
+        self.forms: list[list[int]] = []  # place in open, blocks before, fields
         self.has_article = False  # later articles may be comments or teasers, which their container's name tells
         self.silent: list[str] = []
 
@@ -102,6 +107,11 @@ class BlockParser(HTMLParser):
         del self.open[depth:]
         while self.named and self.named[-1][0] >= depth:
             del self.blocks[self.named.pop()[1] :]
+        while self.forms and self.forms[-1][0] >= depth:
+            _, before, fields = self.forms.pop()
+            text = sum(len(text) for text, linked, _ in self.blocks[before:] if len(text) >= LONG and linked <= MAX_LINKS * len(text))
+            if text < max(FORM_TEXT, FORM_FIELD_TEXT * fields):
+                del self.blocks[before:]
 
     def finish(self) -> None:
         self.close()
@@ -114,22 +124,31 @@ class BlockParser(HTMLParser):
             self.parts.append("\n")
             if self.breaks == 2:
                 self.end_block()
-        elif tag in SILENT_TAGS:
-            self.silent.append(tag)
+        elif tag == "input" or tag in SILENT_TAGS:
+            if self.forms and tag in ("input", "select", "textarea") and ("type", "hidden") not in attrs:
+                self.forms[-1][2] += 1
+            if tag != "input":
+                self.silent.append(tag)
         elif tag == "a":
             self.links += 1
         elif tag in BLOCK_TAGS:
             self.end_block()
             if tag == "body":
                 self.silent.clear()
+            elif "select" in self.silent and tag not in ("hr", "option"):
+                del self.silent[self.silent.index("select") :]
             if tag in CONTAINERS:
                 inside = any(name in ("article", "main") for name, _ in self.open)
                 if tag in ("article", "main"):
                     if tag == "main" or not self.has_article:
                         self.named.clear()  # what holds the article is no surroundings, whatever its name
+                        self.forms.clear()
+                        self.open = [(name, aside and name not in UNCLOSED_TAGS) for name, aside in self.open]
                     self.has_article |= tag == "article" and not any(aside for _, aside in self.open)
                 elif any(ASIDE_NAMES.search(value or "") for key, value in attrs if key in ("class", "id", "role")):
                     self.named.append((len(self.open), len(self.blocks)))
+                if tag == "form":
+                    self.forms.append([len(self.open), len(self.blocks), 0])
                 self.open.append((tag, tag in ASIDE_TAGS or tag == "header" and not inside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -182,7 +201,11 @@ def judge_blocks(blocks: list[tuple[str, int, bool]]) -> list[str]:
 def extract_text(html: str | None) -> str:
     """Main text of a page, one line per block; empty where there is none."""
     parser = BlockParser()
-    parser.feed(html or "")
+    html = html or ""
+    # A tag that the page breaks off within is no text, and the parser would look for its end again and again.
+    whole = html.rfind(">") + 1
+    broken = re.search("<[a-zA-Z/!?]", html[whole:])
+    parser.feed(html[: whole + broken.start()] if broken else html)
     parser.finish()
     verdicts = judge_blocks(parser.blocks)
     decided = [i for i, v in enumerate(verdicts) if v != OPEN]

@@ -143,5 +143,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     formats = F.filter("spans", lambda s: s["kind"] != "novel")
     return scan_texts(read_corpus(spark, data_dir)).select(
-        "doc_id", *map(count, KINDS), F.sha2(listed(formats), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id", *[count(kind) for kind in KINDS if kind != "novel"], F.sha2(listed(formats), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"), count("novel"),
     )

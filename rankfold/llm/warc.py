@@ -43,7 +43,7 @@ def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
         "Content-Type: application/http;msgtype=response",
@@ -63,12 +63,12 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = re.compile(r"<urn:page:(-?\d+)>")
+    number = re.compile(r"<urn:page:(-?\d*)>")
     refers = fields.get("WARC-Refers-To")
     url = fields.get("WARC-Target-URI")
     revisit = fields["WARC-Type"] == "revisit"
     return {
-        "page_id": int(number.match(fields["WARC-Record-ID"])[1]),
+        "page_id": int(own) if (own := number.match(fields["WARC-Record-ID"])[1]) else None,
         "url": url and re.sub("%([01][0-9A-F]|20|25|7F)", lambda m: chr(int(m[1], 16)), url),
         "record_type": fields["WARC-Type"],
         "refers_to": int(number.match(refers)[1]) if refers else None,
@@ -83,16 +83,18 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the
     smallest ``page_id`` is stored and the others refer to it. Null html is an
-    empty payload. Repeated rows of the page that is stored are stored again.
+    empty payload. Repeated rows of the page that is stored are stored again, and so
+    is every payload without a ``page_id``. Rows that share a ``page_id`` but not the
+    payload are judged apart.
     """
     spark = pages.sparkSession
     target = qualified(spark, folder)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     body = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    content = pages.select("page_id", "url", body.alias("payload"))
-    digests = content.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", F.sha1("payload").alias("digest"))
+    content = pages.select("page_id", "url", body.alias("payload")).withColumn("digest", F.sha1("payload"))
+    digests = content.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", "digest")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    revisits = digests.join(firsts, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = file = None
@@ -112,7 +114,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
             file.close()
             yield pa.RecordBatch.from_pydict({"name": [name], "size": [size]})
 
-    joined = content.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    joined = content.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
     return write_table(joined.mapInArrow(run, "name string, size long"), f"{folder}/files")
 
 

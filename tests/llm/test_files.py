@@ -103,3 +103,25 @@ def test_a_slice_of_tokens_decodes_alone():
     offsets = codec.offsets(ids)
     assert codec.decode(ids[2:5], offsets[2:5]) == text.encode()[offsets[2] : offsets[5]]
     assert zlib.crc32(codec.decode(ids, offsets)) == zlib.crc32(text.encode())
+
+
+def test_pages_with_one_id_or_none_keep_their_payloads(spark, scratch_dir):
+    """Made-up pages: page 5 was fetched twice with different content, and two rows have no id."""
+    rows = [(3, "u", "A"), (5, "u", "A"), (5, "u", "B"), (None, "u", "A"), (None, None, None)]
+    files = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir)
+    got = [(r["page_id"], r["record_type"], r["refers_to"], r["payload"] and bytes(r["payload"])) for r in warc.read_archives(files).collect()]
+    wanted = [(3, "response", None, b"A"), (5, "revisit", 3, None), (5, "response", None, b"B"), (None, "response", None, b"A"), (None, "response", None, b"")]
+    assert sorted(got, key=repr) == sorted(wanted, key=repr)
+
+
+def test_letters_and_digits_are_those_of_the_library():
+    """With every pair of a letter or digit and another character as one token, the library shows which stay together."""
+    chars = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    kinds = byte_bpe._classes()
+    pattern = r"\p{L}+|\p{N}+|[^\p{L}\p{N}]+"
+    for first, kind in (("a", byte_bpe.LETTER), ("0", byte_bpe.DIGIT)):
+        ranks = {bytes([b]): b for b in range(256)}
+        for i, c in enumerate(chars):
+            ranks.setdefault((first + c).encode(), 256 + i)
+        library = tiktoken.Encoding("pairs", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        assert [c for c in chars if (len(library.encode_ordinary(first + c)) == 1) != (kinds[ord(c)] == kind)] == []

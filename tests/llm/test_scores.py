@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -135,3 +136,31 @@ def test_articles_in_other_languages_are_found(text):
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 1), (1, "u", f"<p>{LONG}</p>", 1), (2, None, "", 1)], "page_id long, url string, html string, text int")
     assert sorted((r["page_id"], r["text"]) for r in main_text.extract_pages(pages).collect()) == [(1, ""), (1, LONG), (2, "")]
+
+
+ARTICLE = "<p>" + "It was the best of times and it was the worst of times, as the story has it, for all of us. " * 6 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<body><form><input type=hidden name=state><div>{ARTICLE}</div><input name=search></form></body>",
+        f"<body><form><input name=q><article>{ARTICLE}</article></form></body>",
+        f"<body><nav><ul><li><a href=/>Home</a></ul><article>{ARTICLE}</article></body>",
+        f"<body><select><option>English<option>German<div>{ARTICLE}</div></body>",
+    ],
+)
+def test_wrapping_forms_and_unclosed_menus_do_not_hide_the_article(page):
+    assert main_text.extract_text(page).startswith("It was the best of times") and "Home" not in main_text.extract_text(page)
+
+
+def test_forms_of_fields_are_dropped():
+    form = "<form><p>Write to us and we will be in touch with you as soon as we can, on any day of the week.</p><input name=a><textarea></textarea></form>"
+    assert "Write to us" not in main_text.extract_text(f"<body>{form}<div>{ARTICLE}</div></body>")
+
+
+def test_broken_markup_takes_time_in_proportion_to_its_length():
+    """A made-up page that ends in a megabyte of tags without an end."""
+    start = time.process_time()
+    assert main_text.extract_text(f"<body>{ARTICLE}" + "<p " * 350_000).startswith("It was the best")
+    assert time.process_time() - start < 20
