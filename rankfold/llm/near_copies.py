@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankfold.llm.elias_fano import write_level
 from rankfold.llm.texts import LOWER, WORD_BYTES, flat_text, hash_pieces, hash_windows, map_batches, mix, pieces, read_corpus, rows_of, with_text
 from rankfold.session import new_work_dir, write_table
 
@@ -232,6 +233,19 @@ def compare_circles(circles: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(meetings, compare, "a long, b long")
 
 
+def listed_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """One text for each of the distinct ``ids`` (``doc_id``), looked up while scanning, so that no other text is shuffled."""
+    key = F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 63) - 1))
+    wanted = write_level(ids.select(key.alias("key"), F.lit(0).alias("value")).distinct(), new_work_dir(docs.sparkSession, "listed"), "int8")
+
+    def pick(batch: pa.RecordBatch):
+        found = wanted.find(batch.column("key").to_numpy())[0] >= 0
+        yield batch.select(["doc_id", "text"]).filter(pa.array(found))
+
+    keyed = with_text(docs).where("doc_id is not null").withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("key", key)
+    return map_batches(keyed, pick, "doc_id long, text string").dropDuplicates(["doc_id"])
+
+
 def group_near_copies(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` per text of ``docs`` (``doc_id, text``), by shingles of ``shingle`` words.
 
@@ -251,8 +265,7 @@ def group_near_copies(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     lists = write_table(rare_lists(texts), new_work_dir(spark, "lists"))
     hubs = lists.groupBy("value").agg(F.min("doc_id").alias("hub"))
     circles = write_table(lists.join(hubs, "value").select("hub", "doc_id").distinct(), new_work_dir(spark, "circles"))
-    needed = circles.select("doc_id").distinct()
-    sets = write_table(shingle_table(with_text(docs).join(needed, "doc_id").dropDuplicates(["doc_id"]), shingle), new_work_dir(spark, "sets"))
+    sets = write_table(shingle_table(listed_texts(docs, circles.select("doc_id")), shingle), new_work_dir(spark, "sets"))
     stars = circles.where("hub != doc_id").toDF("a", "b")
     links = write_table(confirm_links(stars, texts, sets), new_work_dir(spark, "links"))
     placed = circles.join(connected_components(links), "doc_id", "left").join(texts.select("doc_id", "n_shingles"), "doc_id")
