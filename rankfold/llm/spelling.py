@@ -30,7 +30,7 @@ MIN_LETTERS, MIN_COUNT = 7, 2
 FORM_FACTOR = 10
 #: One word in so many loses a letter, as a typing slip would have it.
 SLIPS = 31
-#: Words of one box that a task searches, about; the cuts between boxes are fitted on a sample of this many words.
+#: Words of one box that a task searches, about; the cuts between boxes are fitted on a sample of up to twice this many words.
 BOX_WORDS, SAMPLE_WORDS = 50_000, 100_000
 #: Counted letters: a to z, and six classes for all others.
 CLASSES = 32
@@ -232,7 +232,8 @@ def group_variants(words: DataFrame) -> DataFrame:
     folder = new_work_dir(spark, "spelling")
     words = write_table(words.select("word", "n").where(F.length("word") > 0), f"{folder}/words")
     sizes = {r[0]: r[1] for r in words.groupBy(F.length("word")).count().collect()}
-    sample = words.orderBy(F.xxhash64("word")).limit(SAMPLE_WORDS) if max(sizes.values(), default=0) > BOX_WORDS else words.limit(0)
+    one_in = max(1, sum(sizes.values()) // SAMPLE_WORDS)
+    sample = words.where(F.lit(max(sizes.values(), default=0) > BOX_WORDS) & (F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0))
     boxes = _Boxes(sizes, sample.select("word").toPandas())
     dealt = words.mapInPandas(boxes.deal, "word string, n long, letters int, box int, held boolean")
     near = dealt.groupBy("letters", "box").applyInPandas(_search_box, "word string, n_near long, near_n long, near string")
