@@ -1,6 +1,8 @@
 """Sorted 63-bit keys with values in compact, memory-mapped levels.
 
-A level is a table cut into shards by ranges of keys. In each shard the keys are
+A level is a table cut into shards by ranges of keys. A key is a number, or a context
+and a follower; a shard stores keys relative to its first context, so their product
+may exceed 63 bits over a whole level. In each shard the keys are
 Elias-Fano coded: the low bits of every key lie side by side, and the high bits
 are a monotone sequence of pointers in unary, at about two bits a key. Lookups are
 vectorised: the pointers give the few keys that share the high bits wanted, and a
@@ -11,34 +13,42 @@ from __future__ import annotations
 
 import functools
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankfold.llm.files import create, qualified
 from rankfold.session import write_table
 
 #: Keys of one shard at most.
 SHARD = 4_000_000
+#: Keys that are packed at a time.
+BLOCK = 1 << 18
 HEADER = "<6q"
 
 
+def _pack_low(offsets: np.ndarray, low_bits: int) -> np.ndarray:
+    """The low bits of all ``offsets`` side by side."""
+    low = offsets & np.uint64((1 << low_bits) - 1)
+    place = np.arange(len(low), dtype=np.uint64) * np.uint64(low_bits)
+    word, shift = (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
+    words = np.zeros(-(-len(low) * low_bits // 64) + 1, dtype=np.uint64)
+    np.bitwise_or.at(words, word, low << shift)
+    spill = shift > np.uint64(64 - low_bits)
+    np.bitwise_or.at(words, word[spill] + 1, low[spill] >> (np.uint64(64) - shift[spill]))
+    return words[:-1]
+
+
 def pack_shard(keys: np.ndarray, values: np.ndarray) -> bytes:
     """Bytes of a shard: ascending distinct ``keys`` and their ``values`` (of any fixed-size type)."""
     offsets = (keys - keys[0]).astype(np.uint64)
     n, top = len(keys), int(offsets[-1])
     low_bits = max(1, (top // n).bit_length())
-    low = offsets & np.uint64((1 << low_bits) - 1)
-    place = np.arange(n, dtype=np.uint64) * np.uint64(low_bits)
-    word, shift = (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
-    low_words = np.zeros(n * low_bits // 64 + 2, dtype=np.uint64)
-    np.bitwise_or.at(low_words, word, low << shift)
-    spill = shift > np.uint64(64 - low_bits)
-    np.bitwise_or.at(low_words, word[spill] + 1, low[spill] >> (np.uint64(64) - shift[spill]))
+    # Blocks of a multiple of 64 keys end where a word ends.
+    low_words = np.concatenate([_pack_low(offsets[i : i + BLOCK], low_bits) for i in range(0, n, BLOCK)] + [np.zeros(2, dtype=np.uint64)])
     ones = (offsets >> np.uint64(low_bits)).astype(np.int64) + np.arange(n)
     high = np.zeros((n + (top >> low_bits) + 1) // 64 * 64 + 64, dtype=bool)
     high[ones] = True
@@ -72,6 +82,13 @@ class Shard:
             bits >>= (beyond * width).astype(np.uint64)
         return place - bucket
 
+    def _pointers(self, place: np.ndarray) -> np.ndarray:
+        """Number of pointers in a row from each ``place`` on, 64 at most."""
+        word, shift = place >> 6, (place & 63).astype(np.uint64)
+        after = self.high[np.minimum(word + 1, len(self.high) - 1)] << np.uint64(1) << (np.uint64(63) - shift)
+        zeros = ~(self.high[word] >> shift | after)
+        return np.bitwise_count((zeros & (~zeros + np.uint64(1))) - np.uint64(1)).astype(np.int64)
+
     def _low(self, index: np.ndarray) -> np.ndarray:
         place = index.astype(np.uint64) * np.uint64(self.low_bits)
         word, shift = (place >> np.uint64(6)).astype(np.int64), place & np.uint64(63)
@@ -83,8 +100,10 @@ class Shard:
         offsets = (keys - self.first).astype(np.uint64)
         bucket = (offsets >> np.uint64(self.low_bits)).astype(np.int64)
         wanted = offsets & np.uint64((1 << self.low_bits) - 1)
-        end = self._before(bucket)
         start = np.where(bucket > 0, self._before(np.maximum(bucket - 1, 0)), 0)
+        end = start + self._pointers(start + bucket)
+        full = np.flatnonzero(end - start == 64)
+        end[full] = self._before(bucket[full])
         last = end.copy()
         while len(todo := np.flatnonzero(start < end)):
             middle = (start[todo] + end[todo]) >> 1
@@ -119,46 +138,72 @@ def open_shard(name: str, value_type: str) -> Shard:
     return Shard(pa.memory_map(path).read_buffer() if local else system.open_input_file(path).read_buffer(), value_type)
 
 
+class Ranges:
+    """Ranges of pairs of numbers, given by their ascending first pairs. Second numbers are below ``width``."""
+
+    def __init__(self, firsts: np.ndarray, seconds: np.ndarray, width: int) -> None:
+        self.firsts, place = np.unique(np.asarray(firsts, dtype=np.int64), return_inverse=True)
+        self.width = width
+        self.cuts = place * (width + 1) + np.asarray(seconds, dtype=np.int64)
+
+    def find(self, firsts: np.ndarray, seconds: np.ndarray | int) -> np.ndarray:
+        """Index of the range that each pair falls in, or -1 before the first range."""
+        if not len(self.cuts):
+            return np.full(len(firsts), -1, dtype=np.int64)
+        place = np.searchsorted(self.firsts, firsts, "right") - 1
+        seconds = np.where(self.firsts[place] == firsts, seconds, self.width)
+        return np.searchsorted(self.cuts, place * (self.width + 1) + seconds, "right") - 1
+
+
+def contexts_in_reach(width: int) -> int:
+    """Largest distance between contexts that still gives keys of 63 bits with followers below ``width``."""
+    return (2**63 - width) // width
+
+
 class Level:
-    """All shards of a level; ``shards`` lists their file names, first keys and numbers of keys, in order of keys."""
+    """All shards of a level: their file names, contexts and followers of their first keys, and numbers of keys, in order of keys.
 
-    def __init__(self, shards: list[tuple[str, int, int]], value_type: str) -> None:
-        self.names, self.value_type = [s[0] for s in shards], value_type
-        self.firsts = np.array([s[1] for s in shards], dtype=np.int64)
-        self.starts = np.cumsum([0, *(s[2] for s in shards)])
+    Followers are below ``width``; plain keys are contexts with the follower 0.
+    """
+
+    def __init__(self, shards: list[tuple[str, int, int, int]], value_type: str, width: int = 1) -> None:
+        self.names, self.value_type, self.width = [s[0] for s in shards], value_type, width
+        self.contexts = np.array([s[1] for s in shards], dtype=np.int64)
+        self.ranges = Ranges(self.contexts, [s[2] for s in shards], width)
+        self.starts = np.cumsum([0, *(s[3] for s in shards)])
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, contexts: np.ndarray, followers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Rank in the whole level of each key, or -1, and its value, or 0."""
-        ranks, values = np.full(len(keys), -1, dtype=np.int64), np.zeros(len(keys), dtype=self.value_type)
-        for i, mine in self._owners(keys):
+        ranks, values = np.full(len(contexts), -1, dtype=np.int64), np.zeros(len(contexts), dtype=self.value_type)
+        for i, mine, keys in self._owners(contexts, followers):
             shard = open_shard(self.names[i], self.value_type)
-            index = shard.find(keys[mine])
+            index = shard.find(keys)
             known = index >= 0
             ranks[mine[known]] = self.starts[i] + index[known]
             values[mine[known]] = shard.values[index[known]]
         return ranks, values
 
-    def smaller(self, keys: np.ndarray) -> np.ndarray:
-        """Number of keys in the whole level that are smaller than each of ``keys``."""
-        count = np.zeros(len(keys), dtype=np.int64)
-        for i, mine in self._owners(keys):
-            count[mine] = self.starts[i] + open_shard(self.names[i], self.value_type).smaller(keys[mine])
+    def smaller(self, contexts: np.ndarray, followers: np.ndarray | None = None) -> np.ndarray:
+        """Number of keys in the whole level that are smaller than each of those given."""
+        count = np.zeros(len(contexts), dtype=np.int64)
+        for i, mine, keys in self._owners(contexts, followers):
+            count[mine] = self.starts[i] + open_shard(self.names[i], self.value_type).smaller(keys)
         return count
 
-    def _owners(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard whose range has some of ``keys``, and the places of these."""
-        owner = np.searchsorted(self.firsts, keys, "right") - 1
+    def _owners(self, contexts: np.ndarray, followers: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each shard whose range has some of the keys, the places of these, and the keys as the shard stores them."""
+        followers = np.zeros(len(contexts), dtype=np.int64) if followers is None else followers
+        owner = self.ranges.find(contexts, followers)
         order = np.argsort(owner, kind="stable")
         cuts = np.searchsorted(owner[order], np.arange(len(self.names) + 1))
         for i in np.flatnonzero(np.diff(cuts)):
-            yield i, order[cuts[i] : cuts[i + 1]]
+            mine = order[cuts[i] : cuts[i + 1]]
+            distance = np.minimum(contexts[mine] - self.contexts[i], contexts_in_reach(self.width))
+            yield i, mine, distance * self.width + followers[mine]
 
 
-def write_level(table: DataFrame, folder: str, value_type: str, pack: Callable[[np.ndarray], np.ndarray] | None = None) -> Level:
-    """Write ``table`` (``key, value``; distinct keys of 0 to 2**63-1) as a level. Only the list of its files is held by the driver.
-
-    ``pack`` turns values into what the level stores.
-    """
+def write_level(table: DataFrame, folder: str, value_type: str) -> Level:
+    """Write ``table`` (``key, value``; distinct keys of 0 to 2**63-1) as a level. Only the list of its files is held by the driver."""
     target = qualified(table.sparkSession, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +213,7 @@ def write_level(table: DataFrame, folder: str, value_type: str, pack: Callable[[
             keys, values = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
             name, file = create(target, ".level")
             with file:
-                file.write(pack_shard(keys, (pack(values) if pack else values).astype(value_type)))
+                file.write(pack_shard(keys - keys[0], values.astype(value_type)))
             return pa.RecordBatch.from_pydict({"name": [name], "first": [int(keys[0])], "n": [len(keys)]})
 
         for batch in batches:
@@ -183,4 +228,4 @@ def write_level(table: DataFrame, folder: str, value_type: str, pack: Callable[[
 
     ordered = table.select("key", "value").repartitionByRange("key").sortWithinPartitions("key")
     files = write_table(ordered.mapInArrow(run, "name string, first long, n long"), f"{folder}/files")
-    return Level([tuple(r) for r in files.orderBy(F.col("first")).collect()], value_type)
+    return Level([(r["name"], r["first"], 0, r["n"]) for r in files.orderBy("first").collect()], value_type)

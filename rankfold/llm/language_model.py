@@ -3,9 +3,9 @@
 The model is a trie of three levels in compact memory-mapped files (see
 ``elias_fano``): words, the words that follow them, and the words that follow
 these pairs, all with their counts. Followers are stored relative to their context,
-as ``context rank * number of words + follower rank``, which keeps each level
-sorted and the followers of a context side by side. Tasks map the files they need;
-the model never passes through the driver.
+which keeps each level sorted and the followers of a context side by side. One
+sorted run over all triples writes both levels of followers. Tasks map the files
+they need; the model never passes through the driver.
 
 A word seen ``n`` times after a context has probability ``(n - D) / n(context)`` plus
 its share of what the context has left, which is ``D / n(context)`` for each distinct
@@ -15,7 +15,8 @@ word alone, and there by their own frequency.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm.elias_fano import Level, write_level
+from rankfold.llm.elias_fano import SHARD, Level, Ranges, contexts_in_reach, open_shard, pack_shard, write_level
+from rankfold.llm.files import create, qualified
 from rankfold.llm.texts import LOWER, WORD_BYTES, flat_text, hash_pieces, map_batches, pieces, read_corpus, rows_of, with_text
 from rankfold.session import new_work_dir, write_table
 
@@ -34,8 +36,10 @@ PRIOR = 0.1
 DISCOUNT = 0.75
 #: Counts up to ``EXACT`` are stored as they are, larger ones in so many steps per doubling, all in 16 bits.
 EXACT, STEPS = 1 << 15, 1024
-#: Distinct keys that a task collects before it passes their counts on.
-HELD = 4_000_000
+#: Bytes of text, and tokens of one text, that are looked at together.
+SLICE, WINDOW = 2 << 20, 1 << 20
+#: Tokens whose followers one task sorts, once the corpus is too large for ``spark.sql.shuffle.partitions`` tasks.
+PER_TASK = 64_000_000
 
 
 def pack_counts(counts: np.ndarray) -> np.ndarray:
@@ -51,7 +55,7 @@ def unpack_counts(packed: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``words``: hash -> count; ``pairs`` and ``triples``: context and follower -> packed count."""
+    """``words``: hash -> count; ``pairs``: word and follower -> packed count and number of followers; ``triples``: pair and follower -> packed count."""
 
     words: Level
     n_tokens: int
@@ -63,33 +67,13 @@ class LanguageModel:
         """Probability of words by their own counts."""
         return (counts + PRIOR) / (self.n_tokens + PRIOR * (self.n_words + 1))
 
-    def find_words(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank of each token, or -1, and its count."""
-        distinct, place = np.unique(tokens, return_inverse=True)
-        ranks, counts = self.words.find(distinct)
-        return ranks[place], counts[place]
-
-    def find_followers(self, level: Level, contexts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank in ``level`` of each word after its context, or -1, and its count there. Unknown contexts and words are -1."""
-        found, counts = np.full(len(ranks), -1, dtype=np.int64), np.zeros(len(ranks))
-        known = np.flatnonzero((contexts >= 0) & (ranks >= 0))
-        keys, place = np.unique(contexts[known] * self.n_words + ranks[known], return_inverse=True)
-        at, packed = level.find(keys)
-        found[known], counts[known] = at[place], unpack_counts(packed)[place]
-        return found, counts
-
-    def smooth(self, level: Level, contexts: np.ndarray, totals: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Probability of words seen ``counts`` times after contexts seen ``totals`` times; ``shorter`` is that after a shorter context."""
-        chance = shorter.copy()
-        known = np.flatnonzero(contexts >= 0)
-        distinct, first, place = np.unique(contexts[known], return_index=True, return_inverse=True)
-        followers = np.ones(len(distinct), dtype=np.int64)
-        several = np.flatnonzero(totals[known[first]] > 1)
-        low = distinct[several] * self.n_words
-        followers[several] = level.smaller(low + self.n_words) - level.smaller(low)
-        rest = DISCOUNT * followers[place] * shorter[known]
-        chance[known] = (np.maximum(counts[known] - DISCOUNT, 0) + rest) / totals[known]
-        return chance
+
+def smooth(counts: np.ndarray, totals: np.ndarray, followers: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of words seen ``counts`` times after contexts that were seen ``totals`` times with so many distinct followers.
+
+    ``shorter`` is that after a shorter context, and all there is where ``totals`` is 0.
+    """
+    return np.where(totals > 0, (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * followers * shorter) / np.maximum(totals, 1), shorter)
 
 
 def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,86 +89,225 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, last
 
 
-def _sum_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(x) for x in zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts[order], first)
+def slices(column: pa.Array) -> Iterator[slice]:
+    """Rows of a text column in slices of about ``SLICE`` bytes; a longer text is a slice of its own or ends one."""
+    _, bounds = flat_text(column)
+    starts = np.flatnonzero(np.diff(bounds[:-1] // SLICE, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(column)])
 
 
-def count_keys(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often the keys that ``keys_of`` finds in texts occur: ``key, value``. Tasks add up their own before the shuffle."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each token occurs: ``key, value``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
+    def convert(batch: pa.RecordBatch):
+        for rows in slices(batch.column("text")):
+            keys, counts = np.unique(tokens_of(batch.column("text")[rows])[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "value"])
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            keys, counts = parts[0]
-            for i in range(0, len(keys), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000]) for x in (keys, counts)], names=["key", "value"])
+    return map_batches(with_text(docs), convert, "key long, value long").groupBy("key").agg(F.sum("value").alias("value"))
 
-        for batch in batches:
-            if batch.num_rows:
-                keys = keys_of(batch.column("text"))
-                parts.append(_sum_up([(keys, np.ones(len(keys), dtype=np.int64))]) if len(keys) else (keys, keys))
-                held += len(parts[-1][0])
-            if held >= HELD:
-                parts = [_sum_up(parts)]
-                held = len(parts[0][0])
-                if 2 * held >= HELD:
-                    yield from flush()
-                    parts, held = [], 0
-        if held:
-            parts = [_sum_up(parts)]
-            yield from flush()
 
-    return with_text(docs).mapInArrow(run, "key long, value long").groupBy("key").agg(F.sum("value").alias("value"))
+def share_out(spark: SparkSession, words: Level, n_tokens: int, n_words: int) -> Ranges:
+    """Ranges of pairs of words with about equally many tokens. Only the first pair of each range is held by the driver.
+
+    A frequent word has several ranges, cut by its followers.
+    """
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_tokens // PER_TASK)
+    size = -(-n_tokens // parts)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, start in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = open_shard(name, words.value_type).values
+                total = np.cumsum(counts)
+                marks = np.arange(size, total[-1], size)
+                at = np.searchsorted(total, marks, "right")
+                share = 1 - (total[at] - marks) / counts[at]
+                yield pa.RecordBatch.from_arrays([pa.array(start + at), pa.array((share * n_words).astype(np.int64))], names=["first", "second"])
 
+    files = spark.createDataFrame(list(zip(words.names, words.starts.tolist())), "name string, start long")
+    cuts = [(0, 0), *map(tuple, files.mapInArrow(cut, "first long, second long").orderBy("first", "second").collect())]
+    return Ranges(*zip(*cuts), n_words)
 
-def _shift(values: np.ndarray, before: int) -> np.ndarray:
-    """Value of the token before each one; that of the first is ``before``."""
-    return np.concatenate(([before], values[:-1]))
 
+def find_triples(docs: DataFrame, words: Level, ranges: Ranges) -> DataFrame:
+    """Ranks of neighbouring words, all being known, with their counts: ``part, first, second, third, n``.
 
-def _pair_contexts(pairs: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The pair before each token, or -1 for the first token of a text, which has only one end before it."""
-    contexts = _shift(pairs, -1)
-    contexts[last[:-1] + 1] = -1
-    return contexts
+    A text's first pair begins with an end; behind its last pair, ``third`` is -1.
+    """
 
+    def convert(batch: pa.RecordBatch):
+        for rows in slices(batch.column("text")):
+            tokens = np.concatenate(([END], tokens_of(batch.column("text")[rows])[0], [END]))
+            for at in range(0, len(tokens) - 2, WINDOW):
+                window = tokens[at : at + WINDOW + 2]
+                distinct, place = np.unique(window, return_inverse=True)
+                size = len(distinct)
+                third = np.where(window[1:-1] == END, 0, place[2:] + 1)
+                keys, counts = np.unique((place[:-2] * size + place[1:-1]) * (size + 1) + third, return_counts=True)
+                pair, third = np.divmod(keys, size + 1)
+                ranks, _ = words.find(distinct)
+                first, second = (ranks[x] for x in np.divmod(pair, size))
+                columns = [ranges.find(first, second).astype(np.int32), first, second, np.concatenate(([-1], ranks))[third], counts]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["part", "first", "second", "third", "n"])
+
+    return map_batches(with_text(docs), convert, "part int, first long, second long, third long, n long")
+
+
+class RunningSums:
+    """Adds up rows with equal keys that follow each other, over any number of groups of rows. The last row stays open."""
+
+    def __init__(self, n_keys: int) -> None:
+        self.n_keys, self.open = n_keys, None
+
+    def add(self, columns: list[np.ndarray]) -> list[np.ndarray]:
+        """Finished rows, once ``columns`` follow those before; the first ``n_keys`` columns are keys, the others are added up."""
+        if self.open:
+            columns = [np.concatenate(c) for c in zip(self.open, columns)]
+        changed = np.any([c[1:] != c[:-1] for c in columns[: self.n_keys]], axis=0)
+        first = np.concatenate(([0], np.flatnonzero(changed) + 1))
+        columns = [c[first] if i < self.n_keys else np.add.reduceat(c, first) for i, c in enumerate(columns)]
+        self.open = [c[-1:] for c in columns]
+        return [c[:-1] for c in columns]
+
+
+class LevelFiles:
+    """Writes ascending keys of one level to files of ``SHARD`` keys; ``rows`` describes them."""
+
+    def __init__(self, level: int, folder: str, value_type: str, width: int) -> None:
+        self.level, self.folder, self.value_type, self.width = level, folder, value_type, width
+        self.parts, self.held, self.rows = [], 0, []
+
+    def add(self, contexts: np.ndarray, followers: np.ndarray, values: np.ndarray) -> None:
+        self.parts.append((contexts, followers, values.astype(self.value_type)))
+        self.held += len(contexts)
+        if self.held >= SHARD:
+            self.flush()
+
+    def flush(self) -> None:
+        if not self.held:
+            return
+        contexts, followers, values = (np.concatenate(x) for x in zip(*self.parts))
+        self.parts, self.held = [], 0
+        far = np.flatnonzero(np.diff((contexts - contexts[0]) // contexts_in_reach(self.width))) + 1
+        for a, b in zip([0, *far], [*far, len(contexts)]):
+            name, file = create(self.folder, ".level")
+            with file:
+                file.write(pack_shard((contexts[a:b] - contexts[a]) * self.width + followers[a:b], values[a:b]))
+            self.rows.append((self.level, name, int(contexts[a]), int(followers[a]), int(b - a)))
+
+
+FILES_SCHEMA = "task string, level long, name string, context long, follower long, n long"
+
+
+def write_followers(triples: DataFrame, folder: str, n_parts: int, n_words: int) -> tuple[Level, Level]:
+    """Levels of pairs and of triples from ``find_triples``. Only the list of their files is held by the driver."""
+    target = qualified(triples.sparkSession, folder)
 
-def _pair_keys(model: LanguageModel, column: pa.Array) -> np.ndarray:
-    """Keys of all pairs of neighbours, all words being known."""
-    ranks, _ = model.find_words(tokens_of(column)[0])
-    return _shift(ranks, ranks[-1]) * model.n_words + ranks
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_triple, by_pair, n_pairs, last = RunningSums(3), RunningSums(2), 0, (-1, -1)
+        pair_files, triple_files = LevelFiles(2, target, "<u4", n_words), LevelFiles(3, target, "<u2", n_words)
+
+        def take(first: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray) -> None:
+            nonlocal n_pairs, last
+            if not len(first):
+                return
+            new = (np.diff(first, prepend=last[0]) != 0) | (np.diff(second, prepend=last[1]) != 0)
+            pairs = n_pairs - 1 + np.cumsum(new)
+            n_pairs, last = int(pairs[-1]) + 1, (first[-1], second[-1])
+            inside = third >= 0
+            triple_files.add(pairs[inside], third[inside], pack_counts(n[inside]))
+            close(by_pair.add([first, second, n, inside.astype(np.int64)]))
+
+        def close(pairs: list[np.ndarray]) -> None:
+            first, second, n, followers = pairs
+            pair_files.add(first, second, pack_counts(n) | pack_counts(followers) << 16)
+
+        for group in grouped(batches, WINDOW):
+            take(*by_triple.add(group))
+        if by_triple.open:
+            take(*by_triple.open)
+            close(by_pair.open)
+        pair_files.flush()
+        triple_files.flush()
+        task = uuid.uuid4().hex
+        rows = [(task, *row) for row in pair_files.rows + triple_files.rows]
+        if rows:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["task", "level", "name", "context", "follower", "n"])
+
+    ordered = triples.repartitionById(n_parts, F.col("part")).select("first", "second", "third", "n").sortWithinPartitions("first", "second", "third")
+    files = write_table(ordered.mapInArrow(run, FILES_SCHEMA), f"{folder}/files").orderBy("level", "context", "follower").collect()
+    pairs = [r for r in files if r["level"] == 2]
+    before, n_pairs = {}, 0
+    for r in pairs:
+        before.setdefault(r["task"], n_pairs)
+        n_pairs += r["n"]
+    # Each task numbered its pairs from 0.
+    triples = sorted((before[r["task"]] + r["context"], r["follower"], r["name"], r["n"]) for r in files if r["level"] == 3)
+    return (
+        Level([(r["name"], r["context"], r["follower"], r["n"]) for r in pairs], "<u4", n_words),
+        Level([(name, context, follower, n) for context, follower, name, n in triples], "<u2", n_words),
+    )
 
 
-def _triple_keys(model: LanguageModel, column: pa.Array) -> np.ndarray:
-    """Keys of all triples of neighbours, all pairs being known."""
-    tokens, last = tokens_of(column)
-    ranks, _ = model.find_words(tokens)
-    contexts = _pair_contexts(model.find_followers(model.pairs, _shift(ranks, ranks[-1]), ranks)[0], last)
-    inside = contexts >= 0
-    return contexts[inside] * model.n_words + ranks[inside]
+def grouped(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
+    """Columns of ``batches`` in groups of at least ``size`` rows, but for the last."""
+    parts, held = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            parts.append([c.to_numpy() for c in batch.columns])
+            held += batch.num_rows
+        if held >= size:
+            yield [np.concatenate(c) for c in zip(*parts)]
+            parts, held = [], 0
+    if parts:
+        yield [np.concatenate(c) for c in zip(*parts)]
 
 
 def learn_language(docs: DataFrame) -> LanguageModel:
     """Model of all ``docs`` (``doc_id, text``). Null and empty texts are just an end; without texts, all words are unseen."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "language")
-    counted = write_table(count_keys(docs, lambda column: tokens_of(column)[0]), f"{folder}/words")
+    counted = write_table(count_words(docs), f"{folder}/words")
     total = counted.agg(F.coalesce(F.sum("value"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     model = LanguageModel(write_level(counted, f"{folder}/level1", "<i8"), total["n"], total["v"])
-    if not total["n"]:
-        return model
-    model.pairs = write_level(count_keys(docs, lambda column: _pair_keys(model, column)), f"{folder}/level2", "<u2", pack_counts)
-    if int(model.pairs.starts[-1]) * model.n_words >= 1 << 63:
-        raise ValueError("the corpus has too many distinct pairs of words for 63-bit keys of triples")
-    model.triples = write_level(count_keys(docs, lambda column: _triple_keys(model, column)), f"{folder}/level3", "<u2", pack_counts)
+    if total["n"]:
+        ranges = share_out(spark, model.words, model.n_tokens, model.n_words)
+        triples = find_triples(docs, model.words, ranges)
+        model.pairs, model.triples = write_followers(triples, f"{folder}/followers", len(ranges.cuts), model.n_words)
     return model
 
 
+def token_chances(tokens: np.ndarray, last: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token: its count, and its probability by itself and after the words before it. ``last`` are the ends of texts."""
+    distinct, place = np.unique(tokens, return_inverse=True)
+    ranks, counts = model.words.find(distinct)
+    single = model.single(counts)
+    if model.pairs is None:
+        return counts[place], single[place], single[place]
+    followers = np.where(ranks >= 0, model.pairs.smaller(ranks + 1) - model.pairs.smaller(ranks), 0)
+
+    pairs, pair_place = np.unique(np.concatenate((place[-1:], place[:-1])) * len(distinct) + place, return_inverse=True)
+    first, second = np.divmod(pairs, len(distinct))
+    pair_ranks, packed = np.full(len(pairs), -1, dtype=np.int64), np.zeros(len(pairs), dtype="<u4")
+    known = np.flatnonzero((ranks[first] >= 0) & (ranks[second] >= 0))
+    pair_ranks[known], packed[known] = model.pairs.find(ranks[first[known]], ranks[second[known]])
+    pair_counts, pair_followers = unpack_counts(packed & 0xFFFF), unpack_counts(packed >> 16)
+    chance = smooth(pair_counts, counts[first], followers[first], single[second])[pair_place]
+
+    # The first token of a text has only an end before it, and keeps its probability after that.
+    later = np.ones(len(tokens), dtype=bool)
+    later[0] = later[last[:-1] + 1] = False
+    later = np.flatnonzero(later)
+    later = later[pair_ranks[pair_place[later - 1]] >= 0]
+    context = pair_place[later - 1]
+    word = ranks[place[later]]
+    seen, triple_counts = np.flatnonzero(word >= 0), np.zeros(len(later))
+    triple_counts[seen] = unpack_counts(model.triples.find(pair_ranks[context[seen]], word[seen])[1])
+    chance[later] = smooth(triple_counts, pair_counts[context], pair_followers[context], chance[later])
+    return counts[place], single[place], chance
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` per text.
 
@@ -194,22 +317,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def convert(batch: pa.RecordBatch):
-        tokens, last = tokens_of(batch.column("text"))
-        ranks, counts = model.find_words(tokens)
-        chance = model.single(counts)
-        base = np.log10(chance)
-        if model.pairs is not None:
-            before = _shift(ranks, ranks[-1])
-            pairs, n_pairs = model.find_followers(model.pairs, before, ranks)
-            chance = model.smooth(model.pairs, before, _shift(counts, counts[-1]), n_pairs, chance)
-            contexts = _pair_contexts(pairs, last)
-            _, n_triples = model.find_followers(model.triples, contexts, ranks)
-            chance = model.smooth(model.triples, contexts, _shift(n_pairs, 0), n_triples, chance)
-        score = np.log10(chance)
-        first = np.concatenate(([0], last[:-1] + 1))
-        sums = [np.add.reduceat(x, first) for x in ((counts > 0).astype(np.int64), base, score)]
-        columns = [batch.column("doc_id"), pa.array(last - first + 1), *map(pa.array, sums)]
-        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        for rows in slices(batch.column("text")):
+            tokens, last = tokens_of(batch.column("text")[rows])
+            counts, single, chance = token_chances(tokens, last, model)
+            first = np.concatenate(([0], last[:-1] + 1))
+            sums = [np.add.reduceat(x, first) for x in ((counts > 0).astype(np.int64), np.log10(single), np.log10(chance))]
+            columns = [batch.column("doc_id")[rows], pa.array(last - first + 1), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return map_batches(with_text(docs), convert, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 

@@ -85,16 +85,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+#: Masks that leave the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
+
+
 def hash_pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each piece: a sum of its bytes, each times a multiplier for its position."""
+    """64-bit hash of each piece: its blocks of eight bytes are mixed with their positions and added up."""
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
+    padded = np.concatenate((data, np.zeros(8, dtype=np.uint8)))
+    blocks = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     lengths = ends - starts
-    firsts = np.cumsum(lengths) - lengths
-    within = np.arange(int(lengths.sum())) - np.repeat(firsts, lengths)
-    chars = data[within + np.repeat(starts, lengths)].astype(np.uint64) + np.uint64(1)
-    chars *= _multipliers(int(lengths.max()))[within]
-    return mix(np.add.reduceat(chars, firsts))
+    counts = (lengths + 7) >> 3
+    firsts = np.cumsum(counts) - counts
+    within = np.arange(int(counts.sum())) - np.repeat(firsts, counts)
+    left = np.minimum(np.repeat(lengths, counts) - 8 * within, 8)
+    values = blocks[np.repeat(starts, counts) + 8 * within] & _FIRST_BYTES[left]
+    values = mix(values + (within + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return mix(np.add.reduceat(values, firsts) + lengths.astype(np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 
 def rows_of(positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
