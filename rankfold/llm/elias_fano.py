@@ -142,7 +142,8 @@ class Ranges:
     """Ranges of pairs of numbers, given by their ascending first pairs. Second numbers are below ``width``."""
 
     def __init__(self, firsts: np.ndarray, seconds: np.ndarray, width: int) -> None:
-        self.firsts, place = np.unique(np.asarray(firsts, dtype=np.int64), return_inverse=True)
+        self.starts = np.asarray(firsts, dtype=np.int64)
+        self.firsts, place = np.unique(self.starts, return_inverse=True)
         self.width = width
         self.cuts = place * (width + 1) + np.asarray(seconds, dtype=np.int64)
 

@@ -38,6 +38,8 @@ DISCOUNT = 0.75
 EXACT, STEPS = 1 << 15, 1024
 #: Bytes of text, and tokens of one text, that are looked at together.
 SLICE, WINDOW = 2 << 20, 1 << 20
+#: Bits for the count of a triple in one window.
+COUNT_BITS = 21
 #: Tokens whose followers one task sorts, once the corpus is too large for ``spark.sql.shuffle.partitions`` tasks.
 PER_TASK = 64_000_000
 
@@ -131,9 +133,11 @@ def share_out(spark: SparkSession, words: Level, n_tokens: int, n_words: int) ->
 
 
 def find_triples(docs: DataFrame, words: Level, ranges: Ranges) -> DataFrame:
-    """Ranks of neighbouring words, all being known, with their counts: ``part, first, second, third, n``.
+    """Triples of neighbouring words, all being known, with their counts: ``part, pair, third``.
 
-    A text's first pair begins with an end; behind its last pair, ``third`` is -1.
+    ``part`` is one of ``ranges``, and ``pair`` holds the ranks of two words relative to it. ``third`` is one more
+    than the rank of the next word, or 0 behind a text's last pair, and has the count in its last ``COUNT_BITS``.
+    A text's first pair begins with an end.
     """
 
     def convert(batch: pa.RecordBatch):
@@ -148,10 +152,12 @@ def find_triples(docs: DataFrame, words: Level, ranges: Ranges) -> DataFrame:
                 pair, third = np.divmod(keys, size + 1)
                 ranks, _ = words.find(distinct)
                 first, second = (ranks[x] for x in np.divmod(pair, size))
-                columns = [ranges.find(first, second).astype(np.int32), first, second, np.concatenate(([-1], ranks))[third], counts]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["part", "first", "second", "third", "n"])
+                part = ranges.find(first, second)
+                pair = (first - ranges.starts[part]) * ranges.width + second
+                third = np.concatenate(([0], ranks + 1))[third] << COUNT_BITS | counts
+                yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(pair), pa.array(third)], names=["part", "pair", "third"])
 
-    return map_batches(with_text(docs), convert, "part int, first long, second long, third long, n long")
+    return map_batches(with_text(docs), convert, "part int, pair long, third long")
 
 
 class RunningSums:
@@ -200,31 +206,31 @@ class LevelFiles:
 FILES_SCHEMA = "task string, level long, name string, context long, follower long, n long"
 
 
-def write_followers(triples: DataFrame, folder: str, n_parts: int, n_words: int) -> tuple[Level, Level]:
+def write_followers(triples: DataFrame, folder: str, ranges: Ranges) -> tuple[Level, Level]:
     """Levels of pairs and of triples from ``find_triples``. Only the list of their files is held by the driver."""
-    target = qualified(triples.sparkSession, folder)
+    target, n_words = qualified(triples.sparkSession, folder), ranges.width
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_triple, by_pair, n_pairs, last = RunningSums(3), RunningSums(2), 0, (-1, -1)
+        by_triple, by_pair, start, n_pairs, last = RunningSums(2), RunningSums(1), 0, 0, -1
         pair_files, triple_files = LevelFiles(2, target, "<u4", n_words), LevelFiles(3, target, "<u2", n_words)
 
-        def take(first: np.ndarray, second: np.ndarray, third: np.ndarray, n: np.ndarray) -> None:
+        def take(pair: np.ndarray, third: np.ndarray, n: np.ndarray) -> None:
             nonlocal n_pairs, last
-            if not len(first):
-                return
-            new = (np.diff(first, prepend=last[0]) != 0) | (np.diff(second, prepend=last[1]) != 0)
-            pairs = n_pairs - 1 + np.cumsum(new)
-            n_pairs, last = int(pairs[-1]) + 1, (first[-1], second[-1])
-            inside = third >= 0
-            triple_files.add(pairs[inside], third[inside], pack_counts(n[inside]))
-            close(by_pair.add([first, second, n, inside.astype(np.int64)]))
+            if len(pair):
+                places = n_pairs - 1 + np.cumsum(np.diff(pair, prepend=last) != 0)
+                n_pairs, last = int(places[-1]) + 1, pair[-1]
+                inside = third > 0
+                triple_files.add(places[inside], third[inside] - 1, pack_counts(n[inside]))
+                close(by_pair.add([pair, n, inside.astype(np.int64)]))
 
         def close(pairs: list[np.ndarray]) -> None:
-            first, second, n, followers = pairs
-            pair_files.add(first, second, pack_counts(n) | pack_counts(followers) << 16)
+            pair, n, followers = pairs
+            first, second = np.divmod(pair, n_words)
+            pair_files.add(start + first, second, pack_counts(n) | pack_counts(followers) << 16)
 
-        for group in grouped(batches, WINDOW):
-            take(*by_triple.add(group))
+        for part, pair, third in grouped(batches, WINDOW):
+            start = ranges.starts[part[0]]
+            take(*by_triple.add([pair, third >> COUNT_BITS, third & (1 << COUNT_BITS) - 1]))
         if by_triple.open:
             take(*by_triple.open)
             close(by_pair.open)
@@ -235,7 +241,7 @@ def write_followers(triples: DataFrame, folder: str, n_parts: int, n_words: int)
         if rows:
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["task", "level", "name", "context", "follower", "n"])
 
-    ordered = triples.repartitionById(n_parts, F.col("part")).select("first", "second", "third", "n").sortWithinPartitions("first", "second", "third")
+    ordered = triples.repartitionById(len(ranges.cuts), F.col("part")).sortWithinPartitions("pair", "third")
     files = write_table(ordered.mapInArrow(run, FILES_SCHEMA), f"{folder}/files").orderBy("level", "context", "follower").collect()
     pairs = [r for r in files if r["level"] == 2]
     before, n_pairs = {}, 0
@@ -274,7 +280,7 @@ def learn_language(docs: DataFrame) -> LanguageModel:
     if total["n"]:
         ranges = share_out(spark, model.words, model.n_tokens, model.n_words)
         triples = find_triples(docs, model.words, ranges)
-        model.pairs, model.triples = write_followers(triples, f"{folder}/followers", len(ranges.cuts), model.n_words)
+        model.pairs, model.triples = write_followers(triples, f"{folder}/followers", ranges)
     return model
 
 
