@@ -305,7 +305,9 @@ def token_chances(tokens: np.ndarray, last: np.ndarray, model: LanguageModel) ->
     later = np.ones(len(tokens), dtype=bool)
     later[0] = later[last[:-1] + 1] = False
     later = np.flatnonzero(later)
-    later = later[pair_ranks[pair_place[later - 1]] >= 0]
+    contexts = pair_ranks[pair_place[later - 1]]
+    # In order of contexts, so that neighbouring lookups read neighbouring keys.
+    later = later[np.argsort(contexts)[np.count_nonzero(contexts < 0) :]]
     context = pair_place[later - 1]
     word = ranks[place[later]]
     seen, triple_counts = np.flatnonzero(word >= 0), np.zeros(len(later))
