@@ -50,11 +50,11 @@ def pack_shard(keys: np.ndarray, values: np.ndarray) -> bytes:
     # Blocks of a multiple of 64 keys end where a word ends.
     low_words = np.concatenate([_pack_low(offsets[i : i + BLOCK], low_bits) for i in range(0, n, BLOCK)] + [np.zeros(2, dtype=np.uint64)])
     ones = (offsets >> np.uint64(low_bits)).astype(np.int64) + np.arange(n)
-    high = np.zeros((n + (top >> low_bits) + 1) // 64 * 64 + 64, dtype=bool)
+    high = np.zeros((n + (top >> low_bits) + 1) // 128 * 128 + 128, dtype=bool)
     high[ones] = True
     high_words = np.packbits(high, bitorder="little").view(np.uint64)
     counts = np.bitwise_count(high_words).astype(np.int64)
-    zeros = np.arange(len(counts)) * 64 - (np.cumsum(counts) - counts)
+    zeros = (np.arange(len(counts)) * 64 - (np.cumsum(counts) - counts)).astype(np.int32)
     head = struct.pack(HEADER, n, int(keys[0]), top, low_bits, len(low_words), len(high_words))
     return head + b"".join(x.tobytes() for x in (low_words, high_words, zeros, values))
 
@@ -67,12 +67,12 @@ class Shard:
         at = struct.calcsize(HEADER)
         self.low = np.frombuffer(data, np.uint64, low, at)
         self.high = np.frombuffer(data, np.uint64, high, at + 8 * low)
-        self.zeros = np.frombuffer(data, np.int64, high, at + 8 * (low + high))
-        self.values = np.frombuffer(data, value_type, self.n, at + 8 * (low + 2 * high))
+        self.zeros = np.frombuffer(data, np.int32, high, at + 8 * (low + high))
+        self.values = np.frombuffer(data, value_type, self.n, at + 8 * (low + high) + 4 * high)
 
     def _before(self, bucket: np.ndarray) -> np.ndarray:
         """Number of keys whose high bits are at most ``bucket``: the place of a zero among the pointers, less the zeros before."""
-        word = np.searchsorted(self.zeros, bucket, "right") - 1
+        word = np.searchsorted(self.zeros, bucket.astype(np.int32), "right") - 1
         left, bits, place = bucket - self.zeros[word], ~self.high[word], word * 64
         for width in (32, 16, 8, 4, 2, 1):
             found = np.bitwise_count(bits & np.uint64((1 << width) - 1)).astype(np.int64)
