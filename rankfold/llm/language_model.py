@@ -36,7 +36,7 @@ PRIOR = 0.1
 DISCOUNT = 0.75
 #: Counts up to ``EXACT`` are stored as they are, larger ones in so many steps per doubling, all in 16 bits.
 EXACT, STEPS = 1 << 15, 1024
-#: Bytes of text, and tokens of one text, that are looked at together.
+#: Bytes of text that are scored together, and tokens whose triples are counted together.
 SLICE, WINDOW = 2 << 20, 1 << 20
 #: Bits for the count of a triple in one window.
 COUNT_BITS = 21

@@ -137,6 +137,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 #: Deviation that each component may always show, added to the scatter found. It is narrow for symbols,
 #: which prose hardly has, and wide for digits and repeats, which vary with the subject.
 FLOOR = np.array([0.05, 0.02, 0.05, 0.08, 0.05, 0.15])
+#: Texts from which an estimate is so uncertain that this deviation counts twice; with more texts the addition fades.
+FEW = 10
 MODEL_SCHEMA = "grp string, centre array<double>, precision array<double>"
 
 
@@ -152,18 +154,17 @@ def assign_groups(stats: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
 
     A text counts for its source within its language, for its language, and for
     all texts. It is judged by the first of these with at least ``min_group``
-    texts that pass the plain limits, and by none (null) where even all are fewer.
+    texts that pass the plain limits, and by all texts where none has as many.
     """
     levels = F.array(F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]"))
     sizes = stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
     per_lang = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    total = sizes.agg(F.sum("n").alias("n_all"))
-    named = sizes.join(per_lang, "lang").join(total, how="left").select(
+    named = sizes.join(per_lang, "lang").select(
         "lang",
         "source",
         levels.alias("levels"),
         F.when(F.col("n") >= min_group, levels[0]).when(F.col("n_lang") >= min_group, levels[1])
-        .when(F.col("n_all") >= min_group, levels[2]).alias("grp"),
+        .otherwise(levels[2]).alias("grp"),
     )
     return stats.join(write_table(named, new_work_dir(stats.sparkSession, "groups")), ["lang", "source"])
 
@@ -175,7 +176,7 @@ def _fit(sums: pd.DataFrame) -> pd.DataFrame:
     for grp, n, s, p in sums[["grp", "n", "sums", "products"]].itertuples(index=False):
         mean = np.array(s) / n
         cov = np.array(p).reshape(dims, dims) / n - np.outer(mean, mean)
-        rows.append((grp, mean, np.linalg.inv(cov + np.diag(FLOOR**2)).ravel()))
+        rows.append((grp, mean, np.linalg.inv(cov + np.diag(FLOOR**2 * (1 + FEW / n))).ravel()))
     return pd.DataFrame(rows, columns=["grp", "centre", "precision"])
 
 
