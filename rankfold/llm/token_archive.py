@@ -18,6 +18,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,7 @@ PAIR_BITS = 18
 TRUST_BITS = 3
 MOST_TRUST = (1 << TRUST_BITS) - 1
 HEADER = "<4sIIIIII"
-MARK = b"TOK1"
+MARK = b"TOK2"
 LOW_16, LOW_32 = np.uint64(16), np.uint64((1 << 32) - 1)
 
 
@@ -57,7 +58,8 @@ class Coder:
             for _ in range(4):
                 self.code = self.code << LOW_16 | self._next(np.arange(lanes))
         else:
-            self.words, self.at = np.zeros((lanes, 3 * LANE + 8), dtype=np.uint16), np.zeros(lanes, dtype=np.int64)
+            # Lanes advance at about the same pace, so words of the same position lie together.
+            self.words, self.at = np.zeros((3 * LANE + 8, lanes), dtype=np.uint16), np.zeros(lanes, dtype=np.int64)
 
     def _next(self, lanes: np.ndarray) -> np.ndarray:
         words = self.words[self.at[lanes]].astype(np.uint64)
@@ -70,34 +72,41 @@ class Coder:
         return np.minimum(place, np.uint64((1 << bits) - 1)).astype(np.int64)
 
     def narrow(self, lanes: slice | np.ndarray, first: np.ndarray, share: np.ndarray, bits: int) -> None:
-        """Code the interval of ``share`` from ``first`` on, of 2**bits. A slice of ``lanes`` starts at the first lane."""
+        """Code the interval of ``share`` from ``first`` on, of 2**bits.
+
+        Ranges exceed 2**32 after ``settle``, which leaves room for 31 bits before it must be called again.
+        """
         unit = self.range[lanes] >> np.uint64(bits)
-        low = self.low[lanes] + first * unit
-        width = share * unit
-        self.low[lanes], self.range[lanes] = low, width
+        self.low[lanes] += first * unit
+        self.range[lanes] = share * unit
+
+    def settle(self, active: int) -> None:
+        """Write or read the words that the first ``active`` lanes have settled, until all their ranges exceed 2**32."""
+        lanes, low, width = None, self.low[:active], self.range[:active]
         while True:
             settled = (low ^ (low + width)) >> np.uint64(48) == 0
             due = np.flatnonzero(settled | (width <= LOW_32))
             if not len(due):
                 return
-            lanes = due if isinstance(lanes, slice) else lanes[due]
+            lanes = due if lanes is None else lanes[due]
             low, width = low[due], np.where(settled[due], width[due], (~low[due] + np.uint64(1)) & LOW_32)
             if self.reading:
                 self.code[lanes] = self.code[lanes] << LOW_16 | self._next(lanes)
             else:
-                self.words[lanes, self.at[lanes]] = low >> np.uint64(48)
+                self.words[self.at[lanes], lanes] = low >> np.uint64(48)
                 self.at[lanes] += 1
             low, width = low << LOW_16, width << LOW_16
             self.low[lanes], self.range[lanes] = low, width
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
         """Words of all lanes, one lane after the other, and their number per lane."""
-        last = self.low + LOW_32
+        # Whatever follows these 48 bits, the value stays inside a range of more than 2**32.
+        last = self.low + np.uint64((1 << 16) - 1)
         lanes = np.arange(len(last))
-        for shift in (48, 32):
-            self.words[lanes, self.at] = (last >> np.uint64(shift)).astype(np.uint16)
+        for shift in (48, 32, 16):
+            self.words[self.at, lanes] = (last >> np.uint64(shift)).astype(np.uint16)
             self.at += 1
-        return self.words[np.arange(self.words.shape[1]) < self.at[:, None]], self.at
+        return self.words.T[np.arange(len(self.words)) < self.at[:, None]], self.at
 
 
 class Model:
@@ -142,11 +151,10 @@ class Model:
             table[place] = fresh + np.minimum(trust + 1, MOST_TRUST) * right
 
 
-def _code(n: int, size: int, coder: Coder, lane: int, ids: np.ndarray) -> None:
-    """Code ``ids`` lane by lane, or fill them in when the coder reads."""
+def _code(n: int, size: int, coder: Coder, grid: np.ndarray) -> None:
+    """Code the ``n`` ids of ``grid``, one column per lane, or fill them in when the coder reads."""
     model = Model(size)
-    lanes = -(-n // lane)
-    grid = ids.reshape(lanes, lane).T
+    lane, lanes = grid.shape
     before = last = np.zeros(lanes, dtype=np.int64)
     shown = 0
     for step in range(lane):
@@ -177,6 +185,7 @@ def _code(n: int, size: int, coder: Coder, lane: int, ids: np.ndarray) -> None:
             grid[step, :active] = now
         unforeseen = now[rest]
         coder.narrow(rest, model.first.take(unforeseen), model.width.take(unforeseen), ID_BITS)
+        coder.settle(active)
         model.learn(last, pair, after_two, after_one, outcome, now)
         before, last = last, now
 
@@ -192,7 +201,7 @@ def pack_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, size:
     coder = Coder(lanes)
     padded = np.zeros(lanes * lane, dtype=np.int64)
     padded[:n] = ids
-    _code(n, size, coder, lane, padded)
+    _code(n, size, coder, np.ascontiguousarray(padded.reshape(lanes, lane).T))
     words, counts = coder.finish()
     index = zlib.compress(doc_ids.astype("<i8").tobytes() + lengths.astype("<u4").tobytes() + counts.astype("<u2").tobytes())
     body = index + words.astype("<u2").tobytes()
@@ -212,9 +221,9 @@ def unpack_block(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = np.zeros((body_size - index_size) // 2 + 8, dtype=np.uint16)
     words[:-8] = np.frombuffer(body, dtype="<u2", offset=index_size)
     lane = _lane(n)
-    ids = np.zeros(len(counts) * lane, dtype=np.int64)
-    _code(n, size, Coder(len(counts), words, np.cumsum(counts) - counts), lane, ids)
-    return doc_ids, lengths, ids[:n]
+    grid = np.zeros((lane, len(counts)), dtype=np.int64)
+    _code(n, size, Coder(len(counts), words, np.cumsum(counts) - counts), grid)
+    return doc_ids, lengths, grid.T.ravel()[:n]
 
 
 class WordTokenizer(dict):
@@ -225,8 +234,9 @@ class WordTokenizer(dict):
     cache is begun anew after ``cache_size`` words.
     """
 
-    #: Letters in a row, which the library's normaliser and word splitter leave as they are, and punctuation after them.
-    PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,;:!?#*$%&|<>]*)")
+    #: Letters in a row, which the library's normaliser and word splitter leave as they are, and what may follow them.
+    LETTERS = re.compile("[a-zß-öø-ÿ]+")
+    PUNCTUATION = b".,;:!?#*$%&|<>"
 
     def __init__(self, definition: str, cache_size: int = 900_000) -> None:
         super().__init__()
@@ -243,17 +253,17 @@ class WordTokenizer(dict):
         self.spelling = {code: split(chr(code))[0][0] for code in range(0xDF, 0x100)}
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = self.PLAIN.fullmatch(text)
-        if plain and plain[2]:
-            found = self[plain[1].encode()] + self[plain[2].encode()]
+        stem = word.rstrip(self.PUNCTUATION)
+        # For bytes, isalpha looks for ASCII letters.
+        text = stem.decode()
+        if not stem.isalpha():
+            text = text.translate(self.spelling) if self.LETTERS.fullmatch(text) else None
+        if text is None:
+            found = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        elif len(stem) < len(word):
+            found = self[stem] + self[word[len(stem) :]]
         else:
-            if plain:
-                tokens = self.model.tokenize(text if text.isascii() else text.translate(self.spelling))
-                ids = [token.id for token in tokens]
-            else:
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            found = struct.pack(f"<{len(ids)}I", *ids)
+            found = array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
         self[word] = found
         return found
 
