@@ -114,11 +114,32 @@ def read_profile(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- rating changes ---------------------------------------------------------------
 
 
-def _versions(spark: SparkSession, out_dir: str) -> list[int]:
-    """Complete versions of a merged table, in ascending order."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/version=*/_SUCCESS")
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in found or [])
+_MERGED = "user_id bigint, item_id bigint, changed_at timestamp, change_id bigint, op string, rating double, ts bigint"
+#: Ratings of a merged table's part, by which the number of parts is chosen when the table is made.
+PART_ROWS = 1_000_000
+
+
+def _matching(spark: SparkSession, pattern: str) -> list[tuple[str, ...]]:
+    """Last two names of each path that matches ``pattern``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [tuple(f.getPath().toString().split("/")[-2:]) for f in found or []]
+
+
+def _part_versions(spark: SparkSession, out_dir: str, last: int | None = None) -> dict[int, list[int]]:
+    """Complete versions of each part of a merged table, in ascending order, up to version ``last``."""
+    complete = {folder for folder, _ in _matching(spark, f"{out_dir}/version=*/_SUCCESS")}
+    versions = {}
+    for folder, name in _matching(spark, f"{out_dir}/version=*/part=*"):
+        version = int(folder.split("=")[1])
+        if folder in complete and (last is None or version <= last):
+            versions.setdefault(int(name.split("=")[1]), []).append(version)
+    return {part: sorted(found) for part, found in versions.items()}
+
+
+def _read_parts(spark: SparkSession, out_dir: str, versions: dict[int, int]) -> DataFrame:
+    paths = [f"{out_dir}/version={version}/part={part}" for part, version in versions.items()]
+    return spark.read.schema(_MERGED).parquet(*paths) if paths else spark.createDataFrame([], _MERGED)
 
 
 def start_merge(
@@ -129,52 +150,71 @@ def start_merge(
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
+    part_rows: int = PART_ROWS,
 ) -> StreamingQuery:
     """Merge the change stream into the ratings table in ``out_dir``, which starts as ``base``.
 
-    Micro-batch ``n`` turns version ``n`` of the table into version ``n + 1``, so a
-    batch that runs again after a failure starts from the same rows. A version
-    keeps the winning change of each pair (latest ``changed_at``, ties to the
-    larger ``change_id``), deletions included: a late older change never
-    overrides a newer one, and repeated deliveries change nothing. The last two
-    versions are kept; older ones are deleted if this call wrote them.
+    The table is split into parts by a hash of the pair, of about ``part_rows``
+    ratings at first, and a micro-batch rewrites only the parts that its pairs fall
+    in. Micro-batch ``n`` starts from the parts as of version ``n`` and writes
+    version ``n + 1`` of those it changes, so a batch that runs again after a failure
+    starts from the same rows. The table keeps the winning change of each pair
+    (latest ``changed_at``, ties to the larger ``change_id``), deletions included: a
+    late older change never overrides a newer one, and repeated deliveries change
+    nothing. The last two versions of a part are kept; older ones are deleted if
+    this call wrote them, and otherwise left for the table's owner.
     """
     written = set()
+    layout = f"{out_dir}/layout"
 
-    def path(version: int) -> str:
-        return f"{out_dir}/version={version}"
-
-    def write(table: DataFrame, version: int) -> None:
-        table.write.mode("overwrite").parquet(path(version))
+    def write(rows: DataFrame, version: int) -> None:
+        rows.write.mode("overwrite").partitionBy("part").parquet(f"{out_dir}/version={version}")
         written.add(version)
 
+    def with_part(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.pmod(F.xxhash64("user_id", "item_id"), F.lit(n_parts)).cast("int"))
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        changes = winning_changes(batch).withColumn("ts", F.unix_seconds("changed_at"))
+        changes = with_part(winning_changes(batch).withColumn("ts", F.unix_seconds("changed_at"))).persist()
+        touched = {r["part"] for r in changes.select("part").distinct().collect()}
+        before = _part_versions(session, out_dir, batch_id)
+        table = with_part(_read_parts(session, out_dir, {part: found[-1] for part, found in before.items() if part in touched}))
         # Base rows have no change time, and null is the smallest value.
         last = F.max(F.struct("changed_at", "change_id", "op", "rating", "ts")).alias("last")
-        rows = session.read.parquet(path(batch_id)).unionByName(changes)
-        write(rows.groupBy("user_id", "item_id").agg(last).select("user_id", "item_id", "last.*"), batch_id + 1)
-        if batch_id - 1 in written:
-            old = session._jvm.org.apache.hadoop.fs.Path(path(batch_id - 1))
+        rows = table.unionByName(changes).repartition("part").groupBy("part", "user_id", "item_id").agg(last)
+        write(rows.select("part", "user_id", "item_id", "last.*"), batch_id + 1)
+        changes.unpersist()
+        delete_outdated(session, before)
+
+    def delete_outdated(session: SparkSession, before: dict[int, list[int]]) -> None:
+        in_use = {found[-1] for found in before.values()}
+        unused = [version for version in written if version < max(written) and version not in in_use]
+        paths = [f"{out_dir}/version={version}" for version in unused]
+        written.difference_update(unused)
+        for part, found in before.items():
+            paths += [f"{out_dir}/version={version}/part={part}" for version in found[:-1] if version in written]
+        for path in paths:
+            old = session._jvm.org.apache.hadoop.fs.Path(path)
             old.getFileSystem(session._jsc.hadoopConfiguration()).delete(old, True)
-            written.remove(batch_id - 1)
-
-    if not _versions(spark, out_dir):
-        write(
-            dedupe_latest(base).select(
-                "user_id", "item_id", F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"),
-                F.lit("upsert").alias("op"), "rating", "ts",
-            ),
-            0,
+
+    if _matching(spark, f"{layout}/_SUCCESS"):
+        n_parts = spark.read.parquet(layout).first()["n_parts"]
+    else:
+        n_parts = -(-base.count() // part_rows) or 1
+        first = dedupe_latest(base).select(
+            "user_id", "item_id", F.lit(None).cast("timestamp").alias("changed_at"), F.lit(None).cast("bigint").alias("change_id"),
+            F.lit("upsert").alias("op"), "rating", "ts",
         )
+        write(with_part(first).repartition("part"), 0)
+        spark.range(1).select(F.lit(n_parts).alias("n_parts")).write.mode("overwrite").parquet(layout)
     stream = _reader(spark, RATING_CHANGES, "parquet", max_files).load(source)
     return _start(stream.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
 
 def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current ratings, ``user_id, item_id, rating, ts``: the last complete version without deleted pairs."""
-    table = spark.read.parquet(f"{out_dir}/version={_versions(spark, out_dir)[-1]}")
+    """Current ratings, ``user_id, item_id, rating, ts``: the last complete version of each part without deleted pairs."""
+    table = _read_parts(spark, out_dir, {part: found[-1] for part, found in _part_versions(spark, out_dir).items()})
     return table.where(F.col("op") == "upsert").select("user_id", "item_id", "rating", "ts")
 
 

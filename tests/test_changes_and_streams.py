@@ -129,7 +129,24 @@ def test_merge_stream_deletes_old_versions(spark, odd_dir, scratch_dir):
     _land(spark, read_table(spark, odd_dir, "rating_changes"), landing, 4, "received_at")
     base = read_ratings(spark, odd_dir)
     jobs.start_merge(spark, f"{landing}/part=*", base, out, f"{scratch_dir}/ckpt", max_files=1).awaitTermination()
-    assert sorted(p.name for p in Path(out).iterdir()) == ["version=3", "version=4"]
+    assert sorted(p.name for p in Path(out).glob("version=*")) == ["version=3", "version=4"]
+
+
+def test_merge_stream_rewrites_only_parts_with_changes(spark, scratch_dir):
+    base = spark.createDataFrame([(u, i, 3.0, 1) for u in range(40) for i in range(5)], "user_id long, item_id long, rating double, ts long")
+    # Made-up changes: one pair in each of the first batches, nothing usable in the fourth, many pairs in the last.
+    pairs = [[(1, 1)], [(1, 1)], [(2, 3)], [], [(u, 7) for u in range(60)]]
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    touched = []
+    for n, batch in enumerate(pairs):
+        rows = [(100 * n + i, user, item, "upsert", float(n), ts(n + 1), ts(n + 1)) for i, (user, item) in enumerate(batch)]
+        rows = rows or [(100 * n, 1, 1, "upsert", None, ts(9), ts(9))]
+        spark.createDataFrame(rows, RATING_CHANGES).coalesce(1).write.parquet(f"{landing}/part={n}")
+        jobs.start_merge(spark, f"{landing}/part=*", base, out, f"{scratch_dir}/ckpt", part_rows=20).awaitTermination()
+        touched.append(len(list(Path(out).glob(f"version={n + 1}/part=*"))))
+        landed = spark.read.schema(RATING_CHANGES).parquet(f"{landing}/part=*")
+        assert_same_rows(jobs.read_merged(spark, out).toPandas(), merge_changes(base, landed).toPandas())
+    assert touched == [1, 1, 1, 0, 10]
 
 
 def test_change_counts_stream_equals_batch_counts(spark, odd_dir, scratch_dir):
