@@ -1,136 +1,119 @@
 """Top-k by model score: recommendations per user and nearest items per item.
 
-Exact top-k compares every query vector with every item vector, so the item
-matrix is shipped to the tasks once as a broadcast, after its size is checked
-against a budget; the catalogue is split into chunks that each fit the budget
-when it is larger. Each task scores a batch of query rows against a chunk
-with one matrix product and keeps only its best candidates, so no pair table
-is ever materialised. Per user, ``k + (items it rated)`` candidates are kept,
-which is enough to leave ``k`` unseen ones after the rated items are removed
-by an anti-join.
+Exact top-k compares every query vector with every item vector. A job writes the
+items to shared storage in chunks of bounded size, and each task reads one chunk
+at a time and scores its queries against it with one matrix product. Items that a
+query must not get, such as those a user rated, are masked there, so only ``k``
+items per query (and ties) leave the task, and no pair table is materialised.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankfold.files import exists, qualified, read_rows
 from rankfold.functions.vectors import dot, squared_norm
 from rankfold.operators.model import FactorModel
-from rankfold.session import BROADCAST_BUDGET_BYTES, new_work_dir, write_table
+from rankfold.session import new_work_dir, write_table
 
-_BATCH = 2048
+#: Bytes of item vectors that a task holds at a time.
+CHUNK_BYTES = 64 * 1024 * 1024
+#: Entries of a block of scores.
+BLOCK_SCORES = 4_000_000
+#: Relative rounding error that matrix products may have against scores summed in position order.
+_ROUNDING = 1e-9
 
 
-def _item_chunks(item_factors: DataFrame, rank: int, budget: int = BROADCAST_BUDGET_BYTES):
-    """Yield ``(ids, matrix)`` chunks of the item table sorted by id, each within ``budget`` bytes.
+def _vectors(column: pa.Array | pa.ChunkedArray, unit: bool) -> np.ndarray:
+    """Rows of a list column as a matrix, scaled to length 1 if ``unit``."""
+    rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    matrix = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True) if unit else matrix
 
-    Ids are range-partitioned by a quantile pass, so each chunk is read with a
-    filter on its id range and never holds more than its share.
-    """
-    n = item_factors.count()
-    per_chunk = max(1, budget // (8 * rank + 16))
-    n_chunks = max(1, -(-n // per_chunk))
-    if n_chunks == 1:
-        bounds = [None]
-    else:
-        bounds = item_factors.approxQuantile("id", [c / n_chunks for c in range(1, n_chunks)], 0.0)
-    lo = None
-    for hi in bounds + [None] if n_chunks > 1 else bounds:
-        part = item_factors
-        if lo is not None:
-            part = part.where(F.col("id") > F.lit(lo))
-        if hi is not None:
-            part = part.where(F.col("id") <= F.lit(hi))
-        pdf = part.select("id", "features").toPandas().sort_values("id", kind="stable")
-        mat = np.vstack([np.asarray(f, dtype=np.float64) for f in pdf["features"]]) if len(pdf) else np.zeros((0, rank))
-        yield pdf["id"].to_numpy(dtype=np.int64), mat
-        lo = hi
-        if hi is None:
-            break
 
+@functools.lru_cache(maxsize=1)
+def _read_chunk(name: str, unit: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending ids and vectors of a chunk. A Python worker keeps the last one from task to task."""
+    rows = read_rows(name, ["id", "features"]).sort_by("id")
+    return rows["id"].to_numpy(), _vectors(rows["features"], unit)
 
-#: Relative rounding error that matrix products may have against scores summed in position order.
-_ROUNDING = 1e-9
 
+def _with_tolerance(lowest: np.ndarray) -> np.ndarray:
+    return np.where(np.isfinite(lowest), lowest - _ROUNDING * (1 + np.abs(lowest)), -np.inf)
 
-def _top_candidates(scores: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-    """Per row, the column indices of its ``counts[row]`` best scores and of all that tie with them but for rounding.
 
-    Entries of minus infinity are never taken.
-    """
+def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``k`` best finite scores, and of all that tie with them but for rounding."""
     n = scores.shape[1]
-    out = []
-    for row, m in zip(scores, counts.tolist()):
-        if m <= 0:
-            out.append(np.zeros(0, dtype=np.int64))
-            continue
-        lowest = np.partition(row, n - m)[n - m] if m < n else -np.inf
-        if np.isfinite(lowest):
-            lowest -= _ROUNDING * (1 + abs(lowest))
-        out.append(np.flatnonzero((row >= lowest) & np.isfinite(row)))
-    return out
-
+    lowest = np.partition(scores, n - k, axis=1)[:, n - k] if k < n else np.full(len(scores), -np.inf)
+    return np.nonzero((scores >= _with_tolerance(lowest)[:, None]) & np.isfinite(scores))
 
-def _near_top(cands: DataFrame, key: str, score: str, k: int) -> DataFrame:
-    """Rows of each key that are among its ``k`` best, or may be once scores are exact."""
-    whole = Window.partitionBy(key).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cut = cands.withColumn("cut", F.nth_value(score, k).over(whole))
-    return cut.where(F.col("cut").isNull() | (F.col(score) >= F.col("cut") - _ROUNDING * (1 + F.abs("cut")))).drop("cut")
 
+def _best_of_chunks(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` best ``scores`` of each of ``rows``, and of all that tie with them but for rounding."""
+    order = np.lexsort((-scores, rows))
+    rows, scores = rows[order], scores[order]
+    last = np.minimum(np.searchsorted(rows, rows) + k, np.searchsorted(rows, rows, side="right")) - 1
+    return order[scores >= _with_tolerance(scores[last])]
 
-def _batch_rows(n_items: int) -> int:
-    """Query rows per matrix product, keeping the score block near 8 million entries."""
-    return max(1, min(_BATCH, 8_000_000 // max(1, n_items)))
 
+def best_items(queries: DataFrame, items: DataFrame, rank: int, k: int, unit: bool = False, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """``id, item_id``: for each of ``queries`` (``id, features, excluded``), the ``k`` of ``items`` (``id, features``) with the largest dot products.
 
-def recommend_top_k(ratings: DataFrame, model: FactorModel, k: int = 10) -> DataFrame:
+    Ids in the array ``excluded`` are left out. Items that tie with the last one but for rounding are returned
+    too, so exact scores can settle the order. With ``unit``, vectors are scaled to length 1 first.
+    """
+    spark = items.sparkSession
+    n_chunks = max(1, -(-items.count() * (8 * rank + 16) // chunk_bytes))
+    folder = new_work_dir(spark, "items")
+    chunk = F.pmod(F.xxhash64("id"), F.lit(n_chunks)).alias("chunk")
+    items.select("id", "features", chunk).repartition("chunk").write.partitionBy("chunk").parquet(folder)
+    names = [name for name in (f"{qualified(spark, folder)}/chunk={c}" for c in range(n_chunks)) if exists(name)]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows or not names:
+                continue
+            vectors, excluded = _vectors(batch.column("features"), unit), batch.column("excluded")
+            masked = excluded.flatten().to_numpy()
+            bounds = np.concatenate(([0], np.cumsum(excluded.value_lengths().to_numpy())))
+            owners = np.repeat(np.arange(len(vectors)), np.diff(bounds))
+            found = []
+            for name in names:
+                ids, matrix = _read_chunk(name, unit)
+                step = max(1, BLOCK_SCORES // len(ids))
+                for start in range(0, len(vectors), step):
+                    scores = vectors[start : start + step] @ matrix.T
+                    own = slice(bounds[start], bounds[start + len(scores)])
+                    place = np.minimum(np.searchsorted(ids, masked[own]), len(ids) - 1)
+                    here = ids[place] == masked[own]
+                    scores[owners[own][here] - start, place[here]] = -np.inf
+                    rows, columns = _best_columns(scores, k)
+                    found.append((rows + start, ids[columns], scores[rows, columns]))
+            rows, item_ids, scores = map(np.concatenate, zip(*found))
+            best = _best_of_chunks(rows, scores, k)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(rows[best])), pa.array(item_ids[best])], names=["id", "item_id"])
+
+    return queries.select("id", "features", "excluded").mapInArrow(search, "id bigint, item_id bigint")
+
+
+def recommend_top_k(ratings: DataFrame, model: FactorModel, k: int = 10, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """For every user of the model, its ``k`` best-scoring items it has no rating row for.
 
     ``user_id, rank, item_id, score``; ties go to the smaller item id, and a
     user without ratings is still served.
     """
-    spark = ratings.sparkSession
-    seen = ratings.select("user_id", "item_id").distinct()
-    n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
-    users = model.user_factors.select(F.col("id").alias("user_id"), "features").join(n_seen, "user_id", "left")
-    users = users.select("user_id", "features", F.coalesce("n_seen", F.lit(0)).alias("n_seen"))
-    parts = []
-    for ids, mat in _item_chunks(model.item_factors, model.rank):
-        if len(ids) == 0:
-            continue
-        bc = spark.sparkContext.broadcast((ids, mat))
-
-        def score_batches(batches, bc=bc):
-            ids_, mat_ = bc.value
-            step = _batch_rows(len(ids_))
-            for pdf in batches:
-                for start in range(0, len(pdf), step):
-                    part = pdf.iloc[start : start + step]
-                    P = np.vstack([np.asarray(f, dtype=np.float64) for f in part["features"]])
-                    S = P @ mat_.T
-                    take = np.minimum(part["n_seen"].to_numpy() + k, len(ids_))
-                    picks = _top_candidates(S, take)
-                    rows = np.repeat(np.arange(len(part)), [len(p) for p in picks])
-                    cols = np.concatenate(picks) if picks else np.zeros(0, dtype=np.int64)
-                    yield pd.DataFrame(
-                        {
-                            "user_id": part["user_id"].to_numpy()[rows],
-                            "item_id": ids_[cols],
-                            "score": S[rows, cols],
-                        }
-                    )
-
-        parts.append(users.mapInPandas(score_batches, "user_id bigint, item_id bigint, score double"))
-    if not parts:
-        return spark.createDataFrame([], "user_id bigint, rank int, item_id bigint, score double")
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    unseen = cands.join(seen, ["user_id", "item_id"], "left_anti")
-    exact = exact_scores(_near_top(unseen, "user_id", "score", k), model)
+    rated = ratings.where("item_id IS NOT NULL").groupBy(F.col("user_id").alias("id")).agg(F.collect_set("item_id").alias("rated"))
+    users = model.user_factors.select("id", "features").join(rated, "id", "left")
+    users = users.withColumn("excluded", F.coalesce("rated", F.array().cast("array<bigint>")))
+    found = best_items(users, model.item_factors, model.rank, k, chunk_bytes=chunk_bytes)
+    exact = exact_scores(found.withColumnRenamed("id", "user_id"), model)
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
     ranked = exact.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return ranked.select("user_id", "rank", "item_id", "score")
@@ -190,48 +173,15 @@ def exact_scores(ranked: DataFrame, model: FactorModel) -> DataFrame:
     return ranked.drop("score").join(u, "user_id").join(i, "item_id").withColumn("score", dot("p", "q", model.rank))
 
 
-def similar_items(item_factors: DataFrame, rank: int, k: int = 10) -> DataFrame:
+def similar_items(item_factors: DataFrame, rank: int, k: int = 10, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """For each item with a non-zero vector, the ``k`` other items of highest cosine similarity.
 
     ``item_id, rank, neighbor_id, similarity``; ties go to the smaller
     neighbour id and no item is its own neighbour.
     """
-    spark = item_factors.sparkSession
-    norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda acc, x: acc + x * x))
-    nonzero = item_factors.where(norm > 0)
-    parts = []
-    for ids, mat in _item_chunks(nonzero, rank):
-        if len(ids) == 0:
-            continue
-        unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-        bc = spark.sparkContext.broadcast((ids, unit))
-
-        def nearest(batches, bc=bc):
-            ids_, unit_ = bc.value
-            step = _batch_rows(len(ids_))
-            for pdf in batches:
-                for start in range(0, len(pdf), step):
-                    part = pdf.iloc[start : start + step]
-                    Q = np.vstack([np.asarray(f, dtype=np.float64) for f in part["features"]])
-                    Q = Q / np.linalg.norm(Q, axis=1, keepdims=True)
-                    S = Q @ unit_.T
-                    own = part["id"].to_numpy()
-                    S[ids_[None, :] == own[:, None]] = -np.inf
-                    take = np.full(len(part), min(k, len(ids_)))
-                    picks = _top_candidates(S, take)
-                    rows = np.repeat(np.arange(len(part)), [len(p) for p in picks])
-                    cols = np.concatenate(picks) if picks else np.zeros(0, dtype=np.int64)
-                    yield pd.DataFrame(
-                        {"item_id": own[rows], "neighbor_id": ids_[cols], "similarity": S[rows, cols]}
-                    )
-
-        parts.append(nonzero.select("id", "features").mapInPandas(nearest, "item_id bigint, neighbor_id bigint, similarity double"))
-    if not parts:
-        return spark.createDataFrame([], "item_id bigint, rank int, neighbor_id bigint, similarity double")
-    cands = parts[0]
-    for p in parts[1:]:
-        cands = cands.unionByName(p)
-    near = _near_top(cands, "item_id", "similarity", k)
+    nonzero = item_factors.where(squared_norm("features", rank) > 0)
+    queries = nonzero.withColumn("excluded", F.array("id"))
+    near = best_items(queries, nonzero, rank, k, unit=True, chunk_bytes=chunk_bytes).select(F.col("item_id").alias("neighbor_id"), F.col("id").alias("item_id"))
     a = item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("p"))
     b = item_factors.select(F.col("id").alias("neighbor_id"), F.col("features").alias("q"))
     exact = near.join(a, "item_id").join(b, "neighbor_id").withColumn(

@@ -222,6 +222,22 @@ def test_equal_vectors_are_ranked_by_id(spark):
     assert recommend_top_k(ratings, FactorModel(users, items.limit(0), 10)).count() == 0
 
 
+def test_items_in_several_chunks_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    users, items = rng.normal(size=(50, 3)), rng.normal(size=(90, 3)).round(1)
+    # Made-up ratings: user 0 rated all items but two, and user 1 has none.
+    seen = {(0, i) for i in range(88)} | {(int(u), int(i)) for u, i in rng.integers((2, 0), (50, 120), (900, 2))}
+    ratings = spark.createDataFrame([(u, i, 1.0) for u, i in seen], "user_id long, item_id long, rating double")
+    item_table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], FACTOR_SCHEMA)
+    model = FactorModel(spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(users)], FACTOR_SCHEMA), item_table, 3)
+    got = {}
+    for r in recommend_top_k(ratings, model, 5, chunk_bytes=700).orderBy("user_id", "rank").collect():
+        got.setdefault(r["user_id"], []).append(r["item_id"])
+    assert got == _brute_top(dict(enumerate(users)), dict(enumerate(items)), seen, 5)
+    whole, chunks = similar_items(item_table, 3, 5), similar_items(item_table, 3, 5, chunk_bytes=700)
+    assert sorted(whole.collect()) == sorted(chunks.collect())
+
+
 def test_items_are_placed_by_popularity_in_several_tasks(spark):
     items = [(i, i * 7 % 50) for i in range(2000)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
