@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankfold.session import deal
+
 #: The platform's rating scale: 0.5 to 5.0 stars in steps of 0.5.
 RATING_SCALE = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 
@@ -76,7 +78,7 @@ def quality_report(ratings: DataFrame) -> DataFrame:
     """
     on_scale = F.col("rating").isin(*RATING_SCALE)
     # Partitioning by the pair serves both aggregations below, so the rows are shuffled once.
-    by_row = ratings.repartition("user_id", "item_id").groupBy("user_id", "item_id", "rating", "ts").agg(
+    by_row = deal(ratings, ratings.count(), "user_id", "item_id").groupBy("user_id", "item_id", "rating", "ts").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(F.col("rating") == 0, 1).otherwise(0)).alias("n_zero"),
         F.sum(F.when((F.col("rating") != 0) & ~on_scale, 1).otherwise(0)).alias("n_off_scale"),

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rankfold import session
 from rankfold.operators.als import fit_als, number_ids
 from rankfold.operators.approx import approx_recommend_top_k, approx_similar_items
 from rankfold.operators.evaluate import loss_gradients, mse, regularized_loss
 from rankfold.operators.foldin import fold_in
 from rankfold.operators.model import FactorModel
+from rankfold.operators.profile import quality_report
 from rankfold.operators.scoring import predict
 from rankfold.operators.topk import popularity_places, recommend_top_k, similar_items
 from rankfold.sources.tables import read_factors, read_ratings
@@ -249,3 +253,16 @@ def test_items_are_placed_by_popularity_in_several_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert got == {i: n for n, (i, _) in enumerate(sorted(items, key=lambda x: (-x[1], x[0])), 1)}
     assert tasks > 1
+
+
+def _grouping_tasks(df, *keys) -> set[int]:
+    """Numbers of tasks that rows are dealt over by ``keys``."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return {int(n) for n in re.findall(", ".join(f"{k}#\\d+L?" for k in keys) + r"\], (\d+)", plan.replace("RepartitionByExpression [", "["))}
+
+
+def test_grouping_tasks_grow_with_the_rows(spark, monkeypatch):
+    """Nearly every pair is a group of its own, so a fixed number of tasks would run out of memory."""
+    monkeypatch.setattr(session, "ROWS_PER_GROUPING_TASK", 10)
+    ratings = spark.range(1, 501).selectExpr("id user_id", "id % 7 + 1 item_id", "3.0D rating", "id ts")
+    assert _grouping_tasks(quality_report(ratings), "user_id", "item_id") == {50}
