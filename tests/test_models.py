@@ -266,3 +266,12 @@ def test_grouping_tasks_grow_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_GROUPING_TASK", 10)
     ratings = spark.range(1, 501).selectExpr("id user_id", "id % 7 + 1 item_id", "3.0D rating", "id ts")
     assert _grouping_tasks(quality_report(ratings), "user_id", "item_id") == {50}
+
+
+def test_fold_in_tasks_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_GROUPING_TASK", 10)
+    ratings = spark.range(1, 501).selectExpr("id user_id", "id % 7 + 1 item_id", "3.0D rating")
+    items = spark.range(1, 8).selectExpr("id", "array(1.0D, id * 0.5D) features")
+    folded = fold_in(ratings, items.where("false"), items, "user", 2)
+    assert _grouping_tasks(folded, "user_id") == {50}
+    assert folded.count() == 500
