@@ -1,9 +1,4 @@
-"""Errors of alternating least squares after each iteration.
-
-Spark ML's ALS returns only its last vectors. To follow one run, each half-step
-is taken here by :func:`rankfold.operators.foldin.ridge_vectors`, which solves
-the same equations, and the vectors are written in between.
-"""
+"""Errors of alternating least squares after each iteration of one training."""
 
 from __future__ import annotations
 
@@ -11,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfold.functions.hashing import DEFAULT_SEED
-from rankfold.operators import evaluate
-from rankfold.operators.foldin import ridge_vectors
-from rankfold.operators.model import FactorModel, hashed_factors
+from rankfold.operators.als import AlsTraining, lay_out
 from rankfold.session import new_work_dir, write_table
 
 
@@ -24,22 +17,19 @@ def als_history(
 
     ``train_loss`` is the objective ``sum over rows (r - p_u . q_i)^2 + reg
     (|p_u|^2 + |q_i|^2)``, which no half-step can raise. Test rows of ids that
-    are absent from ``train`` are left out. Items start from hashed vectors.
+    are absent from ``train`` are left out. The tasks that hold the ratings
+    measure the errors.
     """
     spark = train.sparkSession
-    work = new_work_dir(spark, "als-history")
-    train = write_table(train.select("user_id", "item_id", "rating"), f"{work}/train")
-    test = write_table(test.select("user_id", "item_id", "rating"), f"{work}/test")
-    items = hashed_factors(train.select(F.col("item_id").alias("id")).distinct(), "item", rank, seed)
+    both = [rows.select("user_id", "item_id", "rating", F.lit(fold).alias("fold")) for fold, rows in enumerate((train, test))]
+    training = AlsTraining(spark, lay_out(both[0].unionByName(both[1])), rank, reg, seed, held_out=1)
     rows = []
     for n in range(1, iterations + 1):
-        users = write_table(ridge_vectors(train, items, "user", rank, reg), f"{work}/users/{n}")
-        items = write_table(ridge_vectors(train, users, "item", rank, reg), f"{work}/items/{n}")
-        model = FactorModel(users, items, rank, seed)
-        fit = evaluate.regularized_loss(train, model, reg).first()
-        held_out = evaluate.mse(test, model, "drop").first()
-        rows.append((n, fit["loss"], fit["sse"] / fit["n_scored"], held_out["n_scored"], held_out["mse"]))
+        training.iterate()
+        found = training.errors()
+        test_mse = found["test_sse"] / found["n_scored"] if found["n_scored"] else None
+        rows.append((n, found["loss"], found["sse"] / found["n_train"], found["n_scored"], test_mse))
     history = spark.createDataFrame(
         rows, "iteration int, train_loss double, train_mse double, n_scored bigint, test_mse double"
     )
-    return write_table(history, f"{work}/history")
+    return write_table(history, f"{new_work_dir(spark, 'als-history')}/history")
