@@ -173,16 +173,12 @@ def als_cross_validate(spark: SparkSession, data_dir: str, folds: int = 3, seed:
         "user_id", "item_id", "rating",
         F.floor(F.lit(folds) * uniform("fold", F.col("user_id"), F.col("item_id"), seed)).cast("int").alias("fold"),
     )
-    ratings = ratings.persist()
+    sizes = dict(ratings.groupBy("fold").count().collect())
+    data = lay_out(ratings)
     rows = []
     for f in range(folds):
-        train = ratings.where(F.col("fold") != f)
-        test = ratings.where(F.col("fold") == f)
-        model = fit_als(train, ALS_RANK, ALS_ITERATIONS, ALS_REG)
-        n_test = test.count()
-        n_scored, err = _test_error(test, model)
-        rows.append((f, n_test, n_scored, err))
-    ratings.unpersist()
+        n_scored, err = train_als(data, spark, ALS_RANK, ALS_ITERATIONS, ALS_REG, held_out=f).test_error()
+        rows.append((f, sizes.get(f, 0), n_scored, err))
     errs = [r[3] for r in rows if r[3] is not None]
     rows.append((-1, sum(r[1] for r in rows), sum(r[2] for r in rows), sum(errs) / len(errs) if errs else None))
     return spark.createDataFrame(rows, "fold int, n_test bigint, n_scored bigint, mse double")
