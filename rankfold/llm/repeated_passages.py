@@ -21,6 +21,7 @@ gram or so is one.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfold.llm.elias_fano import Level, write_level
+from rankfold.llm.lookup import Lookup, write_lookup
 from rankfold.llm.texts import bound_batches, flat_text, map_batches, mix, pieces, read_corpus, rows_of, with_text
 from rankfold.session import new_work_dir, write_table
 
@@ -38,8 +39,8 @@ LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM + 1
 #: Contexts that one task keeps in its suffix arrays, about.
 CONTEXTS_PER_TASK = 250_000
-#: Positions that are hashed at a time.
-SLICE = 1 << 16
+#: Positions that are hashed at a time, and slices whose anchors are looked up together.
+SLICE, SLICES = 1 << 16, 32
 #: Marks anchors whose contexts differ among the ids of first documents; ids must be larger than half of it.
 _DIFFERING = -(1 << 63)
 
@@ -108,6 +109,11 @@ def _scan(data: np.ndarray, bounds: np.ndarray) -> Iterator[_Anchors]:
             yield _Anchors(data, bounds, start)
 
 
+def _groups(found: Iterator[_Anchors]) -> Iterator[list[_Anchors]]:
+    while group := list(itertools.islice(found, SLICES)):
+        yield group
+
+
 def _ids(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("doc_id").to_numpy()
 
@@ -126,39 +132,49 @@ def _bytes_between(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.A
     return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def _differing_contexts(grams: Level):
-    """Contexts of anchors that have several: ``task, context, place, strings, bytes, doc_id``."""
+def _differing_contexts(grams: Lookup):
+    """Contexts of anchors that have several: ``task, context, place, strings, bytes``, and the first and last ``doc_id``."""
+
+    def shared_anchors(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[_Anchors, np.ndarray, np.ndarray]]:
+        for group in _groups(_scan(data, bounds)):
+            known, (value,) = grams.find(np.concatenate([found.gram for found in group]))
+            differing = value < _DIFFERING // 2
+            order = np.argsort(known[differing])
+            known, shares = known[differing][order], value[differing][order] - _DIFFERING
+            ends = np.cumsum([len(found.gram) for found in group])
+            cuts = np.searchsorted(known, ends)
+            for found, start, low, high in zip(group, [0, *ends], [0, *cuts], cuts):
+                yield found, known[low:high] - start, shares[low:high]
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         data, bounds = flat_text(batch.column("text"))
         ids = _ids(batch)
-        for found in _scan(data, bounds):
-            shares = grams.find(found.gram)[1] - _DIFFERING
-            some = np.flatnonzero((shares > 0) & (shares < 1 << 32))
+        for found, some, shares in shared_anchors(data, bounds):
             context = found.contexts()[some]
             order = np.lexsort((ids[found.doc[some]], context))
             first = order[np.flatnonzero(np.diff(context[order], prepend=-1))]
-            some, context = some[first], context[first]
+            last = ids[found.doc[some[order[np.flatnonzero(np.diff(context[order], append=-1))]]]]
+            some, context, shares = some[first], context[first], shares[first]
             strings, share = found.strings(some), np.zeros(len(some), dtype=np.int64)
-            split = np.flatnonzero(shares[some] > 1)
+            split = np.flatnonzero(shares > 1)
             if len(split):
                 # Each string around a very common anchor goes to the task that its own hash names.
                 own, k = np.nonzero(strings[split, None] >> np.arange(REACH) & 1)
                 own = split[own]
                 start = found.at[some[own]] - k
-                goal = found.hashes(start, start + LENGTH) % shares[some[own]]
+                goal = found.hashes(start, start + LENGTH) % shares[own]
                 order = np.lexsort((goal, own))
                 own, goal, k = own[order], goal[order], k[order]
                 cut = np.flatnonzero((np.diff(own, prepend=-1) != 0) | (np.diff(goal, prepend=-1) != 0))
-                rest = np.flatnonzero(shares[some] == 1)
+                rest = np.flatnonzero(shares == 1)
                 bits = np.bitwise_or.reduceat(np.int64(1) << k, cut)
                 strings, share = np.concatenate([strings[rest], bits]), np.concatenate([share[rest], goal[cut]])
-                some, context = np.concatenate([some[rest], some[own[cut]]]), np.concatenate([context[rest], context[own[cut]]])
+                some, context, last = (np.concatenate([x[rest], x[own[cut]]]) for x in (some, context, last))
             if len(some):
                 yield pa.RecordBatch.from_pydict(
                     {"task": found.gram[some] ^ share, "context": context, "place": (found.at - found.low)[some].astype(np.int32),
                      "strings": strings, "bytes": _bytes_between(found.data, found.low[some], found.high[some]),
-                     "doc_id": ids[found.doc[some]]}
+                     "doc_id": ids[found.doc[some]], "last": last}
                 )
 
     return convert
@@ -211,10 +227,10 @@ def _first_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         earlier = family.add(strings, docs[context]) < docs[context]
         # Each bit occurs once, so their sum is exact.
         bits = np.bincount(context[earlier], np.exp2(k[earlier]), len(docs)).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"context": batch.column("context"), "doc_id": docs, "strings": bits})
+        yield pa.RecordBatch.from_pydict({"context": batch.column("context"), "doc_id": docs, "strings": bits, "last": batch.column("last")})
 
 
-def _cover(grams: Level, first_docs: Level, first_strings: Level):
+def _cover(grams: Lookup, sources: Lookup):
     """Spans to remove from each text, and what is left of it."""
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -226,18 +242,21 @@ def _cover(grams: Level, first_docs: Level, first_strings: Level):
             np.add.at(change, start, 1)
             np.add.at(change, end, -1)
 
-        for found in _scan(data, bounds):
-            rank, source = grams.find(found.gram)
-            some = np.flatnonzero(rank >= 0)
-            source, context, doc = source[some], found.contexts()[some], ids[found.doc[some]]
-            differing = np.flatnonzero(source < _DIFFERING // 2)
-            source[differing] = first_docs.find(context[differing])[1]
-            whole = some[source < doc]
-            # All strings of the context repeat, from its first byte to its last.
-            mark(found.low[whole] + found.base, found.high[whole] + found.base)
-            first = differing[source[differing] == doc[differing]]
-            own, k = np.nonzero(first_strings.find(context[first])[1][:, None] >> np.arange(REACH) & 1)
-            start = found.at[some[first[own]]] - k + found.base
+        def places(found: _Anchors) -> tuple[np.ndarray, ...]:
+            return found.gram, found.contexts(), ids[found.doc], found.at + found.base, found.low + found.base, found.high + found.base
+
+        for group in _groups(map(places, _scan(data, bounds))):
+            gram, context, doc, at, low, high = map(np.concatenate, zip(*group))
+            some, (source,) = grams.find(gram)
+            differing = some[source < _DIFFERING // 2]
+            known, (first, strings) = sources.find(context[differing])
+            known = differing[known]
+            # All strings of these contexts repeat, from the first byte to the last.
+            whole = np.concatenate([some[(source >= _DIFFERING // 2) & (source < doc[some])], known[first < doc[known]]])
+            mark(low[whole], high[whole])
+            partly = np.flatnonzero(first == doc[known])
+            own, k = np.nonzero(strings[partly, None] >> np.arange(REACH) & 1)
+            start = at[known[partly[own]]] - k
             mark(start, start + LENGTH)
         covered = np.cumsum(change[:-1]) > 0
         starts, ends = pieces(covered.view(np.uint8), bounds, np.array([False, True]))
@@ -279,22 +298,20 @@ def cut_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         ),
         f"{folder}/repeated",
     )
-    grams = write_level(repeated, f"{folder}/grams", "int64")
+    grams = write_lookup(repeated.select("key", "value"), f"{folder}/grams")
     n = repeated.where(F.col("value") < _DIFFERING // 2).agg(F.sum("n")).first()[0] or 0
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // CONTEXTS_PER_TASK))
 
     keys = ["task", "context", "place", "strings", "bytes"]
-    contexts = map_batches(texts, _differing_contexts(grams), "task long, context long, place int, strings long, bytes binary, doc_id long")
-    dealt = contexts.repartition(tasks, "task").groupBy(*keys).agg(F.min("doc_id").alias("doc_id")).sortWithinPartitions("doc_id")
-    found = dealt.mapInArrow(_first_uses, "context long, doc_id long, strings long")
-    sources = write_table(
-        found.groupBy(F.col("context").alias("key")).agg(F.min("doc_id").alias("doc_id"), F.bit_or("strings").alias("strings")), f"{folder}/sources"
-    )
-    first_docs = write_level(sources.select("key", F.col("doc_id").alias("value")), f"{folder}/first_docs", "int64")
-    partly = sources.where(F.col("strings") != 0).select("key", F.col("strings").alias("value"))
-    first_strings = write_level(partly, f"{folder}/first_strings", "int64")
+    contexts = map_batches(texts, _differing_contexts(grams), "task long, context long, place int, strings long, bytes binary, doc_id long, last long")
+    ends = F.min("doc_id").alias("doc_id"), F.max("last").alias("last")
+    dealt = contexts.repartition(tasks, "task").groupBy(*keys).agg(*ends).sortWithinPartitions("doc_id")
+    # A context of one document, none of whose strings are in earlier ones, leaves that document as it is.
+    found = dealt.mapInArrow(_first_uses, "context long, doc_id long, strings long, last long").where("strings != 0 or doc_id < last")
+    sources = found.groupBy("context").agg(F.min("doc_id").alias("doc_id"), F.bit_or("strings").alias("strings"))
+    first_uses = write_lookup(write_table(sources, f"{folder}/sources"), f"{folder}/first_uses")
     return map_batches(
-        texts, _cover(grams, first_docs, first_strings), "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary"
+        texts, _cover(grams, first_uses), "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary"
     )
 
 

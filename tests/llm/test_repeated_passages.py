@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rankfold.llm import repeated_passages
+from rankfold.llm.lookup import Lookup, write_lookup
 from rankfold.llm.repeated_passages import cut_repeats, documents_without_repeats
 
 
@@ -69,6 +72,32 @@ def test_long_text_is_searched_to_its_end(spark):
     assert got == {1: ([], []), 2: ([4], [84]), 3: ([0], [200])}
 
 
+def test_anchors_of_many_slices_are_looked_up_together():
+    """Each lookup goes through nearly all files of keys, which grow with the corpus, so there must be few."""
+    calls = []
+
+    class Counting(Lookup):
+        def find(self, keys):
+            calls.append(len(keys))
+            return super().find(keys)
+
+    chance = random.Random(2)
+    text = "".join(chance.choices("abcdefgh ", k=20 * repeated_passages.SLICE))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    (row,) = repeated_passages._cover(Counting([], 1), Counting([], 2))(batch)
+    assert row.column("kept")[0].as_py() == text.encode()
+    assert len(calls) == 2 and calls[0] > 20_000
+
+
+def test_lookup_finds_keys_in_all_files(spark, scratch_dir):
+    keys = spark.range(0, 9000, 3, 4).selectExpr("id * 1000000007 as key", "-id as a", "id + 1 as b")
+    table = write_lookup(keys, scratch_dir)
+    wanted = np.array([8997, 1, 0, 0, 4500, 9000, -3]) * 1000000007
+    places, values = table.find(wanted)
+    assert sorted(zip(places.tolist(), *values.tolist())) == [(0, -8997, 8998), (2, 0, 1), (3, 0, 1), (4, -4500, 4501)]
+    assert [len(x) for x in write_lookup(keys.limit(0), f"{scratch_dir}/none").find(wanted)] == [0, 2]
+
+
 def test_no_documents(spark):
     assert cut_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
