@@ -40,9 +40,11 @@ PAIR_BITS = 18
 #: Bits for how often in a row a remembered follower was right, up to the most they can hold.
 TRUST_BITS = 3
 MOST_TRUST = (1 << TRUST_BITS) - 1
+#: Trust after a follower was right, by trust before; the last entry is for followers that were wrong.
+NEXT_TRUST = np.array([*range(1, MOST_TRUST + 1), MOST_TRUST, 0], dtype=np.int32)
 HEADER = "<4sIIIIII"
 MARK = b"TOK2"
-LOW_16, LOW_32 = np.uint64(16), np.uint64((1 << 32) - 1)
+LOW_16, LOW_32, HIGH_16 = np.uint64(16), np.uint64((1 << 32) - 1), np.uint64(1 << 48)
 
 
 class Coder:
@@ -84,7 +86,7 @@ class Coder:
         """Write or read the words that the first ``active`` lanes have settled, until all their ranges exceed 2**32."""
         lanes, low, width = None, self.low[:active], self.range[:active]
         while True:
-            settled = (low ^ (low + width)) >> np.uint64(48) == 0
+            settled = (low ^ (low + width)) < HIGH_16
             due = np.flatnonzero(settled | (width <= LOW_32))
             if not len(due):
                 return
@@ -115,9 +117,9 @@ class Model:
     def __init__(self, size: int) -> None:
         self.size = size
         self.counts = np.zeros(size, dtype=np.int64)
-        # Followers, with their trust in the lowest bits.
-        self.after_one = np.zeros(size, dtype=np.int64)
-        self.after_two = np.zeros(1 << PAIR_BITS, dtype=np.int64)
+        # Followers, with their trust in the lowest bits. Small numbers keep the tables in the processor's cache.
+        self.after_one = np.zeros(size, dtype=np.int32)
+        self.after_two = np.zeros(1 << PAIR_BITS, dtype=np.int32)
         self.right = np.ones((1 << 2 * TRUST_BITS, 3))
         self.refresh(np.zeros(0, dtype=np.int64))
 
@@ -129,7 +131,7 @@ class Model:
         self.share[self.share.argmax()] += total - self.share.sum()
         self.width = self.share.astype(np.uint64)
         self.first = np.cumsum(self.width) - self.width
-        self.symbols = np.repeat(np.arange(self.size), self.share)
+        self.symbols = np.repeat(np.arange(self.size, dtype=np.int32), self.share)
         total = 1 << CHOICE_BITS
         mix = 1 + (self.right / self.right.sum(axis=1, keepdims=True) * (total - 3)).astype(np.int64)
         mix[:, 0] += total - mix.sum(axis=1)
@@ -144,11 +146,11 @@ class Model:
 
     def learn(self, last: np.ndarray, pair: np.ndarray, two: np.ndarray, one: np.ndarray, outcome: np.ndarray, ids: np.ndarray) -> None:
         self.right += np.bincount(outcome, minlength=self.right.size).reshape(self.right.shape)
-        fresh = ids << TRUST_BITS
+        fresh = ids.astype(np.int32) << TRUST_BITS
         for table, place, held in ((self.after_two, pair, two), (self.after_one, last, one)):
-            trust = held - fresh
-            right = (trust >= 0) & (trust <= MOST_TRUST)
-            table[place] = fresh + np.minimum(trust + 1, MOST_TRUST) * right
+            # Differences below zero are large as unsigned numbers.
+            trust = np.minimum((held - fresh).view(np.uint32), MOST_TRUST + 1)
+            table[place] = fresh + NEXT_TRUST.take(trust)
 
 
 def _code(n: int, size: int, coder: Coder, grid: np.ndarray) -> None:
@@ -172,7 +174,7 @@ def _code(n: int, size: int, coder: Coder, grid: np.ndarray) -> None:
         if coder.reading:
             target = coder.target(every, CHOICE_BITS)
             choice = (target >= model.bounds[0].take(trust)).astype(np.int64) + (target >= model.bounds[1].take(trust))
-            now = np.where(choice == 2, two, one)
+            now = np.where(choice == 2, two, one).astype(np.int64)
         else:
             now = grid[step, :active]
             foreseen = now == two

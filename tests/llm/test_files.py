@@ -64,6 +64,12 @@ def test_contexts_make_repeated_text_small():
     assert len(token_archive.pack_block(np.array([1]), np.array([len(text)]), text, 5000)) * 8 < 2 * len(text)
 
 
+def test_tables_of_the_token_model_fit_the_processors_cache():
+    """Every token reads them at random places, so coding slows down where they are larger."""
+    model = token_archive.Model(50_000)
+    assert sum(t.nbytes for t in (model.after_one, model.after_two, model.symbols)) < 2.5e6
+
+
 def test_token_files_hold_what_the_library_encodes(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(token_archive, "BLOCK", 5000)
     rows = [(i * 37 % 101, ODD_TEXTS[i % len(ODD_TEXTS)], i) for i in range(60)]
