@@ -37,8 +37,8 @@ from rankfold.session import new_work_dir, write_table
 LENGTH, GRAM = 50, 16
 #: Grams of one string, and so the most strings that one anchor can lie in.
 REACH = LENGTH - GRAM + 1
-#: Contexts that one task keeps in its suffix arrays, about.
-CONTEXTS_PER_TASK = 250_000
+#: Contexts that one task keeps in its suffix arrays, about. Each may have 35 strings of 50 bytes.
+CONTEXTS_PER_TASK = 64_000
 #: Positions that are hashed at a time, and slices whose anchors are looked up together.
 SLICE, SLICES = 1 << 16, 32
 #: Marks anchors whose contexts differ among the ids of first documents; ids must be larger than half of it.
@@ -203,8 +203,8 @@ class _SuffixArrays:
         return out
 
     def _merge(self) -> None:
-        (a, a_docs), (b, b_docs) = self.levels.pop(), self.levels.pop()
-        strings, docs = np.concatenate([a, b]), np.concatenate([a_docs, b_docs])
+        # The two levels are let go once they are joined, so their strings are in memory twice at most.
+        strings, docs = map(np.concatenate, zip(self.levels.pop(), self.levels.pop()))
         order = np.argsort(strings, kind="stable")
         strings = strings[order]
         starts = np.flatnonzero(np.concatenate([[True], strings[1:] != strings[:-1]]))
@@ -258,11 +258,12 @@ def _cover(grams: Lookup, sources: Lookup):
             own, k = np.nonzero(strings[partly, None] >> np.arange(REACH) & 1)
             start = at[known[partly[own]]] - k
             mark(start, start + LENGTH)
-        covered = np.cumsum(change[:-1]) > 0
+        covered = np.cumsum(change[:-1], dtype=np.int32) > 0
         starts, ends = pieces(covered.view(np.uint8), bounds, np.array([False, True]))
         row = rows_of(starts, bounds)
         spans = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(ids)))]).astype(np.int32)
-        left = np.concatenate([[0], np.cumsum(~covered)])[bounds]
+        removed = np.bincount(row, ends - starts, len(ids)).astype(np.int64)
+        left = np.concatenate([[0], np.cumsum(np.diff(bounds) - removed)])
         kept = pa.py_buffer(data[~covered])
         yield pa.RecordBatch.from_pydict(
             {"doc_id": batch.column("doc_id"), "n_bytes": np.diff(bounds),

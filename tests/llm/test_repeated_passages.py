@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -107,3 +108,14 @@ def test_registered_columns(spark, sf_small):
     docs = [(r["doc_id"], r["text"]) for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()]
     wanted = {d: (n, n - len(kept), len(starts), hashlib.sha256(kept).hexdigest()) for d, n, starts, _, kept in brute_force(docs)}
     assert {r[0]: tuple(r)[1:] for r in rows} == wanted
+
+
+def test_suffix_arrays_take_less_than_three_times_the_memory_of_their_strings():
+    chance, family = np.random.default_rng(0), repeated_passages._SuffixArrays()
+    tracemalloc.start()
+    for doc in range(64):
+        strings = chance.integers(1, 255, (2000, repeated_passages.LENGTH), dtype=np.uint8).view(f"S{repeated_passages.LENGTH}").ravel()
+        family.add(strings, np.full(len(strings), doc))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * sum(strings.nbytes + docs.nbytes for strings, docs in family.levels)
